@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parley.functions.chat import NON_WS_RUN, USER_HEADER, assistant_replies, count_occurrences
+from parley.functions.numeric import round_half_even
 from parley.functions.text import col_
 
 
@@ -68,6 +69,6 @@ def substance_score(mean_words: Column) -> Column:
 
 
 def composite(tech: Column, res: Column, turns: Column, subst: Column, penalty: Column) -> Column:
-    """Sum of the parts minus the penalty, clamped to 0..100 and rounded half-even to 2 places."""
+    """Sum of the parts minus the penalty, clamped to 0..100 and rounded half-even (binary value) to 2 places."""
     raw = tech + res + turns + subst - penalty
-    return F.bround(F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)), 2)
+    return round_half_even(F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)), 2)

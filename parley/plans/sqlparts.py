@@ -65,3 +65,34 @@ SPLIT_OF = (
     "CASE WHEN ('0x' || substr(md5('{seed}:' || {key}), 1, 8))::BIGINT % 10000 < 8000 THEN 'train' "
     "WHEN ('0x' || substr(md5('{seed}:' || {key}), 1, 8))::BIGINT % 10000 < 9000 THEN 'val' ELSE 'test' END"
 )
+
+
+def hits_sql(text: str, terms) -> str:
+    """Number of distinct terms that are substrings of an already lower-cased SQL text."""
+    return "(" + " + ".join(f"CASE WHEN contains({text}, '{t}') THEN 1 ELSE 0 END" for t in dict.fromkeys(terms)) + ")"
+
+
+def _ws_literal() -> str:
+    from parley.functions.text import WHITESPACE_CHARS
+    return "'" + WHITESPACE_CHARS + "'"
+
+
+WS = _ws_literal()
+NON_WS_RE = "'[^\\t-\\r\\x{1c}-\\x{20}\\x{85}\\pZ]+'"
+
+CLEAN_CONTEXT = "trim(replace(replace({c}, '__eou__', ' '), '__eot__', ' | '), " + WS + ")"
+CLEAN_RESPONSE = "trim(replace(replace({c}, '__eou__', ' '), '__eot__', ' '), " + WS + ")"
+
+
+def kept_pairs_sql(order_col: str = "time_gap_seconds", max_turns: int = 5) -> str:
+    """Pairs capped to the last ``max_turns`` per (split, dialogue) with their 1-based ``pos``."""
+    return f"""
+capped AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY split, dialogue_id ORDER BY {order_col} DESC, line_no DESC) AS rn
+    FROM split_pairs) WHERE rn <= {max_turns}
+),
+kept AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY split, dialogue_id ORDER BY {order_col}, line_no) AS INTEGER) AS pos
+  FROM capped
+)"""

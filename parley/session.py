@@ -57,3 +57,31 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of a stored table ``name`` under a folder of tables."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Operators that run Python on executors (pandas UDFs, mapInPandas) call this. When the package
+    already reaches the executors through ``--py-files`` or an installed wheel, shipping it again is
+    harmless. The archive is built on the driver and distributed by Spark's own file server.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, archive = tempfile.mkstemp(prefix="parley-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("parley", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

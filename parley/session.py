@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -29,22 +30,22 @@ def get_session(app: str = "parley", master: str | None = None, conf: dict | Non
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
-    On a cluster this must be set to storage every executor can reach. Only a local-mode session
+    On a cluster this must point at storage every executor can reach. Only a local-mode session
     without the setting gets a fresh folder of its own under the system temporary directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    root = jdir.get() if jdir.isDefined() else sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         root = tempfile.mkdtemp(prefix="parley-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not jdir.isDefined():
+        sc.setCheckpointDir(root)
+        jdir = sc._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else root
     return root
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parley.functions.chat import NON_WS_RUN, USER_HEADER, assistant_replies, count_occurrences
-from parley.functions.numeric import round_half_even
+from parley.functions.numeric import let, round_half_even
 from parley.functions.text import col_
 
 
@@ -26,6 +26,25 @@ def lexicon_hits(lowered: str | Column, terms: Sequence[str]) -> Column:
     return F.when(c.isNotNull(), total).cast("int")
 
 
+def lexicon_profile(text: str | Column, lexicons: dict[str, Sequence[str]]) -> Column:
+    """Struct of hit counts, one field per named lexicon, over the lower-cased text.
+
+    The text is lower-cased once per row and shared by every test.
+    """
+    t = col_(text)
+    return let(F.lower(t), lambda low: F.when(low.isNotNull(), F.struct(
+        *[_sum_hits(low, terms).alias(name) for name, terms in lexicons.items()]
+    )))
+
+
+def _sum_hits(low: Column, terms: Sequence[str]) -> Column:
+    total = None
+    for term in dict.fromkeys(terms):
+        h = F.when(low.contains(term), 1).otherwise(0)
+        total = h if total is None else total + h
+    return total.cast("int")
+
+
 def any_term(lowered: str | Column, terms: Sequence[str]) -> Column:
     """True when any term is a substring of an already lower-cased text (NULL counts as empty)."""
     c = F.coalesce(col_(lowered), F.lit(""))
@@ -55,13 +74,14 @@ def turn_score(n_turns: Column) -> Column:
     return F.when(n_turns.isNull(), None).when(n_turns.between(3, 8), 15).when(n_turns > 8, 10).otherwise(5)
 
 
-def reply_word_stats(full_text: str | Column) -> tuple[Column, Column]:
-    """(number of assistant replies, mean words per reply or NULL without replies)."""
-    replies = assistant_replies(full_text)
-    n = F.size(replies)
-    words = F.regexp_count(F.array_join(replies, " "), F.lit(NON_WS_RUN))
-    mean = F.when(n > 0, words / n)
-    return F.when(col_(full_text).isNotNull(), n).cast("int"), mean
+def reply_word_stats(full_text: str | Column) -> Column:
+    """Struct (n_replies, mean_words): assistant replies and mean words per reply (NULL without any)."""
+    def stats(replies: Column) -> Column:
+        n = F.size(replies)
+        words = F.regexp_count(F.array_join(replies, " "), F.lit(NON_WS_RUN))
+        return F.struct(n.cast("int").alias("n_replies"), F.when(n > 0, words / n).alias("mean_words"))
+    t = col_(full_text)
+    return F.when(t.isNotNull(), let(assistant_replies(t), stats))
 
 
 def substance_score(mean_words: Column) -> Column:

@@ -12,25 +12,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def histogram(df: DataFrame, value: str | Column, bins: int, by: Sequence[str] = ()) -> DataFrame:
+def histogram(df: DataFrame, value: str | Column, bins: int | str, by: Sequence[str] = ()) -> DataFrame:
     """Equal-width bins from the group minimum to maximum; the last bin also holds the maximum.
 
     Returns (by..., bin, lo, hi, n) with empty bins included. When min equals max every row falls in
-    bin 1 and all bins have lo = hi = min. NULL values are left out.
+    bin 1 and all bins have lo = hi = min. NULL values are left out. ``bins`` may name a column that
+    holds each group's bin count, so several histograms share one pass.
+
+    The input is read once and folded to (group, value, count) with a partial aggregate; extremes
+    and bin counts are then computed from that folded table, which the two uses share.
     """
     grouped = bool(by)
     by = list(by) if grouped else ["_all"]
     if not grouped:
         df = df.withColumn("_all", F.lit(0))
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    vals = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
-    ext = vals.groupBy(*by).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"))
-    width = (F.col("_hi0") - F.col("_lo0")) / bins
+    nb = F.col(bins) if isinstance(bins, str) else F.lit(bins)
+    folded = (df.select(*by, v.alias("_v"), nb.alias("_nb")).where(F.col("_v").isNotNull())
+              .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"), F.max("_nb").alias("_nb")))
+    ext = folded.groupBy(*by).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"), F.max("_nb").alias("_bins"))
+    width = (F.col("_hi0") - F.col("_lo0")) / F.col("_bins")
     b = F.when(F.col("_hi0") == F.col("_lo0"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("_v") - F.col("_lo0")) / width) + 1, F.lit(bins))).cast("int")
-    counts = (vals.join(ext, on=by, how="inner").select(*by, b.alias("bin"))
-              .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n")))
-    frame = ext.select(*by, "_lo0", "_hi0", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+        F.least(F.floor((F.col("_v") - F.col("_lo0")) / width) + 1, F.col("_bins"))).cast("int")
+    counts = (folded.join(ext, on=by, how="inner").select(*by, b.alias("bin"), "_c")
+              .groupBy(*by, "bin").agg(F.sum("_c").alias("n")))
+    frame = ext.select(*by, "_lo0", "_hi0", "_bins", F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("bin"))
     same = F.col("_hi0") == F.col("_lo0")
     lo = F.when(same, F.col("_lo0")).otherwise(F.col("_lo0") + (F.col("bin") - 1) * width)
     hi = F.when(same, F.col("_lo0")).otherwise(F.col("_lo0") + F.col("bin") * width)

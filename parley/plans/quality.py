@@ -152,11 +152,10 @@ SCORE_BINS = (("composite_score", 40), ("tech_hits", 30), ("num_turns", 20))
 def score_distributions(spark: SparkSession, root: str) -> DataFrame:
     """Histograms before the quality filter: composite (40 bins), tech hits (30), user turns (20)."""
     s = _scored(spark, root).where(F.col("full_text").isNotNull())
-    out = None
-    for metric, bins in SCORE_BINS:
-        h = stats.histogram(s.withColumn("metric", F.lit(metric)), metric, bins, by=["metric"])
-        out = h if out is None else out.unionByName(h)
-    return out
+    long = s.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"), F.lit(b).alias("bins"))
+        for m, b in SCORE_BINS])))
+    return stats.histogram(long, "value", "bins", by=["metric"])
 
 
 SCORE_DISTRIBUTIONS_SQL = "\nUNION ALL\n".join(

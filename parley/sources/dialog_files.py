@@ -112,13 +112,16 @@ def _chunks(files: DataFrame, chunk_bytes: int) -> DataFrame:
                         F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("chunk_no"))
 
 
-def read_chunks(spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_chunks(spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES,
+                listing: DataFrame | None = None) -> DataFrame:
     """Chunks of every file: (rel, chunk_no, first_line_no, data binary, failed boolean).
 
     Empty files give one empty chunk. An unreadable file gives chunks with ``failed`` set and no data.
+    ``listing`` (path, rel, size) restricts the read to given files, e.g. the new files of a stream.
     """
     ship_package(spark)
-    chunks = _chunks(list_files(spark, root), chunk_bytes)
+    files = listing if listing is not None else list_files(spark, root)
+    chunks = _chunks(files.select("path", "rel", "size"), chunk_bytes)
 
     def count_newlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lfs, _ = _fs(root)

@@ -68,3 +68,33 @@ def funnel_rows(counts: DataFrame, stages: Sequence[str]) -> DataFrame:
         pct(F.col(s), F.col(stages[0])).alias("pct"),
     ) for i, s in enumerate(stages)]
     return counts.select(F.inline(F.array(*rows)))
+
+
+def turn_report(turns: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Blank counts per column, bad timestamps, distinct dialogues and stage counts in one pass.
+
+    Returns one row; ``blank_report``, ``corpus_report`` and ``funnel_rows`` reshape it.
+    """
+    nb = non_blank()
+    ns = nb & not_system()
+    nf = ns & not_filler()
+    return turns.agg(
+        F.count(F.lit(1)).alias("loaded"),
+        *[F.count_if(is_blank(c)).alias(f"blank_{c}") for c in columns],
+        F.count_if(epoch_seconds("timestamp").isNull()).alias("n_bad_ts"),
+        F.count_distinct(F.struct("dialogue_id")).alias("n_dialogues"),
+        F.count_if(nb).alias("non_blank"),
+        F.count_if(ns).alias("no_system"),
+        F.count_if(nf).alias("no_filler"),
+    )
+
+
+def blank_report(report: DataFrame, columns: Sequence[str]) -> DataFrame:
+    long = report.select("loaded", *[F.col(f"blank_{c}").alias(c) for c in columns]).unpivot(
+        "loaded", list(columns), "column", "n_blank")
+    return long.select("column", F.col("n_blank").cast("long"), pct(F.col("n_blank"), F.col("loaded")).alias("pct"))
+
+
+def corpus_report(report: DataFrame) -> DataFrame:
+    return report.select(F.col("loaded").alias("n_rows"), "n_bad_ts",
+                         pct(F.col("n_bad_ts"), F.col("loaded")).alias("pct_bad_ts"), "n_dialogues")

@@ -73,9 +73,12 @@ def prepare_split_pairs(spark: SparkSession, root: str, out: str | None = None,
     staging = new_work_dir(spark, "split-pairs-staging")
     turns = read_turns(spark, root).select(*TURN_COLUMNS)
 
-    profile.profile_blanks(turns, RAW_TURN_COLUMNS).write.mode("overwrite").parquet(f"{out}/_reports/profile_blanks")
-    profile.profile_corpus(turns).write.mode("overwrite").parquet(f"{out}/_reports/profile_corpus")
-    turn_counts = profile.turn_stage_counts(turns).first().asDict()
+    report_path = new_work_dir(spark, "turn-report")
+    profile.turn_report(turns, RAW_TURN_COLUMNS).write.parquet(report_path)
+    report = spark.read.parquet(report_path)
+    profile.blank_report(report, RAW_TURN_COLUMNS).write.mode("overwrite").parquet(f"{out}/_reports/profile_blanks")
+    profile.corpus_report(report).write.mode("overwrite").parquet(f"{out}/_reports/profile_corpus")
+    turn_counts = {k: report.first()[k] for k in profile.TURN_STAGES}
 
     from parley.operators import clean, pairs as P
     built = P.build_pairs(clean.clean_turns(turns))
@@ -107,6 +110,7 @@ def prepare_split_pairs(spark: SparkSession, root: str, out: str | None = None,
         (log.warning if row.status != "OK" else log.info)("split %s: %d rows, expected %d: %s",
                                                           row.split, row.n, row.expected, row.status)
     split_folders.remove_own(spark, staging)
+    split_folders.remove_own(spark, report_path)
     return load_pairs(spark, out)
 
 

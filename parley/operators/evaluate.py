@@ -79,10 +79,12 @@ def select_eval_samples(samples: DataFrame, n: int = 100, min_words: int = 3,
 def attach_predictions(selected: DataFrame, answers: DataFrame) -> DataFrame:
     """Every distinct (model, prediction) answered for each selected sample; exact copies count once.
 
-    The selected side is bounded by the sample count, so it is broadcast and the answers stream.
+    The selected side is bounded by the sample count, so it is broadcast and the answers stream
+    past it; only answers to selected samples reach the shuffle of the distinct step.
     """
-    distinct = answers.select("sample_id", "model", "prediction").distinct()
-    return distinct.join(F.broadcast(selected), "sample_id", "inner")
+    keys = F.broadcast(selected.select("sample_id"))
+    matched = answers.select("sample_id", "model", "prediction").join(keys, "sample_id", "left_semi").distinct()
+    return matched.join(F.broadcast(selected), "sample_id", "inner")
 
 
 def classification_report(rows: DataFrame, truth: str = "truth", guess: str = "guess",

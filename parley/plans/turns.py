@@ -178,3 +178,28 @@ def approx_distinct_dialogues(spark: SparkSession, root: str, rsd: float = 0.01)
         F.approx_count_distinct(speaker, rsd).alias("approx_speakers"),
     )
 
+
+
+def speaker_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per speaker (after imputation) of the cleaned turns: turns, dialogues, share of turns, mean words.
+
+    Bots and very active helpers show up at the top; they can dominate the pairs a corpus yields.
+    Both counts are two-stage aggregates, so one speaker holding most turns still folds map-side.
+    """
+    sp = impute.impute_speakers(_cleaned(spark, root)).select(
+        "speaker", "dialogue_id", word_count("message").alias("_w"))
+    per_dialogue = sp.groupBy("speaker", "dialogue_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_w"))
+    per_speaker = per_dialogue.groupBy("speaker").agg(
+        F.sum("_n").alias("n_turns"), F.count(F.lit(1)).alias("n_dialogues"), F.sum("_w").alias("_w"))
+    total = F.sum("n_turns").over(Window.partitionBy())
+    return per_speaker.select("speaker", "n_turns", "n_dialogues",
+                              (100.0 * F.col("n_turns") / total).alias("pct_turns"),
+                              (F.col("_w") / F.col("n_turns")).alias("mean_words"))
+
+
+SPEAKER_ACTIVITY_SQL = f"""WITH {_IMPUTE_SPEAKERS_CTE}
+SELECT speaker, count(*) AS n_turns, count(DISTINCT dialogue_id) AS n_dialogues,
+       100.0 * count(*) / sum(count(*)) OVER () AS pct_turns,
+       avg(len(regexp_extract_all(message, '[^\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\pZ]+'))) AS mean_words
+FROM imputed GROUP BY speaker
+"""

@@ -62,9 +62,18 @@ def last_answer_parts(full_text: str | Column) -> tuple[Column, Column]:
     return context, reference
 
 
-def display_text(context: str | Column) -> Column:
-    """Readable context: marks and role words (even inside words) blanked, whitespace collapsed."""
+def display_text(context: str | Column, clean: bool = False) -> Column:
+    """Readable context: marks and role words (even inside words) blanked, whitespace collapsed.
+
+    ``clean=True`` instead removes the system block and whole role headers only, so words such as
+    'users' survive and the system prompt is left out.
+    """
     c = col_(context)
+    if clean:
+        c = F.regexp_replace(c, _regex_literal(header("system")) + "(?s:.*?)" + _regex_literal(END_OF_TURN), "")
+        for token in (BEGIN, header("user"), header("assistant"), END_OF_TURN):
+            c = F.replace(c, F.lit(token), F.lit(" "))
+        return strip_ws(F.regexp_replace(c, WHITESPACE_CLASS + "+", " "))
     for token in DISPLAY_REMOVALS:
         c = F.replace(c, F.lit(token), F.lit(" "))
     return strip_ws(F.regexp_replace(c, WHITESPACE_CLASS + "+", " "))

@@ -6,6 +6,7 @@ Each test is a plain ``contains``, so the whole score compiles into one generate
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -26,21 +27,27 @@ def lexicon_hits(lowered: str | Column, terms: Sequence[str]) -> Column:
     return F.when(c.isNotNull(), total).cast("int")
 
 
-def lexicon_profile(text: str | Column, lexicons: dict[str, Sequence[str]]) -> Column:
+def lexicon_profile(text: str | Column, lexicons: dict[str, Sequence[str]], match: str = "substring") -> Column:
     """Struct of hit counts, one field per named lexicon, over the lower-cased text.
 
-    The text is lower-cased once per row and shared by every test.
+    ``match="substring"`` counts a term found anywhere ('man' in 'manager'); ``match="word"`` only
+    where it is not glued to other letters or digits. The text is lower-cased once per row.
     """
     t = col_(text)
     return let(F.lower(t), lambda low: F.when(low.isNotNull(), F.struct(
-        *[_sum_hits(low, terms).alias(name) for name, terms in lexicons.items()]
+        *[_sum_hits(low, terms, match).alias(name) for name, terms in lexicons.items()]
     )))
 
 
-def _sum_hits(low: Column, terms: Sequence[str]) -> Column:
+def _word_pattern(term: str) -> str:
+    return "(?<![a-z0-9])" + re.escape(term) + "(?![a-z0-9])"
+
+
+def _sum_hits(low: Column, terms: Sequence[str], match: str = "substring") -> Column:
     total = None
     for term in dict.fromkeys(terms):
-        h = F.when(low.contains(term), 1).otherwise(0)
+        found = low.contains(term) if match == "substring" else low.rlike(_word_pattern(term))
+        h = F.when(found, 1).otherwise(0)
         total = h if total is None else total + h
     return total.cast("int")
 

@@ -19,8 +19,8 @@ def split_last_answer(transcripts: DataFrame, text: str = "full_text") -> DataFr
     return transcripts.withColumn("context", context).withColumn("reference", reference)
 
 
-def with_display(df: DataFrame, context: str = "context") -> DataFrame:
-    return df.withColumn("display", display_text(context))
+def with_display(df: DataFrame, context: str = "context", clean: bool = False) -> DataFrame:
+    return df.withColumn("display", display_text(context, clean))
 
 
 def with_prompt(df: DataFrame, context: str = "context") -> DataFrame:

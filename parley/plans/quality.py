@@ -257,3 +257,14 @@ SELECT split, dialogue_id, tech_hits, num_turns,
          + (CASE WHEN num_turns BETWEEN 3 AND 8 THEN 15 WHEN num_turns > 8 THEN 10 ELSE 5 END)
          + coalesce(15.0 * least(mean_words / 20.0, 1.0), 0.0) - least(2 * chatter_hits, 10), 0.0), 100.0), 2) AS composite_score
 FROM h"""
+
+
+def score_scatter(spark: SparkSession, root: str) -> DataFrame:
+    """Per split, the number of transcripts at each (tech hits, composite score) point: the scatter
+    behind score_correlation, small enough to plot however large the corpus."""
+    s = _scored(spark, root).where(F.col("full_text").isNotNull())
+    return s.groupBy("split", "tech_hits", "composite_score").agg(F.count(F.lit(1)).alias("n"))
+
+
+SCORE_SCATTER_SQL = f"""WITH {_SCORED_CTE}
+SELECT split, tech_hits, composite_score, count(*) AS n FROM final GROUP BY split, tech_hits, composite_score"""

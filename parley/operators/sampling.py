@@ -19,7 +19,9 @@ def sample_capped(df: DataFrame, caps: Mapping[str, int | None], seed: int = 42,
     """Per group, exactly min(cap, n) rows without replacement in a seeded shuffled order.
 
     Each group is a top-``cap`` by the shuffle key (partial top-k per task, then one bounded merge),
-    so the work after the scan is bounded by the cap, not by the table. A cap of None keeps all rows.
+    so the work after the scan is bounded by the cap, not by the table. A per-group ``row_number``
+    filter would be simpler but sends a whole group to one task once the cap exceeds the size Spark
+    limits map-side. A cap of None keeps all rows.
     """
     h = shuffle_key(key, seed)
     parts = []

@@ -14,20 +14,22 @@ def shuffle_key(key: str | Column, seed: int) -> Column:
     return F.xxhash64(F.lit(f"sample:{seed}"), k)
 
 
-def sample_capped(df: DataFrame, caps: Mapping[str, int | None], seed: int = 42, key: str = "sample_id",
+def sample_capped(df: DataFrame, caps: Mapping[str, int], seed: int = 42, key: str = "sample_id",
                   group: str = "split", out: str = "sample_no") -> DataFrame:
     """Per group, exactly min(cap, n) rows without replacement in a seeded shuffled order.
 
     Each group is a top-``cap`` by the shuffle key (partial top-k per task, then one bounded merge),
     so the work after the scan is bounded by the cap, not by the table. A per-group ``row_number``
     filter would be simpler but sends a whole group to one task once the cap exceeds the size Spark
-    limits map-side. A cap of None keeps all rows.
+    limits map-side. Every group needs a cap: numbering an unbounded group would need it in one task.
     """
+    if any(cap is None or cap < 0 for cap in caps.values()):
+        raise ValueError("sample_capped needs a non-negative cap for every group")
     h = shuffle_key(key, seed)
     parts = []
     for name, cap in caps.items():
         g = df.where(F.col(group) == name).withColumn("_h", h)
-        parts.append(g.orderBy("_h", key).limit(cap) if cap is not None else g)
+        parts.append(g.orderBy("_h", key).limit(cap))
     picked = parts[0]
     for p in parts[1:]:
         picked = picked.unionByName(p)

@@ -63,12 +63,17 @@ def pack_sequences(docs: DataFrame, length: int = 2048, group: str = "split",
     """Lay documents end to end per group in ``order`` and cut the stream every ``length`` tokens.
 
     Input needs ``n_tokens``. Returns one row per (document, sequence) overlap: group, seq_no, doc,
-    start (offset inside the document) and n. The running sum is two-level: totals per block of
-    ``block_size`` ranks (one small row each) give block offsets, and a window per (group, block)
-    finishes the sum, so no group ever has to fit in one task.
+    start (offset inside the document) and n. The running sum is two-level: documents fall into
+    rank blocks sized per group so that a group has about count / ``block_size`` blocks whatever
+    the spacing of its ranks; totals per block (one small row each) give block offsets, and a
+    window per (group, block) finishes the sum, so no group ever has to fit in one task.
     """
     rank = order[0]
-    with_block = docs.withColumn("_block", F.floor(F.col(rank) / block_size).cast("long"))
+    ext = docs.groupBy(group).agg(F.min(rank).alias("_r0"), F.max(rank).alias("_r1"), F.count(F.lit(1)).alias("_n"))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_r1") - F.col("_r0") + 1) * block_size / F.col("_n")))
+    with_block = (docs.join(ext, group, "inner")
+                  .withColumn("_block", F.floor((F.col(rank) - F.col("_r0")) / width).cast("long"))
+                  .drop("_r0", "_r1", "_n"))
     totals = with_block.groupBy(group, "_block").agg(F.sum("n_tokens").alias("_bt"))
     before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(group, "_block", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_boff"))

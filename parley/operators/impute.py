@@ -20,14 +20,15 @@ def _segment(segment_seconds: int):
     return time_segment("timestamp_epoch", "line_no", segment_seconds)
 
 
-def impute_speakers(turns: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def impute_speakers(turns: DataFrame, segment_seconds: int = SEGMENT_SECONDS, keep_segment: bool = False) -> DataFrame:
     """A blank speaker takes the next turn's original speaker, else the previous one's, else 'unknown'.
 
     Neighbours are tested only for NULL or exactly '' (untrimmed), so a space-only neighbour is copied.
     """
     ordered = [F.coalesce(F.col("timestamp_epoch").isNotNull().cast("int"), F.lit(0)),
                F.coalesce("timestamp_epoch", F.lit(0)), F.col("line_no")]
-    nb = with_neighbours(turns, ["dialogue_id"], ordered, _segment(segment_seconds), ["speaker"])
+    nb = with_neighbours(turns, ["dialogue_id"], ordered, _segment(segment_seconds), ["speaker"],
+                         keep_segment=keep_segment)
     filled = F.coalesce(F.nullif(F.col("_next.speaker"), F.lit("")),
                         F.nullif(F.col("_prev.speaker"), F.lit("")), F.lit(UNKNOWN))
     return nb.withColumn("speaker", F.when(is_blank("speaker"), filled).otherwise(F.col("speaker"))).drop(
@@ -35,11 +36,14 @@ def impute_speakers(turns: DataFrame, segment_seconds: int = SEGMENT_SECONDS) ->
 
 
 def impute_addressees(turns: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    """A blank addressee takes the previous turn's (already imputed) speaker, else 'unknown'."""
+    """A blank addressee takes the previous turn's (already imputed) speaker, else 'unknown'.
+
+    Given the output of ``impute_speakers(..., keep_segment=True)`` it reuses that partitioning.
+    """
     ordered = [F.coalesce(F.col("timestamp_epoch").isNotNull().cast("int"), F.lit(0)),
                F.coalesce("timestamp_epoch", F.lit(0)), F.col("line_no")]
-    nb = with_neighbours(turns, ["dialogue_id"], ordered, _segment(segment_seconds), ["speaker"],
-                         next_name=None)
+    segment = None if "_seg" in turns.columns else _segment(segment_seconds)
+    nb = with_neighbours(turns, ["dialogue_id"], ordered, segment, ["speaker"], next_name=None)
     filled = F.coalesce(F.col("_prev.speaker"), F.lit(UNKNOWN))
     return nb.withColumn("addressee", F.when(is_blank("addressee"), filled).otherwise(F.col("addressee"))).drop(
         "_prev")

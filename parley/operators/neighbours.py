@@ -38,16 +38,20 @@ def with_neighbours(
     values: Sequence[str],
     prev_name: str | None = "_prev",
     next_name: str | None = "_next",
+    keep_segment: bool = False,
 ) -> DataFrame:
     """Add struct columns holding ``values`` of the previous and/or next row of each ``by`` group.
 
     ``order`` must be a total order up to identical rows and ``segment`` monotone in it. A missing
     neighbour gives a NULL struct; a present neighbour with NULL fields gives a struct of NULLs.
+    With ``keep_segment`` the segment column ``_seg`` stays in the output; a later call on that
+    output reuses it (pass ``segment=None``), so the data is not shuffled again.
     """
     by = list(by)
     seg = "_seg"
     ordered = [F.col(f"_o{i}") for i in range(len(order))]
-    base = df.select("*", *[o.alias(f"_o{i}") for i, o in enumerate(order)], segment.alias(seg))
+    seg_col = [] if segment is None else [segment.alias(seg)]
+    base = df.select(*[c for c in df.columns], *[o.alias(f"_o{i}") for i, o in enumerate(order)], *seg_col)
     vals = F.struct(*[F.col(v) for v in values])
     key = F.struct(*ordered)
 
@@ -78,5 +82,5 @@ def with_neighbours(
         out.append(F.coalesce("_in_prev", "_seg_prev").alias(prev_name))
     if next_name:
         out.append(F.coalesce("_in_next", "_seg_next").alias(next_name))
-    keep = [c for c in df.columns]
-    return joined.select(*keep, *out)
+    keep = [c for c in df.columns if c != seg]
+    return joined.select(*keep, *([seg] if keep_segment else []), *out)

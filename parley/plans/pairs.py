@@ -44,23 +44,27 @@ SELECT context, response, dialogue_id, line_no, time_gap_seconds, n_copies FROM
 
 
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Rows left and removed at each stage from raw turns to distinct pairs."""
+    """Rows left and removed at each stage from raw turns to distinct pairs.
+
+    The pairs are built once: one grouping by (context, response), pre-aggregated map-side, yields
+    the pair, gap, length and distinct counts together.
+    """
     turns = read_turns(spark, root).select(*TURN_COLUMNS)
     turn_counts = profile.turn_stage_counts(turns)
     built = pairs.build_pairs(clean.clean_turns(turns))
     gap = F.col("response_ts_epoch") - F.col("context_ts_epoch")
     length = char_length("context") + char_length("response")
     gap_ok = gap.between(0, 600)
-    pair_counts = built.agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(gap_ok).alias("gap_ok"),
-        F.count_if(gap_ok & (length <= 7500)).alias("length_ok"),
+    per_text = built.groupBy("context", "response").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(gap_ok).alias("_g"),
+        F.count_if(gap_ok & (length <= 7500)).alias("_l"),
+    )
+    pair_counts = per_text.agg(
+        F.sum("_n").alias("pairs"), F.sum("_g").alias("gap_ok"), F.sum("_l").alias("length_ok"),
+        F.count_if(F.col("_l") > 0).alias("distinct"),
     )
-    distinct = (built.where(gap_ok & (length <= 7500)).select("context", "response").distinct()
-                .agg(F.count(F.lit(1)).alias("distinct")))
-    counts = (turn_counts.withColumn("_k", F.lit(0))
-              .join(pair_counts.withColumn("_k", F.lit(0)), "_k")
-              .join(distinct.withColumn("_k", F.lit(0)), "_k"))
+    counts = turn_counts.withColumn("_k", F.lit(0)).join(pair_counts.withColumn("_k", F.lit(0)), "_k")
     stages = ("loaded", "non_blank", "no_system", "no_filler", "pairs", "gap_ok", "length_ok", "distinct")
     return profile.funnel_rows(counts, stages)
 

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that restate the cleaning rules."""
+"""Shared fragments of the DuckDB SQL that restates the cleaning rules, used to check the jobs."""
 
 from parley.lexicons import STOP_WORDS
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every job that has a DuckDB SQL statement of its result gives the same rows as that SQL."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("mod,query", CASES, ids=[q for _, q in CASES])
-def test_matches_reference_sql(spark, data_dir, mod, query, scale):
+def test_matches_duckdb_sql(spark, data_dir, mod, query, scale):
     folder = os.path.join(data_dir, scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no tables at {folder}")

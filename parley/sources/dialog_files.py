@@ -44,20 +44,43 @@ def _list_tree(fs, base: str, start: str) -> list[tuple[str, str, int]]:
     return out
 
 
+def _frontier(fs, base: str, target: int, max_depth: int = 4, budget: int = 20_000) -> list[str]:
+    """Entries to hand to listing tasks: the root's children, expanded level by level on the driver
+    while there are fewer than ``target`` of them, so one big top folder is still walked in parallel.
+    Expansion stops at ``max_depth`` levels or once ``budget`` entries are known."""
+    from pyarrow import fs as pafs
+    entries = [(fi.path, fi.type == pafs.FileType.Directory)
+               for fi in fs.get_file_info(pafs.FileSelector(base, recursive=False))]
+    depth = 1
+    while entries and len(entries) < target and depth < max_depth:
+        dirs = [p for p, is_dir in entries if is_dir]
+        if not dirs:
+            break
+        expanded = [(p, d) for p, d in entries if not d]
+        for d in dirs:
+            expanded += [(fi.path, fi.type == pafs.FileType.Directory)
+                         for fi in fs.get_file_info(pafs.FileSelector(d, recursive=False))]
+        entries = expanded
+        depth += 1
+        if len(entries) >= budget:
+            break
+    return [p for p, _ in entries]
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` at any depth, whatever its name: (path, rel, size).
 
-    The driver lists only the root's direct children; each child folder is walked by a task.
+    The driver lists only the top levels of the tree; every folder below them is walked by a task.
     """
-    from pyarrow import fs as pafs
     ship_package(spark)
     fs, base = _fs(root)
     base = base.rstrip("/")
-    children = [fi.path for fi in fs.get_file_info(pafs.FileSelector(base, recursive=False))]
-    if not children:
+    parallelism = spark.sparkContext.defaultParallelism
+    starts = _frontier(fs, base, target=4 * parallelism)
+    if not starts:
         return spark.createDataFrame([], LISTING_SCHEMA)
-    tops = spark.createDataFrame([(c,) for c in children], "start string")
-    tops = tops.repartition(min(len(children), spark.sparkContext.defaultParallelism), "start")
+    tops = spark.createDataFrame([(c,) for c in starts], "start string")
+    tops = tops.repartition(min(len(starts), 4 * parallelism), "start")
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lfs, _ = _fs(root)
@@ -144,20 +167,25 @@ def read_chunks(spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES,
                  .withColumn("first_line_no", F.coalesce("first_line_no", F.lit(1)).cast("long")))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Frames are flushed once they hold about chunk_bytes of file bytes, bounding worker memory.
         lfs, _ = _fs(root)
+        rows: list[tuple] = []
+        held = 0
         for pdf in batches:
-            datas, failed = [], []
-            for path, size, k in zip(pdf["path"], pdf["size"], pdf["chunk_no"]):
+            for rel, path, size, k, first in zip(pdf["rel"], pdf["path"], pdf["size"], pdf["chunk_no"],
+                                                 pdf["first_line_no"]):
                 try:
                     with lfs.open_input_file(path) as f:
                         _, data = _read_range(f, int(size), int(k) * chunk_bytes, min((int(k) + 1) * chunk_bytes, int(size)))
-                    datas.append(data)
-                    failed.append(False)
+                    rows.append((rel, k, first, data, False))
+                    held += len(data)
                 except OSError:
-                    datas.append(None)
-                    failed.append(True)
-            yield pd.DataFrame({"rel": pdf["rel"], "chunk_no": pdf["chunk_no"], "first_line_no": pdf["first_line_no"],
-                                "data": datas, "failed": failed})
+                    rows.append((rel, k, first, None, True))
+                if held >= chunk_bytes:
+                    yield pd.DataFrame(rows, columns=["rel", "chunk_no", "first_line_no", "data", "failed"])
+                    rows, held = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=["rel", "chunk_no", "first_line_no", "data", "failed"])
 
     return described.select("path", "rel", "size", "chunk_no", "first_line_no").mapInPandas(
         read, "rel string, chunk_no long, first_line_no long, data binary, failed boolean")

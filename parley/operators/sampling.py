@@ -47,3 +47,8 @@ def first_per_group(df: DataFrame, caps: Mapping[str, int | None], order: list,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def take_head(df: DataFrame, n: int, order: list) -> DataFrame:
+    """The first n rows in ``order`` (a top-n: each task keeps n rows, one bounded merge)."""
+    return df.orderBy(*order).limit(n)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators.sampling import first_per_group
+from parley.sources.split_folders import run_concurrently
 
 CSV_SCHEMA = "full_text string, sample_rank bigint"
 _WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -26,9 +27,13 @@ def write_training_csv(transcripts: DataFrame, root: str, names, files_per_split
 
     Multi-line records cannot be split across read tasks, so each split is spread over several files.
     """
-    for name in names:
-        part = transcripts.where(F.col(split) == name).select(F.col(text).alias("full_text"), F.col(rank).alias("sample_rank"))
-        part.repartition(files_per_split).write.mode("overwrite").options(**_WRITE).csv(f"{root.rstrip('/')}/{name}")
+    def write(name: str):
+        part = transcripts.where(F.col(split) == name).select(F.col(text).alias("full_text"),
+                                                               F.col(rank).alias("sample_rank"))
+        return lambda: part.repartition(files_per_split).write.mode("overwrite").options(**_WRITE).csv(
+            f"{root.rstrip('/')}/{name}")
+
+    run_concurrently([write(name) for name in names])
 
 
 def read_training_csv(spark: SparkSession, root: str, names) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from parley.functions.text import char_length
 from parley.lexicons import DEFAULT_SYSTEM_PROMPT
-from parley.operators import corpus, dialogues, evaluate, profile, quality, rouge, sampling, splits
+from parley.operators import clean, dialogues, evaluate, pairs, profile, quality, rouge, sampling, splits
 from parley.plans import evaluation
 from parley.plans.sqlparts import PAIRS_CTE, SPLIT_OF
 from parley.session import new_work_dir
 from parley.sources import dialog_files, split_folders, training_csv
-from parley.sources.tables import RAW_TURN_COLUMNS, TURN_COLUMNS, read_split_pairs, read_transcripts, read_turns
+from parley.sources.tables import (RAW_TURN_COLUMNS, TURN_COLUMNS, read_answers, read_split_pairs, read_transcripts,
+                                   read_turns)
 
 log = logging.getLogger(__name__)
 
@@ -80,16 +81,15 @@ def prepare_split_pairs(spark: SparkSession, root: str, out: str | None = None,
     profile.corpus_report(report).write.mode("overwrite").parquet(f"{out}/_reports/profile_corpus")
     turn_counts = {k: report.first()[k] for k in profile.TURN_STAGES}
 
-    from parley.operators import clean, pairs as P
-    built = P.build_pairs(clean.clean_turns(turns))
+    built = pairs.build_pairs(clean.clean_turns(turns))
     gap = F.col("response_ts_epoch") - F.col("context_ts_epoch")
     gap_ok = gap.between(0, 600)
     len_ok = (char_length("context") + char_length("response")) <= 7500
     seen = Observation("pair_stages")
     built = built.observe(seen, F.count(F.lit(1)).alias("pairs"), F.count_if(gap_ok).alias("gap_ok"),
                           F.count_if(gap_ok & len_ok).alias("length_ok"))
-    kept = P.filter_by_length(P.filter_by_gap(built))
-    distinct = P.format_pair_prompt(P.dedupe_pairs(kept, keep=("time_gap_seconds", "combined_length",
+    kept = pairs.filter_by_length(pairs.filter_by_gap(built))
+    distinct = pairs.format_pair_prompt(pairs.dedupe_pairs(kept, keep=("time_gap_seconds", "combined_length",
                                                                "response_ts_epoch")))
     with_split = splits.assign_splits(distinct, by=by, seed=seed)
     with_split.select(*SPLIT_COLUMNS, "split").write.partitionBy("split").parquet(staging)
@@ -210,7 +210,7 @@ def evaluate_model_answers(spark: SparkSession, root: str, n: int = evaluation.E
         "sample_id", "split", "sample_rank", "full_text")
     selected = evaluate.select_eval_samples(evaluate.split_last_answer(t), n=n).select(
         "sample_id", "eval_no", "reference", "n_skipped")
-    from parley.sources.tables import read_answers
+
     rows = rouge.rouge_l(evaluate.attach_predictions(selected, read_answers(spark, root)))
     rows = rows.withColumn("truth", evaluate.relevance_flag("reference")).withColumn(
         "guess", evaluate.relevance_flag("prediction"))

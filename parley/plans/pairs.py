@@ -263,3 +263,26 @@ def gap_distribution(spark: SparkSession, root: str, bins: int = 80) -> DataFram
 GAP_DISTRIBUTION_SQL = _histogram_sql("time_gap_seconds / 60.0", "split_pairs", 80)
 
 
+
+
+def dialogues_across_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Dialogues whose stored pairs fall into more than one split, with their pair count per split.
+
+    Such dialogues leak context between training and evaluation; assigning splits per dialogue
+    (resplit_by_dialogue) removes them. Counting runs as two partial aggregates.
+    """
+    per = (read_split_pairs(spark, root).groupBy("dialogue_id", "split").agg(F.count(F.lit(1)).alias("_n")))
+    return (per.groupBy("dialogue_id")
+            .agg(F.count(F.lit(1)).cast("int").alias("n_splits"), F.sum("_n").alias("n_pairs"),
+                 F.sum(F.when(F.col("split") == "train", F.col("_n")).otherwise(0)).alias("n_train"),
+                 F.sum(F.when(F.col("split") == "val", F.col("_n")).otherwise(0)).alias("n_val"),
+                 F.sum(F.when(F.col("split") == "test", F.col("_n")).otherwise(0)).alias("n_test"))
+            .where(F.col("n_splits") >= 2))
+
+
+DIALOGUES_ACROSS_SPLITS_SQL = """
+SELECT dialogue_id, CAST(count(DISTINCT split) AS INTEGER) AS n_splits, count(*) AS n_pairs,
+       count(*) FILTER (WHERE split = 'train') AS n_train, count(*) FILTER (WHERE split = 'val') AS n_val,
+       count(*) FILTER (WHERE split = 'test') AS n_test
+FROM split_pairs GROUP BY dialogue_id HAVING count(DISTINCT split) >= 2
+"""

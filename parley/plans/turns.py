@@ -203,3 +203,23 @@ SELECT speaker, count(*) AS n_turns, count(DISTINCT dialogue_id) AS n_dialogues,
        avg(len(regexp_extract_all(message, '[^\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\pZ]+'))) AS mean_words
 FROM imputed GROUP BY speaker
 """
+
+
+def repeated_turn_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Dialogues holding more rows than distinct line numbers: files ingested more than once.
+
+    Repeated rows become separate turns and so produce duplicate pairs downstream; this report
+    finds them before pairing. Both counts come from partial aggregates on (dialogue, line).
+    """
+    per_line = read_turns(spark, root).groupBy("dialogue_id", "line_no").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_line.groupBy("dialogue_id")
+            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_lines"),
+                 F.count_if(F.col("_n") > 1).alias("n_repeated_lines"))
+            .where(F.col("n_repeated_lines") > 0))
+
+
+REPEATED_TURN_ROWS_SQL = """
+WITH per_line AS (SELECT dialogue_id, line_no, count(*) AS n FROM chat_turns GROUP BY dialogue_id, line_no)
+SELECT dialogue_id, sum(n)::BIGINT AS n_rows, count(*) AS n_lines, count(*) FILTER (WHERE n > 1) AS n_repeated_lines
+FROM per_line GROUP BY dialogue_id HAVING count(*) FILTER (WHERE n > 1) > 0
+"""

@@ -39,23 +39,27 @@ def ingest_dialogue_files(spark: SparkSession, tree: str, out: str | None = None
                           chunk_bytes: int = dialog_files.CHUNK_BYTES) -> DataFrame:
     """Parse every dialogue file under ``tree`` into one turns table, store it as Parquet, return it.
 
-    The ingest report (files, lines, unreadable files) is logged and stored beside the table.
+    The ingest report (files, lines, unreadable files) is observed during the single write pass,
+    logged, and stored beside the table.
     """
-    out = out or new_work_dir(spark, "turns")
-    chunks = dialog_files.read_chunks(spark, tree, chunk_bytes)
-    turns = dialog_files.parse_turn_lines(chunks)
-    turns.write.mode("overwrite").parquet(f"{out}/turns")
+    out = (out or new_work_dir(spark, "turns")).rstrip("/")
+    seen = Observation("ingest")
+    first = F.col("chunk_no") == 0
+    chunks = dialog_files.read_chunks(spark, tree, chunk_bytes).observe(
+        seen, F.count_if(first).alias("n_files"), F.count_if(first & F.col("failed")).alias("n_failed"))
+    dialog_files.parse_turn_lines(chunks).write.mode("overwrite").parquet(f"{out}/turns")
     stored = spark.read.parquet(f"{out}/turns")
-    report = dialog_files.ingest_report(chunks, stored)
+    counts = seen.get
+    report = spark.createDataFrame([(counts["n_files"], stored.count(), counts["n_failed"])],
+                                   "n_files long, n_lines long, n_failed long")
     report.write.mode("overwrite").parquet(f"{out}/_reports/ingest")
-    log.info("ingest report: %s", spark.read.parquet(f"{out}/_reports/ingest").first())
+    log.info("ingest report: files %s, lines %s, unreadable %s", *report.first())
     return stored
 
 
 def ingest_report(spark: SparkSession, tree: str, chunk_bytes: int = dialog_files.CHUNK_BYTES) -> DataFrame:
     """Files under ``tree``, turn lines parsed from them and files that could not be read."""
-    chunks = dialog_files.read_chunks(spark, tree, chunk_bytes)
-    return dialog_files.ingest_report(chunks, dialog_files.parse_turn_lines(chunks))
+    return dialog_files.ingest_report(dialog_files.read_chunks(spark, tree, chunk_bytes))
 
 
 # ---- split pairs -------------------------------------------------------------------------------

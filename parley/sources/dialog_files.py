@@ -206,13 +206,25 @@ def parse_turn_lines(chunks: DataFrame) -> DataFrame:
                            field[2].alias("addressee"), field[3].alias("message"))
 
 
-def ingest_report(chunks: DataFrame, turns: DataFrame) -> DataFrame:
-    """Files found, turn lines parsed, and files that could not be read, as one row."""
-    files = chunks.groupBy("rel").agg(F.max(F.col("failed").cast("int")).alias("_f")).agg(
-        F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("_f"), F.lit(0)).cast("long").alias("n_failed"))
-    lines = turns.agg(F.count(F.lit(1)).alias("n_lines"))
-    return files.withColumn("_k", F.lit(0)).join(lines.withColumn("_k", F.lit(0)), "_k").select(
-        "n_files", "n_lines", "n_failed")
+def _text(chunks: DataFrame):
+    return F.make_valid_utf8(F.col("data").cast("string"))
 
 
+def lines_per_chunk(chunks: DataFrame) -> DataFrame:
+    """Add ``n_lines``: the non-blank lines of each chunk (0 for an unreadable one), without exploding."""
+    lines = F.split(_text(chunks), "\n", -1)
+    n = F.size(F.filter(lines, lambda line: strip_ws(line) != ""))
+    return chunks.withColumn("n_lines", F.when(F.col("failed"), F.lit(0)).otherwise(n).cast("long"))
 
+
+def ingest_report(chunks: DataFrame) -> DataFrame:
+    """Files found, turn lines parsed, and files that could not be read, as one row in one pass.
+
+    Every file has exactly one chunk 0, so files are counted there without a distinct.
+    """
+    first = F.col("chunk_no") == 0
+    return lines_per_chunk(chunks).agg(
+        F.count_if(first).alias("n_files"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("long").alias("n_lines"),
+        F.count_if(first & F.col("failed")).alias("n_failed"),
+    )

@@ -83,3 +83,14 @@ def test_split_folders_replace_remains_and_verify(spark, data_dir):
     assert {r.status for r in split_folders.verify_splits(spark, root, expected).collect()} == {"OK"}
     short = expected.withColumn("n", F.col("n") + 1)
     assert {r.status for r in split_folders.verify_splits(spark, root, short).collect()} == {"MISMATCH"}
+
+
+def test_file_gone_before_reading_is_reported_not_fatal(spark):
+    root = tempfile.mkdtemp(prefix="tree-")
+    write_tree(root)
+    listing = dialog_files.list_files(spark, root).unionByName(
+        spark.createDataFrame([(os.path.join(root, "gone.tsv"), "gone.tsv", 10)], dialog_files.LISTING_SCHEMA))
+    chunks = dialog_files.read_chunks(spark, root, listing=listing)
+    report = dialog_files.ingest_report(chunks).first()
+    assert (report.n_files, report.n_lines, report.n_failed) == (6, len(python_parse()), 1)
+    assert dialog_files.parse_turn_lines(chunks).where("dialogue_id = 'gone.tsv'").count() == 0

@@ -34,7 +34,7 @@ def with_neighbours(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column],
-    segment: Column,
+    segment: Column | None,
     values: Sequence[str],
     prev_name: str | None = "_prev",
     next_name: str | None = "_next",

@@ -65,8 +65,8 @@ def ingest_report(spark: SparkSession, tree: str, chunk_bytes: int = dialog_file
 # ---- split pairs -------------------------------------------------------------------------------
 
 def prepare_split_pairs(spark: SparkSession, root: str, out: str | None = None, seed: int = 42, by: str = "pair",
-                        files_per_split: int = 8, compression: str = "none",
-                        names=splits.SPLIT_NAMES) -> DataFrame:
+                        files_per_split: int = 8, compression: str = "none", names=splits.SPLIT_NAMES,
+                        max_gap: int = 600, max_chars: int = 7500) -> DataFrame:
     """Raw turns -> cleaned, deduplicated pairs in train/val/test, written one folder per split.
 
     Steps: profile blanks, bad timestamps and dialogues; run the pair stages while observing the
@@ -83,16 +83,17 @@ def prepare_split_pairs(spark: SparkSession, root: str, out: str | None = None,
     report = spark.read.parquet(report_path)
     profile.blank_report(report, RAW_TURN_COLUMNS).write.mode("overwrite").parquet(f"{out}/_reports/profile_blanks")
     profile.corpus_report(report).write.mode("overwrite").parquet(f"{out}/_reports/profile_corpus")
-    turn_counts = {k: report.first()[k] for k in profile.TURN_STAGES}
+    first_row = report.first()
+    turn_counts = {k: first_row[k] for k in profile.TURN_STAGES}
 
     built = pairs.build_pairs(clean.clean_turns(turns))
     gap = F.col("response_ts_epoch") - F.col("context_ts_epoch")
-    gap_ok = gap.between(0, 600)
-    len_ok = (char_length("context") + char_length("response")) <= 7500
+    gap_ok = gap.between(0, max_gap)
+    len_ok = (char_length("context") + char_length("response")) <= max_chars
     seen = Observation("pair_stages")
     built = built.observe(seen, F.count(F.lit(1)).alias("pairs"), F.count_if(gap_ok).alias("gap_ok"),
                           F.count_if(gap_ok & len_ok).alias("length_ok"))
-    kept = pairs.filter_by_length(pairs.filter_by_gap(built))
+    kept = pairs.filter_by_length(pairs.filter_by_gap(built, max_gap), max_chars)
     distinct = pairs.format_pair_prompt(pairs.dedupe_pairs(kept, keep=("time_gap_seconds", "combined_length",
                                                                "response_ts_epoch")))
     with_split = splits.assign_splits(distinct, by=by, seed=seed)

@@ -43,7 +43,7 @@ DEDUPE_PAIRS_SQL = f"""WITH {PAIRS_CTE}
 SELECT context, response, dialogue_id, line_no, time_gap_seconds, n_copies FROM distinct_pairs"""
 
 
-def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, root: str, max_gap: int = 600, max_chars: int = 7500) -> DataFrame:
     """Rows left and removed at each stage from raw turns to distinct pairs.
 
     The pairs are built once: one grouping by (context, response), pre-aggregated map-side, yields
@@ -54,11 +54,11 @@ def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     built = pairs.build_pairs(clean.clean_turns(turns))
     gap = F.col("response_ts_epoch") - F.col("context_ts_epoch")
     length = char_length("context") + char_length("response")
-    gap_ok = gap.between(0, 600)
+    gap_ok = gap.between(0, max_gap)
     per_text = built.groupBy("context", "response").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(gap_ok).alias("_g"),
-        F.count_if(gap_ok & (length <= 7500)).alias("_l"),
+        F.count_if(gap_ok & (length <= max_chars)).alias("_l"),
     )
     pair_counts = per_text.agg(
         F.sum("_n").alias("pairs"), F.sum("_g").alias("gap_ok"), F.sum("_l").alias("length_ok"),

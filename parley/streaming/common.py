@@ -26,3 +26,20 @@ def overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
 
 def trigger_args(available_now: bool, interval: str | None) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": interval or "30 seconds"}
+
+
+def start_with_state_partitions(spark, partitions: int | None, start: Callable[[], object]):
+    """Start a stateful query with ``partitions`` shuffle/state partitions, then restore the session.
+
+    A streaming query copies the session settings when it starts and keeps the partition count in
+    its checkpoint, so this only shapes the new query. Small keyed states (a few models, a handful of
+    counters) need few partitions; the default is the cluster's default parallelism.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, old)

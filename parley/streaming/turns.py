@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parley.operators import clean, profile
-from parley.streaming.common import overwrite_each_batch, trigger_args
+from parley.streaming.common import overwrite_each_batch, start_with_state_partitions, trigger_args
 
 TURN_SCHEMA = "dialogue_id string, line_no bigint, timestamp string, speaker string, addressee string, message string"
 
@@ -33,14 +33,16 @@ def start_clean_turns(spark: SparkSession, landing: str, sink: str, checkpoint:
 
 
 def start_cleaning_funnel(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                          available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                          available_now: bool = True, interval: str | None = None,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Keep running counts of turns loaded and left after each turn-level cleaning stage.
 
     The counts are streaming state; each micro-batch replaces the stored counts with the new totals.
     """
     counts = profile.turn_stage_counts(read_turn_stream(spark, landing))
-    return (counts.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(sink))
-            .option("checkpointLocation", checkpoint).trigger(**trigger_args(available_now, interval)).start())
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(sink))
+              .option("checkpointLocation", checkpoint).trigger(**trigger_args(available_now, interval)))
+    return start_with_state_partitions(spark, state_partitions, writer.start)
 
 
 def funnel_report(spark: SparkSession, sink: str) -> DataFrame:

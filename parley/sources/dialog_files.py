@@ -25,10 +25,14 @@ LISTING_SCHEMA = "path string, rel string, size long"
 
 
 def _fs(uri: str):
+    """(filesystem, path) for a local path or URI; Hadoop's s3a:// and s3n:// names map to s3://."""
     from pyarrow import fs as pafs
     if "://" not in uri:
         import os
         return pafs.LocalFileSystem(), os.path.abspath(uri)
+    for hadoop_scheme in ("s3a://", "s3n://"):
+        if uri.startswith(hadoop_scheme):
+            uri = "s3://" + uri[len(hadoop_scheme):]
     return pafs.FileSystem.from_uri(uri)
 
 

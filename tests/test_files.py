@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from parley.plans import files
@@ -94,3 +96,26 @@ def test_file_gone_before_reading_is_reported_not_fatal(spark):
     report = dialog_files.ingest_report(chunks).first()
     assert (report.n_files, report.n_lines, report.n_failed) == (6, len(python_parse()), 1)
     assert dialog_files.parse_turn_lines(chunks).where("dialogue_id = 'gone.tsv'").count() == 0
+
+
+PIECES = [b"a", b"b c", b"\t", b"\n", b"\r\n", b"\r", b" ", b"\xef\xbb\xbf", b"\xff", b"\xe2\x82", b"\xc3\xa9", b"-!-", b"ok"]
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=40).map(b"".join), min_size=1, max_size=4),
+       st.sampled_from([1, 3, 8, 1 << 20]))
+def test_chunked_reader_equals_python_parse(spark, bodies, chunk):
+    root = tempfile.mkdtemp(prefix="tree-")
+    expected = []
+    for i, body in enumerate(bodies):
+        rel = f"d{i}/f.tsv"
+        os.makedirs(os.path.join(root, f"d{i}"))
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(body)
+        for n, line in enumerate(body.decode("utf-8", "replace").split("\n"), 1):
+            stripped = line.strip()
+            if stripped:
+                parts = stripped.split("\t", 3)
+                expected.append((rel, n, *(parts + [""] * (4 - len(parts)))))
+    got = dialog_files.parse_turn_lines(dialog_files.read_chunks(spark, root, chunk))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)

@@ -24,11 +24,18 @@ CHUNK_BYTES = 64 * 1024 * 1024
 LISTING_SCHEMA = "path string, rel string, size long"
 
 
-def _fs(uri: str):
-    """(filesystem, path) for a local path or URI; Hadoop's s3a:// and s3n:// names map to s3://."""
+def filesystem(uri: str):
+    """(pyarrow filesystem, path) for a local path or a URI.
+
+    Hadoop-qualified local paths (``file:/x`` or ``file:///x``) are local files; Hadoop's s3a://
+    and s3n:// names map to s3://.
+    """
+    import os
+
     from pyarrow import fs as pafs
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
     if "://" not in uri:
-        import os
         return pafs.LocalFileSystem(), os.path.abspath(uri)
     for hadoop_scheme in ("s3a://", "s3n://"):
         if uri.startswith(hadoop_scheme):
@@ -77,7 +84,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     The driver lists only the top levels of the tree; every folder below them is walked by a task.
     """
     ship_package(spark)
-    fs, base = _fs(root)
+    fs, base = filesystem(root)
     base = base.rstrip("/")
     parallelism = spark.sparkContext.defaultParallelism
     starts = _frontier(fs, base, target=4 * parallelism)
@@ -87,7 +94,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     tops = tops.repartition(min(len(starts), 4 * parallelism), "start")
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lfs, _ = _fs(root)
+        lfs, _ = filesystem(root)
         for pdf in batches:
             rows = [r for s in pdf["start"] for r in _list_tree(lfs, base, s)]
             yield pd.DataFrame(rows, columns=["path", "rel", "size"]).astype({"size": "int64"})
@@ -151,7 +158,7 @@ def read_chunks(spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES,
     chunks = _chunks(files.select("path", "rel", "size"), chunk_bytes)
 
     def count_newlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lfs, _ = _fs(root)
+        lfs, _ = filesystem(root)
         for pdf in batches:
             counts = []
             for path, size, k in zip(pdf["path"], pdf["size"], pdf["chunk_no"]):
@@ -172,7 +179,7 @@ def read_chunks(spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES,
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Frames are flushed once they hold about chunk_bytes of file bytes, bounding worker memory.
-        lfs, _ = _fs(root)
+        lfs, _ = filesystem(root)
         rows: list[tuple] = []
         held = 0
         for pdf in batches:

@@ -22,7 +22,7 @@ FILES_PER_PARTITION = 256
 
 def _listing(path: str) -> list[tuple[int, str, str, int]]:
     from pyarrow import fs as pafs
-    fs, base = dialog_files._fs(path)
+    fs, base = dialog_files.filesystem(path)
     base = base.rstrip("/")
     out = []
     for fi in fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):

@@ -47,3 +47,29 @@ def impute_addressees(turns: DataFrame, segment_seconds: int = SEGMENT_SECONDS)
     filled = F.coalesce(F.col("_prev.speaker"), F.lit(UNKNOWN))
     return nb.withColumn("addressee", F.when(is_blank("addressee"), filled).otherwise(F.col("addressee"))).drop(
         "_prev")
+
+
+def impute_speakers_and_addressees(turns: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Both repairs in one neighbour pass: the same result as ``impute_speakers`` followed by
+    ``impute_addressees``.
+
+    The previous turn's imputed speaker depends only on its own speaker, the current turn's
+    original speaker and the speaker two turns back, so one lookup of the previous, next and
+    second-previous turns is enough.
+    """
+    ordered = [F.coalesce(F.col("timestamp_epoch").isNotNull().cast("int"), F.lit(0)),
+               F.coalesce("timestamp_epoch", F.lit(0)), F.col("line_no")]
+    nb = with_neighbours(turns, ["dialogue_id"], ordered, _segment(segment_seconds), ["speaker"],
+                         prev2_name="_prev2")
+    own = F.coalesce(F.nullif(F.col("_next.speaker"), F.lit("")),
+                     F.nullif(F.col("_prev.speaker"), F.lit("")), F.lit(UNKNOWN))
+    prev_imputed = F.when(
+        is_blank(F.col("_prev.speaker")),
+        F.coalesce(F.nullif(F.col("speaker"), F.lit("")), F.nullif(F.col("_prev2.speaker"), F.lit("")), F.lit(UNKNOWN)),
+    ).otherwise(F.col("_prev.speaker"))
+    addressee_fill = F.when(F.col("_prev").isNull(), F.lit(UNKNOWN)).otherwise(prev_imputed)
+    return nb.select(
+        *[c for c in turns.columns if c not in ("speaker", "addressee")],
+        F.when(is_blank("speaker"), own).otherwise(F.col("speaker")).alias("speaker"),
+        F.when(is_blank("addressee"), addressee_fill).otherwise(F.col("addressee")).alias("addressee"),
+    )

@@ -39,13 +39,15 @@ def with_neighbours(
     prev_name: str | None = "_prev",
     next_name: str | None = "_next",
     keep_segment: bool = False,
+    prev2_name: str | None = None,
 ) -> DataFrame:
     """Add struct columns holding ``values`` of the previous and/or next row of each ``by`` group.
 
     ``order`` must be a total order up to identical rows and ``segment`` monotone in it. A missing
     neighbour gives a NULL struct; a present neighbour with NULL fields gives a struct of NULLs.
-    With ``keep_segment`` the segment column ``_seg`` stays in the output; a later call on that
-    output reuses it (pass ``segment=None``), so the data is not shuffled again.
+    ``prev2_name`` adds the row two places back. With ``keep_segment`` the segment column ``_seg``
+    stays in the output; a later call on that output reuses it (pass ``segment=None``), so the
+    data is not shuffled again.
     """
     by = list(by)
     seg = "_seg"
@@ -54,32 +56,58 @@ def with_neighbours(
     base = df.select(*[c for c in df.columns], *[o.alias(f"_o{i}") for i, o in enumerate(order)], *seg_col)
     vals = F.struct(*[F.col(v) for v in values])
     key = F.struct(*ordered)
+    want_prev = bool(prev_name or prev2_name)
 
     w = Window.partitionBy(*by, seg).orderBy(*ordered)
     cols = ["*"]
-    if prev_name:
+    if want_prev:
         cols.append(F.lag(vals).over(w).alias("_in_prev"))
+    if prev2_name:
+        cols.append(F.lag(vals, 2).over(w).alias("_in_prev2"))
     if next_name:
         cols.append(F.lead(vals).over(w).alias("_in_next"))
     inner = base.select(*cols)
 
-    ends = []
-    if prev_name:
-        ends.append(F.max(F.struct(key.alias("k"), vals.alias("v"))).alias("_tail"))
-    if next_name:
-        ends.append(F.min(F.struct(key.alias("k"), vals.alias("v"))).alias("_head"))
+    # One small row per segment: its first row, last row and (for prev2) second-to-last row.
+    edges = None
+    if next_name or (want_prev and not prev2_name):
+        aggs = []
+        if want_prev and not prev2_name:
+            aggs.append(F.max(F.struct(key.alias("k"), vals.alias("v")))["v"].alias("_tail"))
+        if next_name:
+            aggs.append(F.min(F.struct(key.alias("k"), vals.alias("v")))["v"].alias("_head"))
+        edges = base.groupBy(*by, seg).agg(*aggs)
+    if prev2_name:
+        # The last two rows of each segment: a descending row number limited to 2, which Spark
+        # applies per task before the shuffle.
+        wd = Window.partitionBy(*by, seg).orderBy(*[c.desc() for c in ordered])
+        last_two = (base.select(*by, seg, vals.alias("_v"), F.row_number().over(wd).alias("_r"))
+                    .where(F.col("_r") <= 2)
+                    .groupBy(*by, seg)
+                    .agg(F.first(F.when(F.col("_r") == 1, F.col("_v")), ignorenulls=True).alias("_tail"),
+                         F.first(F.when(F.col("_r") == 2, F.col("_v")), ignorenulls=True).alias("_tail2")))
+        edges = last_two if edges is None else edges.join(last_two, [*by, seg], "full_outer")
+
     sw = Window.partitionBy(*by).orderBy(seg)
     edge_cols = [*by, seg]
-    if prev_name:
-        edge_cols.append(F.lag(F.col("_tail.v")).over(sw).alias("_seg_prev"))
+    if want_prev:
+        edge_cols.append(F.lag("_tail").over(sw).alias("_seg_prev"))
+    if prev2_name:
+        edge_cols.append(F.coalesce(F.lag("_tail2").over(sw), F.lag("_tail", 2).over(sw)).alias("_seg_prev2"))
     if next_name:
-        edge_cols.append(F.lead(F.col("_head.v")).over(sw).alias("_seg_next"))
-    edges = base.groupBy(*by, seg).agg(*ends).select(*edge_cols)
+        edge_cols.append(F.lead("_head").over(sw).alias("_seg_next"))
+    edges = edges.select(*edge_cols)
 
     joined = inner.join(edges, on=[*by, seg], how="left")
     out = []
     if prev_name:
         out.append(F.coalesce("_in_prev", "_seg_prev").alias(prev_name))
+    if prev2_name:
+        first_in_segment = F.col("_in_prev").isNull()
+        out.append(F.coalesce(
+            F.col("_in_prev2"),
+            F.when(~first_in_segment, F.col("_seg_prev")),
+            F.when(first_in_segment, F.col("_seg_prev2"))).alias(prev2_name))
     if next_name:
         out.append(F.coalesce("_in_next", "_seg_next").alias(next_name))
     keep = [c for c in df.columns if c != seg]

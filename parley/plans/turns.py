@@ -110,8 +110,8 @@ IMPUTE_SPEAKERS_SQL = f"WITH {_IMPUTE_SPEAKERS_CTE} SELECT dialogue_id, line_no,
 
 def impute_addressees(spark: SparkSession, root: str) -> DataFrame:
     """Speaker-imputed turns with blank addressees filled by the previous turn's speaker."""
-    sp = impute.impute_speakers(_cleaned(spark, root), keep_segment=True)
-    return impute.impute_addressees(sp).select("dialogue_id", "line_no", "speaker", "addressee")
+    both = impute.impute_speakers_and_addressees(_cleaned(spark, root))
+    return both.select("dialogue_id", "line_no", "speaker", "addressee")
 
 
 IMPUTE_ADDRESSEES_SQL = f"""

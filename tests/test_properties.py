@@ -93,3 +93,27 @@ def test_histogram_counts_sum_to_rows(spark, values, bins):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     h = stats.histogram(df, "v", bins).collect()
     assert len(h) == bins and sum(r.n for r in h) == len(values)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(0, 120)), st.integers(1, 40),
+                          st.sampled_from(["", " ", "a", "b", None]), st.sampled_from(["", "x", None])),
+                min_size=1, max_size=50))
+def test_single_pass_repair_equals_two_passes(spark, rows):
+    from parley.operators import impute
+    data = [(f"d{d}", ln, e, sp, ad) for d, e, ln, sp, ad in rows]
+    df = spark.createDataFrame(data, "dialogue_id string, line_no long, timestamp_epoch long, speaker string, addressee string")
+    df = df.dropDuplicates(["dialogue_id", "line_no"])
+    one = impute.impute_speakers_and_addressees(df, segment_seconds=7)
+    two = impute.impute_addressees(impute.impute_speakers(df, segment_seconds=7), segment_seconds=7)
+    cols = ["dialogue_id", "line_no", "speaker", "addressee"]
+    assert sorted(tuple(r) for r in one.select(*cols).collect()) == sorted(tuple(r) for r in two.select(*cols).collect())
+    order = [F.coalesce(F.col("timestamp_epoch").isNotNull().cast("int"), F.lit(0)),
+             F.coalesce("timestamp_epoch", F.lit(0)), F.col("line_no")]
+    got = neighbours.with_neighbours(df, ["dialogue_id"], order, neighbours.time_segment("timestamp_epoch", "line_no", 7, 3),
+                                     ["speaker"], prev2_name="_p2")
+    w = Window.partitionBy("dialogue_id").orderBy(F.col("timestamp_epoch").asc_nulls_first(), "line_no")
+    want = df.select("dialogue_id", "line_no", F.lag(F.struct("speaker"), 2).over(w).alias("p2"))
+    a = sorted((r.dialogue_id, r.line_no, None if r._p2 is None else (r._p2.speaker,)) for r in got.collect())
+    b = sorted((r.dialogue_id, r.line_no, None if r.p2 is None else (r.p2.speaker,)) for r in want.collect())
+    assert a == b

@@ -5,8 +5,9 @@ channel log can hold a large share of all turns, so instead each group is cut in
 of a column that is monotone in the sort order (epoch seconds bucketed by ``segment_seconds``, and
 line numbers for rows without a time). The window runs per (group, segment), which spreads a big
 dialogue over many tasks. Only the first and last row of each segment need a neighbour from another
-segment; those come from a one-row-per-segment summary (pre-aggregated before its shuffle) joined
-back on the segment key, which the windowed side is already partitioned on.
+segment; those come from a one-row-per-segment summary (the segment's first and last rows, cut down
+map-side before their small shuffle) joined back on the segment key, which the windowed side is
+already partitioned on.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def with_neighbours(
     seg_col = [] if segment is None else [segment.alias(seg)]
     base = df.select(*[c for c in df.columns], *[o.alias(f"_o{i}") for i, o in enumerate(order)], *seg_col)
     vals = F.struct(*[F.col(v) for v in values])
-    key = F.struct(*ordered)
+    key = F.struct(*ordered)  # used for the segment heads
     want_prev = bool(prev_name or prev2_name)
 
     w = Window.partitionBy(*by, seg).orderBy(*ordered)
@@ -70,19 +71,14 @@ def with_neighbours(
 
     # One small row per segment: its first row, last row and (for prev2) second-to-last row.
     edges = None
-    if next_name or (want_prev and not prev2_name):
-        aggs = []
-        if want_prev and not prev2_name:
-            aggs.append(F.max(F.struct(key.alias("k"), vals.alias("v")))["v"].alias("_tail"))
-        if next_name:
-            aggs.append(F.min(F.struct(key.alias("k"), vals.alias("v")))["v"].alias("_head"))
-        edges = base.groupBy(*by, seg).agg(*aggs)
-    if prev2_name:
-        # The last two rows of each segment: a descending row number limited to 2, which Spark
-        # applies per task before the shuffle.
+    if next_name:
+        edges = base.groupBy(*by, seg).agg(F.min(F.struct(key.alias("k"), vals.alias("v")))["v"].alias("_head"))
+    if want_prev:
+        # The last row (two rows for prev2) of each segment: a descending row number with a small
+        # literal limit, which Spark applies per task before the shuffle (WindowGroupLimit).
         wd = Window.partitionBy(*by, seg).orderBy(*[c.desc() for c in ordered])
         last_two = (base.select(*by, seg, vals.alias("_v"), F.row_number().over(wd).alias("_r"))
-                    .where(F.col("_r") <= 2)
+                    .where(F.col("_r") <= (2 if prev2_name else 1))
                     .groupBy(*by, seg)
                     .agg(F.first(F.when(F.col("_r") == 1, F.col("_v")), ignorenulls=True).alias("_tail"),
                          F.first(F.when(F.col("_r") == 2, F.col("_v")), ignorenulls=True).alias("_tail2")))

@@ -27,3 +27,13 @@ def test_keep_last_turns_limits_each_group_before_the_shuffle(spark, data_dir):
 def test_pairing_runs_without_python(spark, data_dir):
     p = plan(pairs.build_pairs(spark, f"{data_dir}/sf0.01"))
     assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_speaker_repair_reduces_segment_summaries_map_side(spark, data_dir):
+    p = plan(turns.impute_addressees(spark, f"{data_dir}/sf0.01"))
+    assert "WindowGroupLimit" in p and "partial_min" in p and "Python" not in p
+
+
+def test_dedup_folds_map_side(spark, data_dir):
+    p = plan(pairs.dedupe_pairs(spark, f"{data_dir}/sf0.01"))
+    assert "partial_min" in p and "partial_count" in p

@@ -223,3 +223,32 @@ WITH per_line AS (SELECT dialogue_id, line_no, count(*) AS n FROM chat_turns GRO
 SELECT dialogue_id, sum(n)::BIGINT AS n_rows, count(*) AS n_lines, count(*) FILTER (WHERE n > 1) AS n_repeated_lines
 FROM per_line GROUP BY dialogue_id HAVING count(*) FILTER (WHERE n > 1) > 0
 """
+
+
+def segment_load(spark: SparkSession, root: str, segment_seconds: int = 3600, k: int = 100) -> DataFrame:
+    """The k busiest (dialogue, time segment) units of work among the cleaned turns, with their share.
+
+    Turn-neighbour lookups run one task per segment, so the top of this list shows whether
+    ``segment_seconds`` should be lowered for a corpus. Counts are partial aggregates; the top-k
+    keeps k rows per task before one bounded merge.
+    """
+    from parley.operators.neighbours import time_segment
+    seg = time_segment("timestamp_epoch", "line_no", segment_seconds)
+    counts = _cleaned(spark, root).select("dialogue_id", seg.alias("segment")).groupBy("dialogue_id", "segment").agg(
+        F.count(F.lit(1)).alias("n_turns"))
+    top = counts.orderBy(F.col("n_turns").desc(), "dialogue_id", "segment").limit(k)
+    total = _cleaned(spark, root).agg(F.count(F.lit(1)).alias("_t"))
+    return (top.withColumn("_k", F.lit(0)).join(total.withColumn("_k", F.lit(0)), "_k")
+            .select("dialogue_id", "segment", "n_turns", (100.0 * F.col("n_turns") / F.col("_t")).alias("pct_turns")))
+
+
+SEGMENT_LOAD_SQL = f"""WITH {CLEAN_TURNS_CTE},
+seg AS (
+  SELECT dialogue_id,
+         CASE WHEN timestamp_epoch IS NULL THEN -4611686018427387904 + CAST(floor(line_no / 4096) AS BIGINT)
+              ELSE CAST(floor(timestamp_epoch / 3600) AS BIGINT) END AS segment
+  FROM clean
+)
+SELECT dialogue_id, segment, count(*) AS n_turns, 100.0 * count(*) / (SELECT count(*) FROM clean) AS pct_turns
+FROM seg GROUP BY dialogue_id, segment ORDER BY n_turns DESC, dialogue_id, segment LIMIT 100
+"""

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parley.llm import exact_dedup as exact
+from parley.llm.mixing import mix
+from parley.llm.packing import pack
 from parley.llm.simhash import near_duplicates
+from parley.llm.vocabulary import tokenizer_file
 from parley.sources.tables import read_table
 
 
@@ -31,3 +35,15 @@ FROM texts WINDOW w AS (PARTITION BY t)"""
 def simhash_dedup(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprints of all documents and the groups that at most four differing bits connect."""
     return near_duplicates(_documents(spark, root), shingle=4, distance=4)
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of weighted sources takes from every document."""
+    return mix(_documents(spark, root))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents cut into training sequences of 4096 token ids, with a checksum of each piece."""
+    pieces = pack(_documents(spark, root), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm import exact_dedup as exact
+from parley.llm.language import identify_languages
 from parley.llm.mixing import mix
 from parley.llm.packing import pack
+from parley.llm.quality import score_quality
 from parley.llm.simhash import near_duplicates
+from parley.llm.toxicity import score_toxicity
 from parley.llm.vocabulary import tokenizer_file
 from parley.sources.tables import read_table
 
@@ -47,3 +50,18 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = pack(_documents(spark, root), tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return score_toxicity(_documents(spark, root), read_table(spark, root, "labels"))
+
+
+def quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return score_quality(_documents(spark, root), read_table(spark, root, "labels"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document."""
+    return identify_languages(_documents(spark, root))

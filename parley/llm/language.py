@@ -20,15 +20,20 @@ UNKNOWN = "und"
 ROWS, LANDMARKS = 400, 60
 #: Letters told apart, as bits: the commonest of the sample, one sign for all others and one for the rest.
 LETTER_BITS = 6
+#: Signs of text that are compared at a time.
+PIECE = 400
+#: Characters of a long text that are prepared at a time.
+PART = 40_000
 #: n-gram lengths blended in the kernel.
 LENGTHS = (1, 2, 3)
 
 
 class LanguageModel(NamedTuple):
+    """``weights`` are the landmarks' n-grams times the ridge solution, one matrix per n-gram length."""
     letters: np.ndarray
     grams: list[np.ndarray]
-    landmarks: list[np.ndarray]
-    solution: np.ndarray
+    weights: list[np.ndarray]
+    bias: np.ndarray
     languages: list[str]
 
 
@@ -46,33 +51,46 @@ def letter_table(texts: list[str]) -> np.ndarray:
     return table
 
 
-def gram_sets(text: str, letters: np.ndarray) -> list[np.ndarray]:
-    """The distinct letter n-grams of each length; a run of non-letters counts as one boundary sign."""
-    signs = letters[np.minimum(code_points(text), 0xFFFF)]
-    signs = np.concatenate(([0], signs, [0]))
-    signs = signs[(signs != 0) | (np.concatenate(([1], signs[:-1])) != 0)]
-    found, code = [], np.zeros(len(signs), np.int32)
-    for n in range(1, max(LENGTHS) + 1):
-        code = (code[:-1] if n > 1 else code) << LETTER_BITS | signs[n - 1:]
-        if n in LENGTHS:
-            present = np.zeros(1 << LETTER_BITS * n, bool)
-            present[code] = True
-            present[0] = False
-            found.append(np.flatnonzero(present))
-    return found
-
-
-def presence(sets: list[list[np.ndarray]], grams: list[np.ndarray]) -> list[np.ndarray]:
-    """One matrix per n-gram length: rows of unit length over all n-grams of a text, columns for ``grams``."""
+class Pieces(NamedTuple):
+    """Texts as letter signs, one 0 for each run of other characters, in pieces of about PIECE signs."""
+    signs: np.ndarray
+    piece: np.ndarray
+    doc: np.ndarray
+
+    def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Code and piece of every n-gram; none spans two texts."""
+        size = len(self.signs) - n + 1
+        code = np.zeros(max(size, 0), np.int32)
+        for k in range(n):
+            code = code << LETTER_BITS | self.signs[k:k + len(code)]
+        whole = self.doc[self.piece[:len(code)]] == self.doc[self.piece[n - 1:]]
+        return code[whole], self.piece[:len(code)][whole]
+
+
+def cut_pieces(texts: list[str], letters: np.ndarray) -> Pieces:
+    signs, piece, doc, first = [], [], [], 0
+    for i, text in enumerate(texts):
+        own = np.concatenate(([0], letters[np.minimum(code_points(text), 0xFFFF)], [0]))
+        own = own[np.concatenate(([True], (own[1:] != 0) | (own[:-1] != 0)))]
+        n = -(-len(own) // PIECE)
+        signs.append(own)
+        piece.append(first + np.arange(len(own)) * n // len(own))
+        doc.append(np.full(n, i))
+        first += n
+    return Pieces(np.concatenate(signs).astype(np.int32), np.concatenate(piece), np.concatenate(doc))
+
+
+def presence(pieces: Pieces, grams: list[np.ndarray]) -> list[np.ndarray]:
+    """One matrix per n-gram length: a unit row for each piece over the n-grams ``grams`` present in it."""
     blocks = []
-    for k, known in enumerate(grams):
-        column = np.full(1 << LETTER_BITS * LENGTHS[k], -1, np.int32)
+    for n, known in zip(LENGTHS, grams):
+        column = np.full(1 << LETTER_BITS * n, len(known), np.int32)
         column[known] = np.arange(len(known))
-        x = np.zeros((len(sets), len(known)), np.float32)
-        for i, own in enumerate(sets):
-            at = column[own[k]]
-            x[i, at[at >= 0]] = max(len(own[k]), 1) ** -0.5
-        blocks.append(x)
+        code, piece = pieces.grams(n)
+        x = np.zeros((len(pieces.doc), len(known) + 1), np.float32)
+        x[piece, column[code]] = 1
+        x = x[:, :-1]
+        blocks.append(x / np.sqrt(np.maximum(x.sum(1, keepdims=True), 1)))
     return blocks
 
 
@@ -82,42 +100,54 @@ def kernel(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
 
 
 def fit(texts: list[str], languages: list[str], ridge: float = 1e-3) -> LanguageModel | None:
-    """One-versus-rest kernel ridge regression on Nyström features; None without texts to learn from."""
+    """One-versus-rest kernel ridge regression on Nyström features; None without texts to learn from.
+
+    Landmarks are one piece of each of the first texts of a language.
+    """
     if not texts:
         return None
     letters = letter_table(texts)
     names = sorted(set(languages))
-    target = np.array([[2.0 * (lang == n) - 1 for n in names] for lang in languages])
-    sets = [gram_sets(t, letters) for t in texts]
     turn = pd.Series(languages).groupby(languages).cumcount().to_numpy()
-    chosen = np.flatnonzero(turn < LANDMARKS)
-    grams = [np.unique(np.concatenate([sets[i][k] for i in chosen])) for k in range(len(LENGTHS))]
-    landmarks = presence([sets[i] for i in chosen], grams)
+    chosen = cut_pieces([t for t, k in zip(texts, turn) if k < LANDMARKS], letters)
+    grams = [np.unique(chosen.grams(n)[0]) for n in LENGTHS]
+    landmarks = [x[np.unique(chosen.doc, return_index=True)[1]] for x in presence(chosen, grams)]
     values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64))
     good = values > 1e-6 * max(values[-1], 1e-9)
     root = vectors[:, good] / np.sqrt(values[good])
-    features = np.hstack([kernel(presence(sets, grams), landmarks) @ root, np.ones((len(sets), 1))])
-    size = np.array([1 / languages.count(lang) for lang in languages])[:, None]
-    left = features.T @ (size * features) + ridge * np.eye(features.shape[1])
-    weights = np.linalg.solve(left, features.T @ (size * target))
-    return LanguageModel(letters, grams, landmarks, np.vstack([root @ weights[:-1], weights[-1:]]), names)
+    left, right = ridge * np.eye(root.shape[1] + 1), np.zeros((root.shape[1] + 1, len(names)))
+    for at in range(0, len(texts), 50):
+        pieces = cut_pieces(texts[at:at + 50], letters)
+        own = [languages[at + i] for i in pieces.doc]
+        features = np.hstack([kernel(presence(pieces, grams), landmarks) @ root, np.ones((len(own), 1))])
+        size = np.array([1 / languages.count(x) for x in own]) / np.bincount(pieces.doc)[pieces.doc]
+        left += features.T @ (size[:, None] * features)
+        right += features.T @ (size[:, None] * np.array([[2.0 * (x == name) - 1 for name in names] for x in own]))
+    solution = np.linalg.solve(left, right)
+    dual = root @ solution[:-1] / len(LENGTHS)
+    return LanguageModel(letters, grams, [(x.T @ dual).astype(np.float32) for x in landmarks], solution[-1], names)
 
 
 def predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text; texts are scored together by matrix products."""
+    """Language and score of each text: the mean over its pieces decides, so a short foreign passage doesn't."""
     named, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
     if model is None:
         return named, scores
-    known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
-    for at in range(0, len(known), 256):
-        rows = known[at:at + 256]
-        x = presence([gram_sets(texts[i], model.letters) for i in rows], model.grams)
-        value = kernel(x, model.landmarks) @ model.solution[:-1] + model.solution[-1]
-        value = np.exp(4 * (value - value.max(1, keepdims=True)))
-        best = value.argmax(1)
-        scores[rows] = value.max(1) / value.sum(1)
-        for i, k in zip(rows, best):
-            named[i] = model.languages[k]
+    parts = [(i, t[at:at + PART]) for i, t in enumerate(texts) if t and any(map(str.isalpha, t))
+             for at in range(0, len(t), PART)]
+    total, count = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    for at in range(0, len(parts), 100):
+        own = np.array([i for i, _ in parts[at:at + 100]])
+        pieces = cut_pieces([t for _, t in parts[at:at + 100]], model.letters)
+        values = sum(x @ w for x, w in zip(presence(pieces, model.grams), model.weights)) + model.bias
+        np.add.at(total, own[pieces.doc], values)
+        np.add.at(count, own[pieces.doc], 1)
+    known = np.flatnonzero(count)
+    value = total[known] / count[known, None]
+    value = np.exp(4 * (value - value.max(1, keepdims=True)))
+    scores[known] = value.max(1) / value.sum(1)
+    for i, k in zip(known, value.argmax(1)):
+        named[i] = model.languages[k]
     return named, scores
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm import exact_dedup as exact
+from parley.llm.embeddings import near_vectors
 from parley.llm.language import identify_languages
 from parley.llm.mixing import mix
 from parley.llm.packing import pack
@@ -65,3 +66,8 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document."""
     return identify_languages(_documents(spark, root))
+
+
+def embedding_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors linked by a cosine of at least 0.95 and the one of each group that stays."""
+    return near_vectors(read_table(spark, root, "embeddings"), threshold=0.95)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -143,6 +143,16 @@ def fit(x: np.ndarray, label: np.ndarray, steps: int = 500) -> Network:
     return model._replace(scale=float(scales[int(np.argmin(loss))]))
 
 
+def quality_scorer(docs: DataFrame, labels: DataFrame, mod: int, remainder: int) -> Callable[[pa.Array], np.ndarray]:
+    """Learn from ``docs`` and ``labels`` a function from texts to scores; see score_quality."""
+    vectors = word_vectors(docs)
+    sample = sample_features(docs, labels, "quality", id_remainder(labels["doc_id"], mod) != remainder,
+                             lambda texts: [x.tobytes() for x in pooled(texts, vectors)])
+    x = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(-1, 2 * DIMENSIONS)
+    model = fit(x, sample["label"].to_numpy())
+    return lambda texts: model.score(pooled(texts, vectors))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, mod: int = 3, remainder: int = 1) -> DataFrame:
     """doc_id, held_out, score (0 to 1, higher: more likely good) and predicted of every document.
 
@@ -152,16 +162,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, mod: int = 3, remainder: i
     words; without labels of both kinds every text gets the share of good ones. Repeated rows are
     scored alike, null labels are ignored, and an empty table gives an empty result.
     """
-    vectors = word_vectors(docs)
-    sample = sample_features(docs, labels, "quality", id_remainder(labels["doc_id"], mod) != remainder,
-                             lambda texts: [x.tobytes() for x in pooled(texts, vectors)])
-    x = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(-1, 2 * DIMENSIONS)
-    model = fit(x, sample["label"].to_numpy())
-    return score_texts(docs, lambda texts: model.score(pooled(texts, vectors)),
-                       id_remainder(docs["doc_id"], mod) == remainder)
+    return score_texts(docs, quality_scorer(docs, labels, mod, remainder), id_remainder(docs["doc_id"], mod) == remainder)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those predicted to be of low quality; columns stay as they are."""
-    bad = score_quality(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"] == bad["_bad"], "left_anti")
+def drop_low_quality(docs: DataFrame, labels: DataFrame, mod: int = 3, remainder: int = 1) -> DataFrame:
+    """``docs`` without those that score below 0.5; all columns stay as they are, and nothing shuffles."""
+    score, text = quality_scorer(docs, labels, mod, remainder), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                yield part.filter(pa.array(score(part.column(text)) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parley.llm import exact_dedup as exact
 from parley.llm.embeddings import near_vectors
 from parley.llm.language import identify_languages
+from parley.llm.language_model import score_documents
 from parley.llm.mixing import mix
 from parley.llm.packing import pack
 from parley.llm.quality import score_quality
@@ -71,3 +72,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Vectors linked by a cosine of at least 0.95 and the one of each group that stays."""
     return near_vectors(read_table(spark, root, "embeddings"), threshold=0.95)
+
+
+def language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a language model learned from the others."""
+    return score_documents(_documents(spark, root), tokenizer_file("byte_bpe_50k.tiktoken"))

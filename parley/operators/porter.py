@@ -8,12 +8,11 @@ _VOWELS = frozenset("aeiou")
 
 
 def _is_consonant(w: str, i: int) -> bool:
-    ch = w[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(w, i - 1)
-    return True
+    """A y is a consonant at the start and after a vowel, so a run of them alternates."""
+    start = i
+    while start > 0 and w[start] == "y":
+        start -= 1
+    return (w[start] not in _VOWELS) == ((i - start) % 2 == 0)
 
 
 def _measure(stem: str) -> int:

@@ -32,8 +32,11 @@ def histogram(df: DataFrame, value: str | Column, bins: int | str, by: Sequence[
               .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"), F.max("_nb").alias("_nb")))
     ext = folded.groupBy(*by).agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0"), F.max("_nb").alias("_bins"))
     width = (F.col("_hi0") - F.col("_lo0")) / F.col("_bins")
-    b = F.when(F.col("_hi0") == F.col("_lo0"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("_v") - F.col("_lo0")) / width) + 1, F.col("_bins"))).cast("int")
+    # The quotient can round across a border, so the value is compared with the borders as reported.
+    near = F.floor((F.col("_v") - F.col("_lo0")) / width) + 1
+    exact = (near + F.when(F.col("_v") >= F.col("_lo0") + near * width, 1)
+             .when(F.col("_v") < F.col("_lo0") + (near - 1) * width, -1).otherwise(0))
+    b = F.when(F.col("_hi0") == F.col("_lo0"), F.lit(1)).otherwise(F.least(exact, F.col("_bins"))).cast("int")
     counts = (folded.join(ext, on=by, how="inner").select(*by, b.alias("bin"), "_c")
               .groupBy(*by, "bin").agg(F.sum("_c").alias("n")))
     frame = ext.select(*by, "_lo0", "_hi0", "_bins", F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("bin"))

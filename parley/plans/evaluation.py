@@ -157,13 +157,12 @@ def rouge_l(spark: SparkSession, root: str) -> DataFrame:
 
 def eval_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per model: answers evaluated, mean ROUGE-L F1, share relevant, samples skipped in selection."""
-    s = _scored(spark, root)
-    return s.groupBy("model").agg(
+    skipped = _selected(spark, root).agg(F.max("n_skipped").alias("n_skipped"))
+    return _scored(spark, root).groupBy("model").agg(
         F.count(F.lit(1)).alias("n_evaluated"),
         F.avg("f1").alias("mean_rouge_l"),
         (100.0 * F.avg(evaluate.relevance_flag("prediction"))).alias("relevance_pct"),
-        F.max("n_skipped").alias("n_skipped"),
-    )
+    ).crossJoin(skipped)
 
 
 def _truth_guess(df: DataFrame) -> DataFrame:

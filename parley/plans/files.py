@@ -96,7 +96,7 @@ def prepare_split_pairs(spark: SparkSession, root: str, out: str | None = None,
     kept = pairs.filter_by_length(pairs.filter_by_gap(built, max_gap), max_chars)
     distinct = pairs.format_pair_prompt(pairs.dedupe_pairs(kept, keep=("time_gap_seconds", "combined_length",
                                                                "response_ts_epoch")))
-    with_split = splits.assign_splits(distinct, by=by, seed=seed)
+    with_split = splits.assign_splits(distinct, by=by, seed=seed, names=names)
     with_split.select(*SPLIT_COLUMNS, "split").write.partitionBy("split").parquet(staging)
     pair_counts = seen.get
 
@@ -116,7 +116,7 @@ def prepare_split_pairs(spark: SparkSession, root: str, out: str | None = None,
                                                           row.split, row.n, row.expected, row.status)
     split_folders.remove_own(spark, staging)
     split_folders.remove_own(spark, report_path)
-    return load_pairs(spark, out)
+    return load_pairs(spark, out).where(F.col("split").isin(*names))
 
 
 def load_pairs(spark: SparkSession, folder_root: str) -> DataFrame:
@@ -220,9 +220,10 @@ def evaluate_model_answers(spark: SparkSession, root: str, n: int = evaluation.E
     rows = rows.withColumn("truth", evaluate.relevance_flag("reference")).withColumn(
         "guess", evaluate.relevance_flag("prediction"))
     g, t_ = F.col("guess"), F.col("truth")
+    skipped = selected.agg(F.max("n_skipped").alias("n_skipped"))
     agg = rows.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_evaluated"), F.avg("f1").alias("mean_rouge_l"),
-        (100.0 * F.avg("guess")).alias("relevance_pct"), F.max("n_skipped").alias("n_skipped"),
+        (100.0 * F.avg("guess")).alias("relevance_pct"),
         *[F.count_if((g == k) & (t_ == k)).alias(f"tp{k}") for k in (0, 1)],
         *[F.count_if(g == k).alias(f"pred{k}") for k in (0, 1)],
         *[F.count_if(t_ == k).alias(f"true{k}") for k in (0, 1)])
@@ -234,7 +235,7 @@ def evaluate_model_answers(spark: SparkSession, root: str, n: int = evaluation.E
     for k in (0, 1):
         p, r = div(F.col(f"tp{k}"), F.col(f"pred{k}")), div(F.col(f"tp{k}"), F.col(f"true{k}"))
         f1.append(div(2 * p * r, p + r))
-    return agg.select("model", "n_evaluated", "mean_rouge_l", "relevance_pct",
+    return agg.crossJoin(skipped).select("model", "n_evaluated", "mean_rouge_l", "relevance_pct",
                       div(F.col("tp0") + F.col("tp1"), F.col("n_evaluated")).alias("accuracy"),
                       ((f1[0] + f1[1]) / 2).alias("macro_f1"), "n_skipped")
 

@@ -61,7 +61,8 @@ def cleaning_funnel(spark: SparkSession, root: str, max_gap: int = 600, max_char
         F.count_if(gap_ok & (length <= max_chars)).alias("_l"),
     )
     pair_counts = per_text.agg(
-        F.sum("_n").alias("pairs"), F.sum("_g").alias("gap_ok"), F.sum("_l").alias("length_ok"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(stage)
+          for c, stage in (("_n", "pairs"), ("_g", "gap_ok"), ("_l", "length_ok"))],
         F.count_if(F.col("_l") > 0).alias("distinct"),
     )
     counts = turn_counts.withColumn("_k", F.lit(0)).join(pair_counts.withColumn("_k", F.lit(0)), "_k")

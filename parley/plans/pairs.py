@@ -239,9 +239,11 @@ def _histogram_sql(value_sql: str, table: str, bins: int, group: str = "split")
     return f"""
 WITH v AS (SELECT {group} AS g, CAST({value_sql} AS DOUBLE) AS x FROM {table}),
 e AS (SELECT g, min(x) AS lo0, max(x) AS hi0 FROM v WHERE x IS NOT NULL GROUP BY g),
-b AS (SELECT v.g, CASE WHEN hi0 = lo0 THEN 1
-                  ELSE least(floor((x - lo0) / ((hi0 - lo0) / {bins})) + 1, {bins}) END AS bin
+k AS (SELECT v.g, x, lo0, hi0, (hi0 - lo0) / {bins} AS w,
+             CASE WHEN hi0 > lo0 THEN floor((x - lo0) / ((hi0 - lo0) / {bins})) + 1 END AS k
       FROM v JOIN e USING (g) WHERE x IS NOT NULL),
+b AS (SELECT g, CASE WHEN hi0 = lo0 THEN 1 ELSE least({bins}, k + CASE WHEN x >= lo0 + k * w THEN 1
+                  WHEN x < lo0 + (k - 1) * w THEN -1 ELSE 0 END) END AS bin FROM k),
 c AS (SELECT g, bin, count(*) AS n FROM b GROUP BY g, bin),
 f AS (SELECT g, lo0, hi0, unnest(range(1, {bins} + 1)) AS bin FROM e)
 SELECT f.g AS {group}, CAST(f.bin AS INTEGER) AS bin,

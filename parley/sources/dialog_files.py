@@ -12,16 +12,20 @@ splitting, stripping and field splitting are native Spark expressions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.functions.text import strip_ws
-from parley.session import ship_package
+from parley.session import checkpoint_root, ship_package
 
 CHUNK_BYTES = 64 * 1024 * 1024
 LISTING_SCHEMA = "path string, rel string, size long"
+CHUNK_COLUMNS = ["rel", "chunk_no", "first_line_no", "data", "failed"]
+# Upper bound of read tasks for each core; beyond it a task reads several ranges, one after another.
+RANGE_WAVES = 32
 
 
 def filesystem(uri: str):
@@ -43,165 +47,156 @@ def filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def _list_tree(fs, base: str, start: str) -> list[tuple[str, str, int]]:
-    from pyarrow import fs as pafs
-    out = []
-    info = fs.get_file_info(start)
-    if info.type == pafs.FileType.File:
-        return [(info.path, info.path[len(base):].lstrip("/"), info.size)]
-    for fi in fs.get_file_info(pafs.FileSelector(start, recursive=True, allow_not_found=True)):
-        if fi.type == pafs.FileType.File:
-            out.append((fi.path, fi.path[len(base):].lstrip("/"), fi.size))
-    return out
-
-
-def _frontier(fs, base: str, target: int, max_depth: int = 4, budget: int = 20_000) -> list[str]:
-    """Entries to hand to listing tasks: the root's children, expanded level by level on the driver
-    while there are fewer than ``target`` of them, so one big top folder is still walked in parallel.
-    Expansion stops at ``max_depth`` levels or once ``budget`` entries are known."""
-    from pyarrow import fs as pafs
-    entries = [(fi.path, fi.type == pafs.FileType.Directory)
-               for fi in fs.get_file_info(pafs.FileSelector(base, recursive=False))]
-    depth = 1
-    while entries and len(entries) < target and depth < max_depth:
-        dirs = [p for p, is_dir in entries if is_dir]
-        if not dirs:
-            break
-        expanded = [(p, d) for p, d in entries if not d]
-        for d in dirs:
-            expanded += [(fi.path, fi.type == pafs.FileType.Directory)
-                         for fi in fs.get_file_info(pafs.FileSelector(d, recursive=False))]
-        entries = expanded
-        depth += 1
-        if len(entries) >= budget:
-            break
-    return [p for p, _ in entries]
-
-
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` at any depth, whatever its name: (path, rel, size).
 
-    The driver lists only the top levels of the tree; every folder below them is walked by a task.
+    The tree is walked level by level, each folder listed by a task. Every level is checkpointed, so
+    later uses of the result don't list the tree again. A root that doesn't exist raises.
     """
+    from pyarrow import fs as pafs
     ship_package(spark)
+    checkpoint_root(spark)
     fs, base = filesystem(root)
     base = base.rstrip("/")
-    parallelism = spark.sparkContext.defaultParallelism
-    starts = _frontier(fs, base, target=4 * parallelism)
-    if not starts:
-        return spark.createDataFrame([], LISTING_SCHEMA)
-    tops = spark.createDataFrame([(c,) for c in starts], "start string")
-    tops = tops.repartition(min(len(starts), 4 * parallelism), "start")
+    if fs.get_file_info(base).type == pafs.FileType.NotFound:
+        raise FileNotFoundError(root)
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lfs, _ = filesystem(root)
         for pdf in batches:
-            rows = [r for s in pdf["start"] for r in _list_tree(lfs, base, s)]
-            yield pd.DataFrame(rows, columns=["path", "rel", "size"]).astype({"size": "int64"})
-
-    return tops.mapInPandas(walk, LISTING_SCHEMA)
-
-
-def _read_range(f, size: int, start: int, end: int) -> tuple[int, bytes]:
-    """Bytes of the lines that start in [start, end), and the offset of the first such line."""
+            for folder in pdf["path"]:
+                found = lfs.get_file_info(pafs.FileSelector(folder, recursive=False, allow_not_found=True))
+                yield pd.DataFrame({
+                    "path": [i.path for i in found], "rel": [i.path[len(base):].lstrip("/") for i in found],
+                    "size": pd.array([i.size for i in found], dtype="Int64"),
+                    "is_dir": [i.type == pafs.FileType.Directory for i in found]})
+
+    folders = spark.createDataFrame([(base,)], "path string")
+    levels = []
+    while not folders.isEmpty():
+        level = folders.mapInPandas(entries, f"{LISTING_SCHEMA}, is_dir boolean").checkpoint()
+        levels.append(level.where(~F.col("is_dir")).drop("is_dir"))
+        folders = level.where("is_dir").select("path").repartition(spark.sparkContext.defaultParallelism)
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _read_range(fs, path: str, size: int, start: int, end: int) -> bytes:
+    """Bytes of the lines that start in [start, end) of a file that held ``size`` bytes when listed."""
     block = 1 << 20
-    if start > 0:
-        f.seek(start - 1)
-        pos = start - 1
-        while True:
-            buf = f.read(min(block, size - pos))
-            if not buf:
-                return size, b""
-            i = buf.find(b"\n")
-            if i >= 0:
-                first = pos + i + 1
-                break
-            pos += len(buf)
-    else:
-        first = 0
-    if first >= end:
-        return first, b""
-    f.seek(first)
-    data = f.read(end - first)
-    pos = end
-    if not data.endswith(b"\n"):
-        parts = [data]
-        while pos < size:
+    with fs.open_input_file(path) as f:
+        if f.size() < size:
+            raise OSError(f"{path} is shorter than when it was listed")
+        first = start
+        if start > 0:
+            pos = start - 1
+            f.seek(pos)
+            while True:
+                buf = f.read(min(block, size - pos))
+                if not buf:
+                    return b""
+                i = buf.find(b"\n")
+                if i >= 0:
+                    first = pos + i + 1
+                    break
+                pos += len(buf)
+        if first >= end:
+            return b""
+        f.seek(first)
+        parts = [f.read(end - first)]
+        pos = end
+        while pos < size and not parts[-1].endswith(b"\n"):
             buf = f.read(min(block, size - pos))
             if not buf:
-                break
-            i = buf.find(b"\n")
-            if i >= 0:
-                parts.append(buf[: i + 1])
-                break
-            parts.append(buf)
+                raise OSError(f"{path} ended early")
+            parts.append(buf[: buf.find(b"\n") + 1] or buf)
             pos += len(buf)
-        data = b"".join(parts)
-    return first, data
+        return b"".join(parts)
 
 
-def _chunks(files: DataFrame, chunk_bytes: int) -> DataFrame:
+def _ranges(files: DataFrame, chunk_bytes: int) -> DataFrame:
     n = F.greatest(F.ceil(F.col("size") / chunk_bytes), F.lit(1)).cast("long")
     return files.select("path", "rel", "size", n.alias("n_chunks"),
                         F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("chunk_no"))
 
 
+def _spread(ranges: DataFrame, tasks: int) -> DataFrame:
+    """Deal ranges over ``tasks`` tasks: their rows are tiny, so Spark would read them all in one."""
+    return ranges.repartition(tasks)
+
+
 def read_chunks(spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES,
                 listing: DataFrame | None = None) -> DataFrame:
     """Chunks of every file: (rel, chunk_no, first_line_no, data binary, failed boolean).
 
-    Empty files give one empty chunk. An unreadable file gives chunks with ``failed`` set and no data.
-    ``listing`` (path, rel, size) restricts the read to given files, e.g. the new files of a stream.
+    Empty files give one empty chunk. A file with any unreadable range gives a single chunk 0 with
+    ``failed`` set and no data, so a file is either read whole or not at all. ``listing`` (path, rel,
+    size) restricts the read to given files, e.g. the new files of a stream; it is read several
+    times and should be stored.
     """
     ship_package(spark)
-    files = listing if listing is not None else list_files(spark, root)
-    chunks = _chunks(files.select("path", "rel", "size"), chunk_bytes)
+    files = (listing if listing is not None else list_files(spark, root)).select("path", "rel", "size")
+    n_files, n_bytes = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    parallelism = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(n_files, parallelism), min(-(-n_bytes // chunk_bytes), RANGE_WAVES * parallelism))
+    ranges = _ranges(files, chunk_bytes)
+
+    def read_range(fs, row) -> bytes:
+        start = row.chunk_no * chunk_bytes
+        return _read_range(fs, row.path, row.size, start, min(start + chunk_bytes, row.size))
 
     def count_newlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lfs, _ = filesystem(root)
+        fs, _ = filesystem(root)
         for pdf in batches:
             counts = []
-            for path, size, k in zip(pdf["path"], pdf["size"], pdf["chunk_no"]):
+            for row in _rows(pdf):
                 try:
-                    with lfs.open_input_file(path) as f:
-                        _, data = _read_range(f, int(size), int(k) * chunk_bytes, min((int(k) + 1) * chunk_bytes, int(size)))
-                    counts.append(data.count(b"\n"))
+                    counts.append(read_range(fs, row).count(b"\n"))
                 except OSError:
-                    counts.append(0)
-            yield pd.DataFrame({"rel": pdf["rel"], "chunk_no": pdf["chunk_no"], "n_nl": counts})
-
-    multi = chunks.where(F.col("n_chunks") > 1).select("path", "rel", "size", "chunk_no")
-    nl = multi.mapInPandas(count_newlines, "rel string, chunk_no long, n_nl long")
-    before = Window.partitionBy("rel").orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = nl.select("rel", "chunk_no", (F.coalesce(F.sum("n_nl").over(before), F.lit(0)) + 1).alias("first_line_no"))
-    described = (chunks.join(offsets, ["rel", "chunk_no"], "left")
-                 .withColumn("first_line_no", F.coalesce("first_line_no", F.lit(1)).cast("long")))
+                    counts.append(None)
+            yield pd.DataFrame({"rel": pdf["rel"], "chunk_no": pdf["chunk_no"], "n_nl": pd.array(counts, dtype="Int64")})
+
+    newlines = _spread(ranges.where(F.col("n_chunks") > 1), tasks).mapInPandas(
+        count_newlines, "rel string, chunk_no long, n_nl long")
+    of_file = Window.partitionBy("rel")
+    before = of_file.orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = newlines.select("rel", "chunk_no", (F.coalesce(F.sum("n_nl").over(before), F.lit(0)) + 1).alias("first_line_no"),
+                              F.bool_or(F.col("n_nl").isNull()).over(of_file).alias("failed"))
+    described = (ranges.join(offsets, ["rel", "chunk_no"], "left")
+                 .withColumn("first_line_no", F.coalesce("first_line_no", F.lit(1)).cast("long"))
+                 .withColumn("failed", F.coalesce("failed", F.lit(False)))
+                 .where(~F.col("failed") | (F.col("chunk_no") == 0)))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Frames are flushed once they hold about chunk_bytes of file bytes, bounding worker memory.
-        lfs, _ = filesystem(root)
-        rows: list[tuple] = []
+        fs, _ = filesystem(root)
+        out: list[tuple] = []
         held = 0
         for pdf in batches:
-            for rel, path, size, k, first in zip(pdf["rel"], pdf["path"], pdf["size"], pdf["chunk_no"],
-                                                 pdf["first_line_no"]):
-                try:
-                    with lfs.open_input_file(path) as f:
-                        _, data = _read_range(f, int(size), int(k) * chunk_bytes, min((int(k) + 1) * chunk_bytes, int(size)))
-                    rows.append((rel, k, first, data, False))
-                    held += len(data)
-                except OSError:
-                    rows.append((rel, k, first, None, True))
+            for row in _rows(pdf):
+                data = None
+                if not row.failed:
+                    try:
+                        data = read_range(fs, row)
+                    except OSError:
+                        # All ranges of a longer file were readable while lines were counted: try the task again.
+                        if row.n_chunks > 1:
+                            raise
+                out.append((row.rel, row.chunk_no, row.first_line_no, data, data is None))
+                held += len(data or b"")
                 if held >= chunk_bytes:
-                    yield pd.DataFrame(rows, columns=["rel", "chunk_no", "first_line_no", "data", "failed"])
-                    rows, held = [], 0
-        if rows:
-            yield pd.DataFrame(rows, columns=["rel", "chunk_no", "first_line_no", "data", "failed"])
+                    yield pd.DataFrame(out, columns=CHUNK_COLUMNS)
+                    out, held = [], 0
+        if out:
+            yield pd.DataFrame(out, columns=CHUNK_COLUMNS)
 
-    return described.select("path", "rel", "size", "chunk_no", "first_line_no").mapInPandas(
+    return _spread(described, tasks).mapInPandas(
         read, "rel string, chunk_no long, first_line_no long, data binary, failed boolean")
 
 
+def _rows(pdf: pd.DataFrame):
+    return pdf.itertuples(index=False)
+
+
 def parse_turn_lines(chunks: DataFrame) -> DataFrame:
     """One turn per non-blank line: decode (invalid UTF-8 becomes U+FFFD), split at '\\n', strip
     Unicode whitespace, split on tabs into timestamp, speaker, addressee and the rest as message."""
@@ -231,7 +226,8 @@ def lines_per_chunk(chunks: DataFrame) -> DataFrame:
 def ingest_report(chunks: DataFrame) -> DataFrame:
     """Files found, turn lines parsed, and files that could not be read, as one row in one pass.
 
-    Every file has exactly one chunk 0, so files are counted there without a distinct.
+    Every file has exactly one chunk 0, so files are counted there without a distinct; an unreadable
+    file has no other chunk.
     """
     first = F.col("chunk_no") == 0
     return lines_per_chunk(chunks).agg(

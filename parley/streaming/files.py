@@ -1,97 +1,58 @@
 """Incremental ingest of dialogue files as they land in a folder tree.
 
-A small Python streaming source lists the tree and offers files newer than its offset (by
-modification time, then path) as a stream of file descriptors. Spark's checkpoint keeps those
-offsets, so after a restart only files not yet committed are offered. Each micro-batch parses its
-files with the batch reader and writes them into the turns table under a ``batch`` partition that
-is replaced, not appended, so a replayed batch cannot duplicate rows.
+Every trigger lists the tree and takes the files whose paths no earlier batch has taken, whatever
+their modification times. A batch first stores its list of files beside the checkpoint and then
+parses exactly those files into its own folder of the turns table. A batch that is replayed after a
+stop finds its list and replaces its folder, so no file is missed or parsed into the table twice.
+
+A path counts once: files should be moved into the tree when complete, and what is appended to a
+file after its batch is not read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
 
 from parley.session import ship_package
 from parley.sources import dialog_files
+from parley.sources.split_folders import exists, remove_own
 from parley.streaming.common import trigger_args
 
-FILES_PER_PARTITION = 256
-
-
-def _listing(path: str) -> list[tuple[int, str, str, int]]:
-    from pyarrow import fs as pafs
-    fs, base = dialog_files.filesystem(path)
-    base = base.rstrip("/")
-    out = []
-    for fi in fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):
-        if fi.type == pafs.FileType.File:
-            out.append((int(fi.mtime_ns or 0), fi.path, fi.path[len(base):].lstrip("/"), int(fi.size)))
-    out.sort()
-    return out
-
-
-class _TreeReader(DataSourceStreamReader):
-    def __init__(self, path: str):
-        self.path = path
-
-    def initialOffset(self) -> dict:
-        return {"mtime_ns": -1, "paths": []}
-
-    def latestOffset(self) -> dict:
-        files = _listing(self.path)
-        if not files:
-            return self.initialOffset()
-        top = files[-1][0]
-        return {"mtime_ns": top, "paths": sorted(p for m, p, _, _ in files if m == top)}
-
-    def partitions(self, start: dict, end: dict):
-        def after_start(m, p):
-            return m > start["mtime_ns"] or (m == start["mtime_ns"] and p not in set(start["paths"]))
-
-        def within_end(m, p):
-            return m < end["mtime_ns"] or (m == end["mtime_ns"] and p in set(end["paths"]))
-
-        new = [(p, rel, size) for m, p, rel, size in _listing(self.path) if after_start(m, p) and within_end(m, p)]
-        return [InputPartition(new[i:i + FILES_PER_PARTITION]) for i in range(0, len(new), FILES_PER_PARTITION)]
 
-    def read(self, partition):
-        yield from partition.value
-
-    def commit(self, end: dict) -> None:
-        pass
-
-
-class FileTreeSource(DataSource):
-    """Stream source of (path, rel, size) for every file under ``path``, including '_' and '.' names."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "parley_file_tree"
-
-    def schema(self) -> str:
-        return "path string, rel string, size long"
-
-    def streamReader(self, schema):
-        return _TreeReader(self.options["path"])
+def _take_new_files(spark: SparkSession, tree: str, lists: str, batch_id: int) -> DataFrame:
+    """The stored list of the batch's files; written now unless an earlier attempt completed it."""
+    own = f"{lists}/batch={batch_id}"
+    if not exists(spark, f"{own}/_SUCCESS"):
+        files = dialog_files.list_files(spark, tree)
+        if exists(spark, lists):
+            taken = spark.read.schema(f"{dialog_files.LISTING_SCHEMA}, batch long").parquet(lists)
+            files = files.join(taken.where(taken["batch"] < batch_id), "rel", "left_anti")
+        files.select("path", "rel", "size").write.mode("overwrite").parquet(own)
+    return spark.read.schema(dialog_files.LISTING_SCHEMA).parquet(own)
 
 
 def start_ingest(spark: SparkSession, tree: str, sink: str, checkpoint: str, available_now: bool = True,
                  interval: str | None = None, chunk_bytes: int = dialog_files.CHUNK_BYTES) -> StreamingQuery:
-    """Parse newly landed dialogue files into the Parquet turns table at ``sink``."""
-    ship_package(spark)
-    spark.dataSource.register(FileTreeSource)
-    files = spark.readStream.format(FileTreeSource.name()).option("path", tree).load()
+    """Parse newly landed dialogue files into the Parquet turns table at ``sink``.
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        chunks = dialog_files.read_chunks(batch.sparkSession, tree, chunk_bytes, listing=batch)
-        turns = dialog_files.parse_turn_lines(chunks)
-        from pyspark.sql import functions as F
-        (turns.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(sink))
-
-    return (files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+    The stream itself is a clock that gives one numbered batch per trigger (one in all with
+    ``available_now``); listing and reading are Spark jobs of that batch.
+    """
+    ship_package(spark)
+    lists = f"{checkpoint.rstrip('/')}/files"
+
+    def ingest(tick: DataFrame, batch_id: int) -> None:
+        session = tick.sparkSession
+        files = _take_new_files(session, tree, lists, batch_id)
+        if files.isEmpty():
+            remove_own(session, f"{lists}/batch={batch_id}")
+            return
+        chunks = dialog_files.read_chunks(session, tree, chunk_bytes, listing=files)
+        dialog_files.parse_turn_lines(chunks).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    return (clock.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{checkpoint.rstrip('/')}/clock")
             .trigger(**trigger_args(available_now, interval)).start())
 
 

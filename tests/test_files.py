@@ -98,6 +98,28 @@ def test_file_gone_before_reading_is_reported_not_fatal(spark):
     assert dialog_files.parse_turn_lines(chunks).where("dialogue_id = 'gone.tsv'").count() == 0
 
 
+def test_one_unreadable_range_fails_the_whole_file(spark):
+    root = tempfile.mkdtemp(prefix="tree-")
+    for name in ("whole.tsv", "cut.tsv"):
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(b"t\ts\ta\tline\n" * 20)
+    # The listing says that cut.tsv was longer, as if it had lost its end since.
+    listing = dialog_files.list_files(spark, root).withColumn(
+        "size", F.when(F.col("rel") == "cut.tsv", F.col("size") + 50).otherwise(F.col("size")))
+    chunks = dialog_files.read_chunks(spark, root, 64, listing=listing)
+    assert tuple(dialog_files.ingest_report(chunks).first()) == (2, 20, 1)
+    assert {r.dialogue_id for r in dialog_files.parse_turn_lines(chunks).collect()} == {"whole.tsv"}
+
+
+def test_ranges_of_one_file_are_read_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="tree-")
+    with open(os.path.join(root, "large.tsv"), "wb") as fh:
+        fh.write(b"t\ts\ta\tline\n" * 2000)
+    chunks = dialog_files.read_chunks(spark, root, 512)
+    per_task = chunks.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 8 and max(r["count"] for r in per_task) < 8
+
+
 PIECES = [b"a", b"b c", b"\t", b"\n", b"\r\n", b"\r", b" ", b"\xef\xbb\xbf", b"\xff", b"\xe2\x82", b"\xc3\xa9", b"-!-", b"ok"]
 
 

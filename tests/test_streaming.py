@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from parley.operators import clean
@@ -63,3 +64,46 @@ def test_tree_ingest_stream_takes_each_file_once(spark):
     got = sorted((r.dialogue_id, r.line_no, r.message) for r in files.ingested_table(spark, sink).collect())
     assert got == [(".three", 1, ""), ("a/_two.tsv", 1, "second"), ("a/_two.tsv", 3, "third"), ("a/one.tsv", 1, "first")]
     assert files.ingested_table(spark, sink).where(F.col("dialogue_id") == "a/one.tsv").count() == 1
+
+
+def _put(tree: str, rel: str, body: bytes, age: int = 0) -> None:
+    path = os.path.join(tree, rel)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "ab") as fh:
+        fh.write(body)
+    os.utime(path, (1_700_000_000 - age,) * 2)
+
+
+def _lines(spark, sink: str) -> list[tuple[str, int, str]]:
+    return sorted((r.dialogue_id, r.line_no, r.message) for r in files.ingested_table(spark, sink).collect())
+
+
+def test_tree_ingest_takes_late_files_and_ignores_appended_lines(spark):
+    tree, sink, ckpt = _dirs()
+    _put(tree, "a/new.tsv", b"t\ts\ta\tfirst\n")
+    run_until_caught_up(files.start_ingest(spark, tree, sink, ckpt))
+    _put(tree, "a/late.tsv", b"t\ts\ta\told\n", age=1000)
+    _put(tree, "a/new.tsv", b"t\ts\ta\tmore\n", age=-1000)
+    run_until_caught_up(files.start_ingest(spark, tree, sink, ckpt))
+    assert _lines(spark, sink) == [("a/late.tsv", 1, "old"), ("a/new.tsv", 1, "first")]
+
+
+def test_tree_ingest_stopped_within_a_batch_resumes_with_the_same_files(spark, monkeypatch):
+    tree, sink, ckpt = _dirs()
+    _put(tree, "one.tsv", b"t\ts\ta\tfirst\n")
+    run_until_caught_up(files.start_ingest(spark, tree, sink, ckpt))
+    _put(tree, "two.tsv", b"t\ts\ta\tsecond\n")
+
+    def stop(chunks):
+        raise RuntimeError("stopped after the batch's list of files was stored")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files.dialog_files, "parse_turn_lines", stop)
+        with pytest.raises(Exception, match="stopped after"):
+            run_until_caught_up(files.start_ingest(spark, tree, sink, ckpt))
+    _put(tree, "three.tsv", b"t\ts\ta\tthird\n")
+    for _ in range(2):
+        run_until_caught_up(files.start_ingest(spark, tree, sink, ckpt))
+    assert _lines(spark, sink) == [("one.tsv", 1, "first"), ("three.tsv", 1, "third"), ("two.tsv", 1, "second")]
+    batches = {r.dialogue_id: r.batch for r in spark.read.parquet(sink).collect()}
+    assert batches["one.tsv"] < batches["two.tsv"] < batches["three.tsv"]

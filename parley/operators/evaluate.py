@@ -56,7 +56,7 @@ def select_eval_samples(samples: DataFrame, n: int = 100, min_words: int = 3,
     """The first n evaluable samples in ``order``, numbered 1..n, with the running count of rejects.
 
     A reject counts only when it comes before the n-th taken sample. The taken set is a top-n
-    (bounded by n), so the reject lookup joins against at most n intervals, broadcast.
+    (bounded by n); rejects after it are dropped before the rest are looked up in its n intervals.
     """
     key = F.struct(*order)
     ok = evaluable(min_words)
@@ -66,8 +66,9 @@ def select_eval_samples(samples: DataFrame, n: int = 100, min_words: int = 3,
     taken = (top.withColumn("eval_no", F.row_number().over(w).cast("int"))
              .withColumn("_key", key)
              .withColumn("_prev_key", F.lag("_key").over(w)))
-    bounds = F.broadcast(taken.select("eval_no", "_key", "_prev_key"))
-    rejects = flagged.where(~F.col("_ok")).select(key.alias("_rkey"))
+    bounds = taken.select("eval_no", "_key", "_prev_key")
+    rejects = (flagged.where(~F.col("_ok")).select(key.alias("_rkey"))
+               .crossJoin(taken.agg(F.max("_key").alias("_last"))).where(F.col("_rkey") < F.col("_last")))
     inside = (F.col("_rkey") < F.col("_key")) & (F.col("_prev_key").isNull() | (F.col("_rkey") > F.col("_prev_key")))
     per_slot = rejects.join(bounds, inside, "inner").groupBy("eval_no").agg(F.count(F.lit(1)).alias("_n"))
     run = Window.orderBy("eval_no").rowsBetween(Window.unboundedPreceding, 0)
@@ -79,12 +80,11 @@ def select_eval_samples(samples: DataFrame, n: int = 100, min_words: int = 3,
 def attach_predictions(selected: DataFrame, answers: DataFrame) -> DataFrame:
     """Every distinct (model, prediction) answered for each selected sample; exact copies count once.
 
-    The selected side is bounded by the sample count, so it is broadcast and the answers stream
-    past it; only answers to selected samples reach the shuffle of the distinct step.
+    Only answers to selected samples reach the shuffle of the distinct step.
     """
-    keys = F.broadcast(selected.select("sample_id"))
+    keys = selected.select("sample_id")
     matched = answers.select("sample_id", "model", "prediction").join(keys, "sample_id", "left_semi").distinct()
-    return matched.join(F.broadcast(selected), "sample_id", "inner")
+    return matched.join(selected, "sample_id", "inner")
 
 
 def classification_report(rows: DataFrame, truth: str = "truth", guess: str = "guess",

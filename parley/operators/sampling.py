@@ -22,9 +22,13 @@ def sample_capped(df: DataFrame, caps: Mapping[str, int], seed: int = 42, key: s
     so the work after the scan is bounded by the cap, not by the table. A per-group ``row_number``
     filter would be simpler but sends a whole group to one task once the cap exceeds the size Spark
     limits map-side. Every group needs a cap: numbering an unbounded group would need it in one task.
+    Rows of a group without a cap raise rather than vanish.
     """
     if any(cap is None or cap < 0 for cap in caps.values()):
         raise ValueError("sample_capped needs a non-negative cap for every group")
+    uncapped = df.where(~F.coalesce(F.col(group).isin(*caps), F.lit(False))).select(group).first()
+    if uncapped:
+        raise ValueError(f"no cap for {group} {uncapped[0]!r}")
     h = shuffle_key(key, seed)
     parts = []
     for name, cap in caps.items():

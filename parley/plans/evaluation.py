@@ -236,3 +236,44 @@ FROM (SELECT *, row_number() OVER (PARTITION BY model ORDER BY eval_no, predicti
 WHERE rn <= 3"""
 
 
+def _all_answers(samples: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    """ROUGE-L of every distinct answer to the samples; a missing prediction is an empty one."""
+    answers = read_answers(spark, root).withColumn("prediction", F.coalesce("prediction", F.lit("")))
+    return rouge.rouge_l(evaluate.attach_predictions(samples.select("sample_id", "reference"), answers))
+
+
+def evaluate_good_references(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, metrics over all test samples whose reference reads as an answer.
+
+    Questions, links and bare acknowledgements make poor references and would blur the scores.
+    Precision, recall and F1 are those of technical relevance, by keywords; 0/0 gives 0.
+    """
+    rows = _all_answers(evaluate.filter_good_references(_test(spark, root)), spark, root).select(
+        "model", "f1", evaluate.relevance_flag("reference").alias("truth"), evaluate.relevance_flag().alias("guess"))
+    both = F.sum(F.col("truth") * F.col("guess"))
+
+    def share(part, whole):
+        return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
+
+    return rows.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_evaluated"), F.avg("f1").alias("mean_rouge_l"),
+        (100.0 * F.avg("guess")).alias("relevance_pct"),
+        F.avg((F.col("truth") == F.col("guess")).cast("int")).alias("accuracy"),
+        share(both, F.sum("guess")).alias("precision"), share(both, F.sum("truth")).alias("recall"),
+        share(2 * both, F.sum("guess") + F.sum("truth")).alias("f1"))
+
+
+def answer_changes(spark: SparkSession, root: str, base: str = "base", tuned: str = "tuned") -> DataFrame:
+    """Per test sample that both models answered, what the tuned model gained or lost in ROUGE-L.
+
+    A model's score is the mean over its distinct answers to the sample.
+    """
+    rows = _all_answers(evaluate.filter_evaluable(_test(spark, root)), spark, root)
+
+    def mean_of(model: str):
+        return F.avg(F.when(F.col("model") == model, F.col("f1")))
+
+    scores = rows.groupBy("sample_id").agg(F.first("reference").alias("reference"), mean_of(base).alias("base_rouge_l"),
+                                           mean_of(tuned).alias("tuned_rouge_l"))
+    return (scores.where(F.col("base_rouge_l").isNotNull() & F.col("tuned_rouge_l").isNotNull())
+            .withColumn("delta", F.round(F.col("tuned_rouge_l") - F.col("base_rouge_l"), 6)))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from parley.functions.text import char_length
 from parley.lexicons import DEFAULT_SYSTEM_PROMPT
-from parley.operators import clean, dialogues, evaluate, pairs, profile, quality, rouge, sampling, splits
+from parley.operators import clean, dialogues, evaluate, pairs, profile, quality, rouge, sampling, splits, tokens
+from parley.operators.neighbours import SEGMENT_SECONDS
 from parley.plans import evaluation
 from parley.plans.sqlparts import PAIRS_CTE, SPLIT_OF
 from parley.session import new_work_dir
@@ -25,7 +26,9 @@ log = logging.getLogger(__name__)
 
 SPLIT_COLUMNS = ("dialogue_id", "line_no", "context", "response", "text", "combined_length", "time_gap_seconds",
                  "response_ts_epoch")
-EXPORT_CAPS = {"train": 10_000, "validation": 2_000, "test": None}
+SPLIT_SCHEMA = ("dialogue_id string, line_no long, context string, response string, text string, combined_length int, "
+                "time_gap_seconds long, response_ts_epoch long, split string")
+EXPORT_CAPS = {"train": 10_000, "val": 2_000, "validation": 2_000, "test": None}
 
 
 # ---- raw dialogue trees ------------------------------------------------------------------------
@@ -64,66 +67,71 @@ def ingest_report(spark: SparkSession, tree: str, chunk_bytes: int = dialog_file
 
 # ---- split pairs -------------------------------------------------------------------------------
 
-def prepare_split_pairs(spark: SparkSession, root: str, out: str | None = None, seed: int = 42, by: str = "pair",
-                        files_per_split: int = 8, compression: str = "none", names=splits.SPLIT_NAMES,
-                        max_gap: int = 600, max_chars: int = 7500) -> DataFrame:
-    """Raw turns -> cleaned, deduplicated pairs in train/val/test, written one folder per split.
+def prepare_split_pairs(spark: SparkSession, root: str, out: str | None = None, **settings) -> DataFrame:
+    """Stored raw turns -> cleaned, deduplicated pairs in train/val/test; see ``write_split_pairs``."""
+    return write_split_pairs(read_turns(spark, root), out or new_work_dir(spark, "split-pairs"), **settings)
 
-    Steps: profile blanks, bad timestamps and dialogues; run the pair stages while observing the
-    pair counts; store the split pairs once as a staging table (cutting lineage, so a lost
-    executor recomputes from storage); replace each split folder from that table; re-read and
-    verify counts. The stage funnel, profiles and verification are stored under ``out/_reports``.
+
+def write_split_pairs(turns: DataFrame, out: str, seed: int = 42, by: str = "pair", files_per_split: int | None = None,
+                      compression: str = "none", names=splits.SPLIT_NAMES, max_gap: int = 600, max_chars: int = 7500,
+                      segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Raw turns -> cleaned, deduplicated pairs, written as one folder per split under ``out/pairs``.
+
+    Steps: profile blanks, bad timestamps and dialogues; store all pairs once (cutting lineage, so a
+    lost executor recomputes from storage) and count the stages over them; replace ``out/pairs`` as
+    a whole by the distinct, usable pairs; re-read and verify counts. The stage funnel, profiles and
+    verification are stored under ``out/_reports``. Returns the pairs read back.
     """
-    out = (out or new_work_dir(spark, "split-pairs")).rstrip("/")
-    staging = new_work_dir(spark, "split-pairs-staging")
-    turns = read_turns(spark, root).select(*TURN_COLUMNS)
-
-    report_path = new_work_dir(spark, "turn-report")
-    profile.turn_report(turns, RAW_TURN_COLUMNS).write.parquet(report_path)
-    report = spark.read.parquet(report_path)
-    profile.blank_report(report, RAW_TURN_COLUMNS).write.mode("overwrite").parquet(f"{out}/_reports/profile_blanks")
-    profile.corpus_report(report).write.mode("overwrite").parquet(f"{out}/_reports/profile_corpus")
-    first_row = report.first()
-    turn_counts = {k: first_row[k] for k in profile.TURN_STAGES}
-
-    built = pairs.build_pairs(clean.clean_turns(turns))
-    gap = F.col("response_ts_epoch") - F.col("context_ts_epoch")
-    gap_ok = gap.between(0, max_gap)
-    len_ok = (char_length("context") + char_length("response")) <= max_chars
-    seen = Observation("pair_stages")
-    built = built.observe(seen, F.count(F.lit(1)).alias("pairs"), F.count_if(gap_ok).alias("gap_ok"),
-                          F.count_if(gap_ok & len_ok).alias("length_ok"))
-    kept = pairs.filter_by_length(pairs.filter_by_gap(built, max_gap), max_chars)
-    distinct = pairs.format_pair_prompt(pairs.dedupe_pairs(kept, keep=("time_gap_seconds", "combined_length",
-                                                               "response_ts_epoch")))
-    with_split = splits.assign_splits(distinct, by=by, seed=seed, names=names)
-    with_split.select(*SPLIT_COLUMNS, "split").write.partitionBy("split").parquet(staging)
-    pair_counts = seen.get
-
-    staged = spark.read.parquet(staging)
-    expected = staged.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
-    counts = {**turn_counts, **pair_counts,
-              "distinct": staged.count()}
-    stages = ("loaded", "non_blank", "no_system", "no_filler", "pairs", "gap_ok", "length_ok", "distinct")
-    funnel = profile.funnel_rows(spark.createDataFrame([counts]), stages)
-    funnel.write.mode("overwrite").parquet(f"{out}/_reports/funnel")
-
-    split_folders.write_splits(staged, out, names, files_per_split, compression)
-    verified = split_folders.verify_splits(spark, out, expected)
-    verified.write.mode("overwrite").parquet(f"{out}/_reports/verify")
-    for row in spark.read.parquet(f"{out}/_reports/verify").collect():
+    spark = turns.sparkSession
+    out = out.rstrip("/")
+    scratch = new_work_dir(spark, "split-pairs-staging")
+    turns = turns.select(*TURN_COLUMNS)
+    try:
+        profile.turn_report(turns, RAW_TURN_COLUMNS).write.parquet(f"{scratch}/report")
+        report = spark.read.parquet(f"{scratch}/report")
+        profile.blank_report(report, RAW_TURN_COLUMNS).write.mode("overwrite").parquet(f"{out}/_reports/profile_blanks")
+        profile.corpus_report(report).write.mode("overwrite").parquet(f"{out}/_reports/profile_corpus")
+        first_row = report.first()
+
+        built = pairs.build_pairs(clean.clean_turns(turns), segment_seconds)
+        built.withColumn("chars", char_length("context") + char_length("response")).write.parquet(f"{scratch}/pairs")
+        built = spark.read.parquet(f"{scratch}/pairs")
+        gap_ok = (F.col("response_ts_epoch") - F.col("context_ts_epoch")).between(0, max_gap)
+        pair_counts = built.agg(F.count(F.lit(1)).alias("pairs"), F.count_if(gap_ok).alias("gap_ok"),
+                                F.count_if(gap_ok & (F.col("chars") <= max_chars)).alias("length_ok")).first()
+
+        kept = pairs.filter_by_length(pairs.filter_by_gap(built, max_gap), max_chars)
+        distinct = pairs.format_pair_prompt(pairs.dedupe_pairs(kept, keep=("time_gap_seconds", "combined_length",
+                                                                           "response_ts_epoch")))
+        with_split = splits.assign_splits(distinct, by=by, seed=seed, names=names).select(*SPLIT_COLUMNS, "split")
+        written = split_folders.write_splits(with_split, f"{out}/pairs", names, files_per_split, compression)
+    finally:
+        split_folders.remove_own(spark, scratch)
+
+    counts = {**{k: first_row[k] for k in profile.TURN_STAGES}, **pair_counts.asDict(), "distinct": sum(written.values())}
+    profile.funnel_rows(spark.createDataFrame([counts]), tuple(counts)).write.mode("overwrite").parquet(
+        f"{out}/_reports/funnel")
+    expected = spark.createDataFrame(list(written.items()), "split string, n long")
+    _store_check(split_folders.verify_splits(spark, f"{out}/pairs", expected), f"{out}/_reports/verify")
+    return load_pairs(spark, out)
+
+
+def _store_check(verified: DataFrame, path: str) -> None:
+    """Store and log the read-back count of each split, OK or MISMATCH."""
+    verified.write.mode("overwrite").parquet(path)
+    for row in verified.sparkSession.read.parquet(path).collect():
         (log.warning if row.status != "OK" else log.info)("split %s: %d rows, expected %d: %s",
                                                           row.split, row.n, row.expected, row.status)
-    split_folders.remove_own(spark, staging)
-    split_folders.remove_own(spark, report_path)
-    return load_pairs(spark, out).where(F.col("split").isin(*names))
 
 
-def load_pairs(spark: SparkSession, folder_root: str) -> DataFrame:
-    """Stored split pairs with their split, in the columns the split job writes."""
-    back = split_folders.read_splits(spark, folder_root, columns=SPLIT_COLUMNS)
-    return back.select("dialogue_id", "line_no", "context", "response", "text", "combined_length",
-                       "time_gap_seconds", "split")
+def _stored_pairs(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(SPLIT_SCHEMA).parquet(f"{out.rstrip('/')}/pairs")
+
+
+def load_pairs(spark: SparkSession, out: str) -> DataFrame:
+    """The pairs that the split job stored under ``out``, with their split."""
+    return _stored_pairs(spark, out).select("dialogue_id", "line_no", "context", "response", "text", "combined_length",
+                                            "time_gap_seconds", "split")
 
 
 PREPARE_SPLIT_PAIRS_SQL = f"""WITH {PAIRS_CTE}
@@ -162,18 +170,22 @@ def export_training_csv(spark: SparkSession, root: str, out: str | None = None)
 
 
 def read_training_csv(spark: SparkSession, csv_root: str, caps: dict | None = None) -> DataFrame:
-    """Exported CSV splits with per-split caps (10,000 train, 2,000 validation, all test)."""
-    return training_csv.read_capped(spark, csv_root, caps or EXPORT_CAPS)
+    """Exported CSV splits with per-split caps (10,000 train, 2,000 validation, all test).
+
+    All splits found are read; one without a cap raises.
+    """
+    caps = caps or EXPORT_CAPS
+    return training_csv.read_capped(spark, csv_root, {n: caps[n] for n in split_folders.folder_names(spark, csv_root)})
 
 
-def verify_export(spark: SparkSession, csv_root: str, names=("train", "validation", "test")) -> DataFrame:
-    """Records and NULL-or-empty texts read back per exported split."""
-    return training_csv.verify_export(spark, csv_root, names)
+def verify_export(spark: SparkSession, csv_root: str, names=None) -> DataFrame:
+    """Records and NULL-or-empty texts read back per exported split, by default every one found."""
+    return training_csv.verify_export(spark, csv_root, names or split_folders.folder_names(spark, csv_root))
 
 
 # ---- end-to-end jobs ---------------------------------------------------------------------------
 
-CURATION_CAPS = {"train": 30_000, "val": 3_000, "test": 500}
+CURATION_CAPS = {"train": 30_000, "val": 3_000, "validation": 3_000, "test": 500}
 
 
 def curate_training_sets(spark: SparkSession, root: str, out: str | None = None,
@@ -193,19 +205,87 @@ def curate_training_sets(spark: SparkSession, root: str, out: str | None = None,
     rendered = dialogues.render_chat(assembled, system_prompt)
     scored = quality.score_transcripts(rendered.select("split", "dialogue_id", "full_text"))
     staging = new_work_dir(spark, "training-sets-staging")
-    scored.select("split", "dialogue_id", "full_text", "num_turns", "composite_score").write.parquet(staging)
-    stored = spark.read.parquet(staging)
-    stored.groupBy("split").agg(
+    try:
+        scored.select("split", "dialogue_id", "full_text", "num_turns", "composite_score").write.parquet(staging)
+        stored = spark.read.parquet(staging)
+        _curation_summary(stored, threshold).write.mode("overwrite").parquet(f"{out}/_reports/curation_summary")
+        names = _split_names(stored)
+        kept = quality.filter_by_quality(stored, threshold)
+        sampled = sampling.sample_capped(kept, caps, seed=seed, key="dialogue_id", out="sample_rank")
+        training_csv.write_training_csv(sampled.withColumn("sample_rank", F.col("sample_rank").cast("long")), out, names)
+    finally:
+        split_folders.remove_own(spark, staging)
+    return training_csv.read_training_csv(spark, out, names)
+
+
+def _curation_summary(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_dialogues"), F.min("num_turns").alias("min_turns"),
         F.max("num_turns").alias("max_turns"),
-        F.count_if(F.col("composite_score") >= threshold).alias("n_kept"),
-    ).write.mode("overwrite").parquet(f"{out}/_reports/curation_summary")
-    kept = quality.filter_by_quality(stored, threshold)
-    sampled = sampling.sample_capped(kept, caps, seed=seed, key="dialogue_id", out="sample_rank")
-    training_csv.write_training_csv(sampled.withColumn("sample_rank", F.col("sample_rank").cast("long")),
-                                    out, list(caps))
-    split_folders.remove_own(spark, staging)
-    return training_csv.read_training_csv(spark, out, list(caps))
+        F.count_if(F.col("composite_score") >= threshold).alias("n_kept"))
+
+
+def build_training_sets(spark: SparkSession, tree: str, out: str | None = None,
+                        system_prompt: str = DEFAULT_SYSTEM_PROMPT, threshold: float = 40.0, seed: int = 42) -> DataFrame:
+    """A tree of raw dialogue files -> scored, quality-filtered transcripts, whole dialogues per split.
+
+    Runs ingest, the split-pairs job and scoring, each with its reports, under ``out``: ``turns``,
+    ``pairs`` (one folder per split), ``transcripts`` and ``csv`` (one folder per split, ranked in a
+    seeded shuffled order). Every dialogue that passes is kept. Returns the stored transcripts.
+    """
+    out = (out or new_work_dir(spark, "training-sets")).rstrip("/")
+    write_split_pairs(ingest_dialogue_files(spark, tree, out), out, seed=seed, by="dialogue")
+    assembled = dialogues.filter_by_turns(dialogues.assemble_dialogues(_stored_pairs(spark, out)))
+    rendered = dialogues.render_chat(assembled, system_prompt).withColumnRenamed("num_turns", "n_pairs")
+    scored = quality.score_transcripts(rendered.select("split", "dialogue_id", "n_pairs", "full_text"))
+    scratch = new_work_dir(spark, "training-sets-staging")
+    try:
+        scored.select("dialogue_id", "split", F.col("n_pairs").alias("num_turns"), "composite_score",
+                      "full_text").write.parquet(scratch)
+        stored = spark.read.parquet(scratch)
+        _curation_summary(stored, threshold).write.mode("overwrite").parquet(f"{out}/_reports/curation_summary")
+        quality.filter_by_quality(stored, threshold).write.mode("overwrite").parquet(f"{out}/transcripts")
+    finally:
+        split_folders.remove_own(spark, scratch)
+    kept = spark.read.parquet(f"{out}/transcripts")
+    names = _split_names(kept)
+    # 48 bits leave room for arithmetic on ranks.
+    ranked = kept.withColumn("sample_rank", F.shiftrightunsigned(sampling.shuffle_key("dialogue_id", seed), 16))
+    training_csv.write_training_csv(ranked, f"{out}/csv", names)
+    if names:
+        back = training_csv.verify_export(spark, f"{out}/csv", names).select("split", "n")
+        expected = kept.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
+        _store_check(split_folders.compare_counts(back, expected), f"{out}/_reports/verify_csv")
+    return kept
+
+
+def build_training_sequences(spark: SparkSession, csv_root: str, vocabulary: str, end_token: int,
+                             out: str | None = None, length: int = 2048, skip=("test",)) -> DataFrame:
+    """Exported training transcripts -> fixed-length token sequences, written one folder per split.
+
+    Per split, in rank order (ties by a hash of the text), each transcript gives the tokenizer's ids for its whole
+    text and one ``end_token``; the stream is cut every ``length`` tokens. Reads the folders that
+    ``export_training_csv``, ``curate_training_sets`` and ``build_training_sets`` write.
+    """
+    out = out or new_work_dir(spark, "training-sequences")
+    names = [n for n in split_folders.folder_names(spark, csv_root) if n not in skip]
+    if not names:
+        raise ValueError(f"no training split under {csv_root}")
+    texts = training_csv.read_training_csv(spark, csv_root, names).where(F.col("full_text").isNotNull())
+    ended = F.concat("token_ids", F.array(F.lit(end_token)))
+    staging = new_work_dir(spark, "training-sequences-staging")
+    try:
+        (tokens.tokenize(texts, vocabulary).withColumn("token_ids", ended).withColumn("n_tokens", F.size("token_ids"))
+         .withColumn("text_key", F.sha2("full_text", 256)).drop("full_text").write.parquet(staging))
+        pieces = tokens.pack_sequences(spark.read.parquet(staging), length, order=("sample_rank", "text_key"),
+                                       doc="sample_rank", carry=("position", "token_ids"))
+        tokens.join_sequences(pieces).write.mode("overwrite").partitionBy("split").parquet(out)
+    finally:
+        split_folders.remove_own(spark, staging)
+    return spark.read.schema(SEQUENCE_SCHEMA).parquet(out).select("split", "seq_no", "token_ids", "n_tokens", "sample_ranks")
+
+
+SEQUENCE_SCHEMA = "seq_no long, token_ids array<int>, n_tokens int, sample_ranks array<long>, split string"
 
 
 def evaluate_model_answers(spark: SparkSession, root: str, n: int = evaluation.EVAL_SAMPLES) -> DataFrame:

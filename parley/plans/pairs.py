@@ -216,9 +216,9 @@ def cross_split_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Messages that occur, as context or response, in rows of two or more splits."""
     sp = read_split_pairs(spark, root).select("split", "context", "response")
     sides = sp.select("split", F.explode(F.array("context", "response")).alias("message"))
-    per_split = sides.groupBy("message", "split").agg(F.count(F.lit(1)).alias("_n"))
-    return (per_split.groupBy("message")
-            .agg(F.count(F.lit(1)).cast("int").alias("n_splits"), F.sum("_n").alias("n_rows"))
+    # A set of split names stays small, so each text is shuffled once, folded map-side.
+    return (sides.groupBy("message")
+            .agg(F.size(F.collect_set("split")).alias("n_splits"), F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_splits") >= 2))
 
 
@@ -289,3 +289,11 @@ SELECT dialogue_id, CAST(count(DISTINCT split) AS INTEGER) AS n_splits, count(*)
        count(*) FILTER (WHERE split = 'test') AS n_test
 FROM split_pairs GROUP BY dialogue_id HAVING count(DISTINCT split) >= 2
 """
+
+
+def pairs_per_dialogue_histogram(spark: SparkSession, root: str, bins: int = 60) -> DataFrame:
+    """Per split, 60 equal-width bins of the number of pairs per dialogue."""
+    return stats.histogram(pairs_per_dialogue(spark, root), "n_pairs", bins, by=["split"])
+
+
+PAIRS_PER_DIALOGUE_HISTOGRAM_SQL = _histogram_sql("n_pairs", f"({PAIRS_PER_DIALOGUE_SQL})", 60)

@@ -211,6 +211,14 @@ SELECT split, count(*) AS n, min(tokens) AS min_tokens, CAST(trunc(quantile_cont
 FROM t GROUP BY split"""
 
 
+def dialogue_token_histogram(spark: SparkSession, root: str, bins: int = 40) -> DataFrame:
+    """Per split, 40 equal-width bins of approximate transcript tokens (whole characters / 4)."""
+    return stats.histogram(_tokens(spark, root), "tokens", bins, by=["split"])
+
+
+DIALOGUE_TOKEN_HISTOGRAM_SQL = _histogram_sql("floor(length(full_text) / 4)", "chat_transcripts", 40)
+
+
 def approx_dialogue_token_stats(spark: SparkSession, root: str, limit: int = 2048,
                                 accuracy: int = 10_000) -> DataFrame:
     """Per split: exact count, extremes and share within the window; sketch percentiles."""

@@ -191,9 +191,9 @@ def speaker_activity(spark: SparkSession, root: str) -> DataFrame:
     per_dialogue = sp.groupBy("speaker", "dialogue_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("_w").alias("_w"))
     per_speaker = per_dialogue.groupBy("speaker").agg(
         F.sum("_n").alias("n_turns"), F.count(F.lit(1)).alias("n_dialogues"), F.sum("_w").alias("_w"))
-    total = F.sum("n_turns").over(Window.partitionBy())
-    return per_speaker.select("speaker", "n_turns", "n_dialogues",
-                              (100.0 * F.col("n_turns") / total).alias("pct_turns"),
+    total = _cleaned(spark, root).agg(F.count(F.lit(1)).alias("_total"))
+    return per_speaker.crossJoin(total).select("speaker", "n_turns", "n_dialogues",
+                              (100.0 * F.col("n_turns") / F.col("_total")).alias("pct_turns"),
                               (F.col("_w") / F.col("n_turns")).alias("mean_words"))
 
 

@@ -21,16 +21,17 @@ _READ = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSp
          "ignoreTrailingWhiteSpace": False, "nullValue": NULL_SENTINEL}
 
 
-def write_training_csv(transcripts: DataFrame, root: str, names, files_per_split: int = 4,
+def write_training_csv(transcripts: DataFrame, root: str, names, rows_per_file: int = 20_000,
                        text: str = "full_text", rank: str = "sample_rank", split: str = "split") -> None:
     """Write each split's (full_text, sample_rank) to ``root/<name>`` as CSV with a header.
 
-    Multi-line records cannot be split across read tasks, so each split is spread over several files.
+    The tasks that compute the transcripts write them. Records that span lines can't be split across
+    read tasks, so a file ends after ``rows_per_file`` rows.
     """
     def write(name: str):
         part = transcripts.where(F.col(split) == name).select(F.col(text).alias("full_text"),
                                                                F.col(rank).alias("sample_rank"))
-        return lambda: part.repartition(files_per_split).write.mode("overwrite").options(**_WRITE).csv(
+        return lambda: part.write.mode("overwrite").options(**_WRITE, maxRecordsPerFile=rows_per_file).csv(
             f"{root.rstrip('/')}/{name}")
 
     run_concurrently([write(name) for name in names])

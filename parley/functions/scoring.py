@@ -17,16 +17,6 @@ from parley.functions.numeric import let, round_half_even
 from parley.functions.text import col_
 
 
-def lexicon_hits(lowered: str | Column, terms: Sequence[str]) -> Column:
-    """Number of distinct terms occurring as substrings of an already lower-cased text."""
-    c = col_(lowered)
-    hits = [F.when(c.contains(t), 1).otherwise(0) for t in dict.fromkeys(terms)]
-    total = hits[0]
-    for h in hits[1:]:
-        total = total + h
-    return F.when(c.isNotNull(), total).cast("int")
-
-
 def lexicon_profile(text: str | Column, lexicons: dict[str, Sequence[str]], match: str = "substring") -> Column:
     """Struct of hit counts, one field per named lexicon, over the lower-cased text.
 

@@ -66,11 +66,6 @@ def clean_response(c: str | Column) -> Column:
     return strip_ws(F.replace(F.replace(c, F.lit("__eou__"), F.lit(" ")), F.lit("__eot__"), F.lit(" ")))
 
 
-def collapse_ws(c: str | Column) -> Column:
-    """Runs of whitespace become one space, ends stripped."""
-    return strip_ws(F.regexp_replace(col_(c), WHITESPACE_CLASS + "+", " "))
-
-
 def char_length(c: str | Column) -> Column:
     """Length in Unicode code points."""
     return F.char_length(col_(c))

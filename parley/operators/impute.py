@@ -11,11 +11,6 @@ from parley.operators.neighbours import SEGMENT_SECONDS, time_segment, with_neig
 UNKNOWN = "unknown"
 
 
-def turn_order(epoch: str = "timestamp_epoch", line_no: str = "line_no"):
-    """Turn order within a dialogue: time (NULLs first), then line number."""
-    return [F.col(epoch).asc_nulls_first(), F.col(line_no).asc()]
-
-
 def _segment(segment_seconds: int):
     return time_segment("timestamp_epoch", "line_no", segment_seconds)
 

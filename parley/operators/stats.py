@@ -52,8 +52,3 @@ def shares(counts: DataFrame, n: str = "n", out: str = "pct") -> DataFrame:
     """Add each row's percentage of the column total. Meant for small, already aggregated tables."""
     total = F.sum(n).over(Window.partitionBy())
     return counts.withColumn(out, F.coalesce(F.try_divide(100.0 * F.col(n), total), F.lit(0.0)))
-
-
-def percentiles(values: Column, ps: Sequence[float]) -> list[Column]:
-    """Exact percentiles with linear interpolation between closest ranks (value at p*(n-1))."""
-    return [F.percentile(values, p) for p in ps]

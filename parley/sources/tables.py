@@ -33,12 +33,3 @@ def read_answers(spark: SparkSession, root: str) -> DataFrame:
 
 def read_train_logs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "train_logs")
-
-
-def union_parts(frames) -> DataFrame:
-    """Bag union of part tables aligned by column name; columns missing in a part are NULL."""
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -8,18 +8,24 @@ import numpy as np
 
 from parley.llm.learning import Adam
 
-#: Classes of ids, width of the attention head, and ids in a block; an id sees its block and the one before.
-CLASSES, WIDTH, SPAN = 384, 16, 16
+#: Classes of ids in groups of MEMBERS; the model gives the group first, then the class within it.
+GROUPS, MEMBERS = 32, 16
+CLASSES = GROUPS * MEMBERS
+#: Width of the attention head, and ids in a block; an id sees its block and the one before.
+WIDTH, SPAN = 16, 16
 #: Input where there is no id.
 PAD = CLASSES
 
 
 class Weights(NamedTuple):
-    """Query, key and value of every input class, bias by distance, and logits from the last input and the head."""
+    """Query, key and value of every input class and bias by distance; then what the last input and the
+    attention head add to the logits of the groups, and to those of the members of each group."""
     query: np.ndarray
     key: np.ndarray
     value: np.ndarray
     distance: np.ndarray
+    last_group: np.ndarray
+    out_group: np.ndarray
     last: np.ndarray
     out: np.ndarray
 
@@ -27,8 +33,10 @@ class Weights(NamedTuple):
     def start(cls, frequency: np.ndarray) -> Weights:
         rng = np.random.default_rng(11)
         table = [rng.normal(0, 0.3, (CLASSES + 1, WIDTH)).astype(np.float32) for _ in range(3)]
-        last = np.tile(np.log(frequency + 1e-9), (CLASSES + 1, 1)).astype(np.float32)
-        return cls(*table, np.zeros(2 * SPAN, np.float32), last, np.zeros((WIDTH, CLASSES), np.float32))
+        groups = frequency.reshape(GROUPS, MEMBERS).sum(axis=1)
+        logits = [np.tile(np.log(f + 1e-9), (CLASSES + 1, 1)).astype(np.float32) for f in (groups, frequency)]
+        return cls(*table, np.zeros(2 * SPAN, np.float32), logits[0], np.zeros((WIDTH, GROUPS), np.float32),
+                   logits[1], np.zeros((WIDTH, CLASSES), np.float32))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self])
@@ -86,36 +94,56 @@ def _attend(w: Weights, seen: np.ndarray) -> _Heads:
     return _Heads(q, k, v[:, :, :-1], weight, mixed[:, :, -1:], mixed[:, :, :-1] / mixed[:, :, -1:])
 
 
-def _logits(w: Weights, seen: np.ndarray, head: np.ndarray) -> np.ndarray:
-    logits = head.reshape(-1, WIDTH) @ w.out
-    logits += w.last[seen[:, SPAN:].ravel()]
-    return logits
+def _logits(w: Weights, seen: np.ndarray, head: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logits of all groups, and of the members of each target's group."""
+    last, head, group = seen[:, SPAN:].ravel(), head.reshape(-1, WIDTH), own // MEMBERS
+    members = w.last.reshape(-1, MEMBERS)[last * GROUPS + group]
+    order = np.argsort(group, kind="stable")
+    for g, rows in enumerate(np.split(order, np.searchsorted(group[order], np.arange(1, GROUPS)))):
+        members[rows] += head[rows] @ w.out[:, g * MEMBERS:(g + 1) * MEMBERS]
+    return head @ w.out_group + w.last_group[last], members
+
+
+def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    hit = logits[np.arange(len(chosen)), chosen]
+    return hit - np.log(np.exp(logits) @ np.ones(logits.shape[1], np.float32))
 
 
 def log_probabilities(w: Weights, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probability of every target given what comes before it; 0 where there is none."""
-    found = np.zeros(targets.size, np.float32)
-    for at in range(0, len(seen), 64):
-        logits = _logits(w, seen[at:at + 64], _attend(w, seen[at:at + 64]).head)
-        own = targets[at:at + 64].ravel()
-        hit = logits[np.arange(len(own)), own]
-        np.exp(logits, out=logits)
-        found[at * SPAN:at * SPAN + len(own)] = np.where(own >= 0, hit - np.log(logits @ np.ones(CLASSES, np.float32)), 0)
-    return found.reshape(targets.shape)
+    found = np.zeros(targets.shape, np.float32)
+    for at in range(0, len(seen), 256):
+        part, real = seen[at:at + 256], targets[at:at + 256]
+        own = np.maximum(real, 0).ravel()
+        groups, members = _logits(w, part, _attend(w, part).head, own)
+        logs = _log_share(groups, own // MEMBERS) + _log_share(members, own % MEMBERS)
+        found[at:at + 256] = np.where(real >= 0, logs.reshape(real.shape), 0)
+    return found
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    shares = np.exp(logits)
+    return shares / shares.sum(axis=1, keepdims=True)
 
 
 def gradients(w: Weights, seen: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
     """Gradients of the mean negative log probability of the targets."""
     own = _attend(w, seen)
-    error = _logits(w, seen, own.head)
-    np.exp(error, out=error)
-    error /= error.sum(axis=1, keepdims=True)
-    flat = targets.ravel()
-    real = np.flatnonzero(flat >= 0)
-    error[real, flat[real]] -= 1
-    error *= (flat >= 0)[:, None] / np.float32(max(len(real), 1))
+    flat, at = np.maximum(targets, 0).ravel(), np.arange(targets.size)
+    groups, members = _logits(w, seen, own.head, flat)
+    real = (targets.ravel() >= 0)[:, None] / np.float32(max((targets >= 0).sum(), 1))
+    d_groups, d_members = _softmax(groups), _softmax(members)
+    d_groups[at, flat // MEMBERS] -= 1
+    d_members[at, flat % MEMBERS] -= 1
+    d_groups *= real
+    d_members *= real
+    error = np.zeros((len(flat), GROUPS, MEMBERS), np.float32)
+    error[at, flat // MEMBERS] = d_members
+    error = error.reshape(-1, CLASSES)
+    cells = (seen[:, SPAN:].ravel() * GROUPS + flat // MEMBERS)[:, None] * MEMBERS + np.arange(MEMBERS)
+    d_last = np.bincount(cells.ravel(), d_members.ravel(), w.last.size).reshape(w.last.shape)
     share = own.weight * (seen != PAD)[:, None, :] / own.total
-    d_head = (error @ w.out.T).reshape(own.head.shape)
+    d_head = (error @ w.out.T + d_groups @ w.out_group.T).reshape(own.head.shape)
     d_score = d_head @ own.value.transpose(0, 2, 1)
     d_score = share * (d_score - (d_score * share).sum(axis=2, keepdims=True))
     one = np.eye(CLASSES + 1, dtype=np.float32)
@@ -124,10 +152,11 @@ def gradients(w: Weights, seen: np.ndarray, targets: np.ndarray) -> list[np.ndar
     return [inputs @ (d_score @ own.key).reshape(-1, WIDTH),
             everything @ (d_score.transpose(0, 2, 1) @ own.query).reshape(-1, WIDTH),
             everything @ (share.transpose(0, 2, 1) @ d_head).reshape(-1, WIDTH), by_distance.astype(np.float32),
-            inputs @ error, own.head.reshape(-1, WIDTH).T @ error]
+            inputs @ d_groups, own.head.reshape(-1, WIDTH).T @ d_groups,
+            d_last.astype(np.float32), own.head.reshape(-1, WIDTH).T @ error]
 
 
-def train(w: Weights, seen: np.ndarray, targets: np.ndarray, rate: float = 0.015, batch: int = 32) -> Weights:
+def train(w: Weights, seen: np.ndarray, targets: np.ndarray, rate: float = 0.025, batch: int = 32) -> Weights:
     """One pass over the blocks in shuffled order."""
     w = Weights(*(x.copy() for x in w))
     adam, order = Adam(list(w), rate), np.random.default_rng(13).permutation(len(seen))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from parley.llm import queries
-from parley.llm.attention import CLASSES, SPAN, Weights, gradients, log_probabilities, windows
+from parley.llm.attention import CLASSES, GROUPS, MEMBERS, SPAN, Weights, gradients, log_probabilities, windows
 from parley.llm.language_model import score_documents
 from parley.llm.vocabulary import tokenizer_file
 
@@ -31,8 +31,12 @@ def test_windows_score_each_id_once_from_what_precedes_it():
             near = np.arange(max(0, (t // SPAN - 1) * SPAN), t + 1)
             a = w.key[inputs[near]] @ w.query[inputs[t]] + w.distance[t - near]
             a = np.exp(a - a.max())
-            logits = w.last[inputs[t]] + (a / a.sum()) @ w.value[inputs[near]] @ w.out
-            want = logits[text[t]] - np.log(np.exp(logits).sum())
+            head = (a / a.sum()) @ w.value[inputs[near]]
+            groups = np.exp(w.last_group[inputs[t]] + head @ w.out_group)
+            members = np.exp(w.last[inputs[t]] + head @ w.out).reshape(GROUPS, MEMBERS)
+            every = groups[:, None] / groups.sum() * members / members.sum(axis=1, keepdims=True)
+            want = np.log(every.ravel()[text[t]])
+            assert every.sum() == pytest.approx(1, abs=1e-4)
             assert got[begin + t] == pytest.approx(want, abs=1e-3)
         begin += size
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.functions import scoring
 from parley.functions.numeric import round_half_even
 from parley.functions.chat import ASSISTANT_HEADER, END_OF_TURN, USER_HEADER
 from parley.lexicons import LINUX_COMMANDS, LOW_QUALITY_SIGNALS, RESOLUTION_SIGNALS
 from parley.operators import dialogues, quality, sampling, stats
+from parley.operators.common import with_computed_once
 from parley.plans.dialogues import _ASSEMBLED_CTE
 from parley.plans.pairs import _histogram_sql
 from parley.plans.sqlparts import NON_WS_RE, WS, hits_sql
@@ -22,29 +24,45 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_transcripts(t)
 
 
+def _hits(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """sample_id and the hits of one word list, looked up once per transcript."""
+    hits = scoring.lexicon_profile("full_text", {name: quality.LEXICONS[name]})[name]
+    return with_computed_once(read_transcripts(spark, root).select("sample_id", "full_text"), hits, name)
+
+
 def tech_score(spark: SparkSession, root: str) -> DataFrame:
     """Distinct command names in each transcript, scaled to 0..40."""
-    return _scored(spark, root).select("sample_id", "tech_hits", "tech_score")
+    hits = F.col("tech_hits")
+    return _hits(spark, root, "tech_hits").select(
+        "sample_id", hits, F.when(hits.isNotNull(), scoring.tech_score(hits)).alias("tech_score"))
 
 
 def resolution_score(spark: SparkSession, root: str) -> DataFrame:
     """Distinct success phrases in each transcript, scaled to 0..20."""
-    return _scored(spark, root).select("sample_id", "res_hits", "resolution_score")
+    hits = F.col("res_hits")
+    return _hits(spark, root, "res_hits").select(
+        "sample_id", hits, F.when(hits.isNotNull(), scoring.resolution_score(hits)).alias("resolution_score"))
 
 
 def turn_score(spark: SparkSession, root: str) -> DataFrame:
     """User headers per transcript and the turn-balance score (15, 10 or 5)."""
-    return _scored(spark, root).select("sample_id", "num_turns", "turn_score")
+    t = read_transcripts(spark, root).select("sample_id", scoring.user_turns("full_text").alias("num_turns"))
+    return t.select("sample_id", "num_turns", scoring.turn_score(F.col("num_turns")).cast("int").alias("turn_score"))
 
 
 def substance_score(spark: SparkSession, root: str) -> DataFrame:
     """Assistant replies, mean words per reply and the substance score 0..15."""
-    return _scored(spark, root).select("sample_id", "n_replies", "mean_words", "substance_score")
+    t = read_transcripts(spark, root).select("sample_id", "full_text")
+    words = with_computed_once(t, scoring.reply_word_stats("full_text"), "_words")
+    score = F.when(F.col("_words").isNotNull(), scoring.substance_score(F.col("_words.mean_words")))
+    return words.select("sample_id", "_words.n_replies", "_words.mean_words", score.alias("substance_score"))
 
 
 def filler_penalty(spark: SparkSession, root: str) -> DataFrame:
     """Distinct chatter words per transcript and the penalty (2 each, at most 10)."""
-    return _scored(spark, root).select("sample_id", "chatter_hits", "penalty")
+    hits = F.col("chatter_hits")
+    return _hits(spark, root, "chatter_hits").select(
+        "sample_id", hits, F.when(hits.isNotNull(), scoring.filler_penalty(hits)).cast("int").alias("penalty"))
 
 
 def score_dialogues(spark: SparkSession, root: str) -> DataFrame:

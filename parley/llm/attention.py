@@ -126,6 +126,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return shares / shares.sum(axis=1, keepdims=True)
 
 
+def _sums(keys: np.ndarray, rows: np.ndarray, n: int = CLASSES + 1) -> np.ndarray:
+    """Sum of the rows (last axis of ``rows``) of each key below ``n``."""
+    width = rows.shape[-1]
+    cells = keys[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), n * width).reshape(n, width).astype(np.float32)
+
+
 def gradients(w: Weights, seen: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
     """Gradients of the mean negative log probability of the targets."""
     own = _attend(w, seen)
@@ -140,20 +147,17 @@ def gradients(w: Weights, seen: np.ndarray, targets: np.ndarray) -> list[np.ndar
     error = np.zeros((len(flat), GROUPS, MEMBERS), np.float32)
     error[at, flat // MEMBERS] = d_members
     error = error.reshape(-1, CLASSES)
-    cells = (seen[:, SPAN:].ravel() * GROUPS + flat // MEMBERS)[:, None] * MEMBERS + np.arange(MEMBERS)
-    d_last = np.bincount(cells.ravel(), d_members.ravel(), w.last.size).reshape(w.last.shape)
+    inputs, everything = seen[:, SPAN:].ravel(), seen.ravel()
+    d_last = _sums(inputs * GROUPS + flat // MEMBERS, d_members, (CLASSES + 1) * GROUPS).reshape(w.last.shape)
     share = own.weight * (seen != PAD)[:, None, :] / own.total
     d_head = (error @ w.out.T + d_groups @ w.out_group.T).reshape(own.head.shape)
     d_score = d_head @ own.value.transpose(0, 2, 1)
     d_score = share * (d_score - (d_score * share).sum(axis=2, keepdims=True))
-    one = np.eye(CLASSES + 1, dtype=np.float32)
-    inputs, everything = one[seen[:, SPAN:].ravel()].T, one[seen.ravel()].T
     by_distance = np.bincount(np.maximum(_APART, 0).ravel(), (d_score.sum(axis=0) * _SEEN).ravel(), 2 * SPAN)
-    return [inputs @ (d_score @ own.key).reshape(-1, WIDTH),
-            everything @ (d_score.transpose(0, 2, 1) @ own.query).reshape(-1, WIDTH),
-            everything @ (share.transpose(0, 2, 1) @ d_head).reshape(-1, WIDTH), by_distance.astype(np.float32),
-            inputs @ d_groups, own.head.reshape(-1, WIDTH).T @ d_groups,
-            d_last.astype(np.float32), own.head.reshape(-1, WIDTH).T @ error]
+    return [_sums(inputs, d_score @ own.key), _sums(everything, d_score.transpose(0, 2, 1) @ own.query),
+            _sums(everything, share.transpose(0, 2, 1) @ d_head), by_distance.astype(np.float32),
+            _sums(inputs, d_groups), own.head.reshape(-1, WIDTH).T @ d_groups,
+            d_last, own.head.reshape(-1, WIDTH).T @ error]
 
 
 def train(w: Weights, seen: np.ndarray, targets: np.ndarray, rate: float = 0.025, batch: int = 32) -> Weights:

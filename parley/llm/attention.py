@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -160,12 +161,17 @@ def gradients(w: Weights, seen: np.ndarray, targets: np.ndarray) -> list[np.ndar
             d_last, own.head.reshape(-1, WIDTH).T @ error]
 
 
-def train(w: Weights, seen: np.ndarray, targets: np.ndarray, rate: float = 0.025, batch: int = 32) -> Weights:
-    """One pass over the blocks in shuffled order."""
-    w = Weights(*(x.copy() for x in w))
-    adam, order = Adam(list(w), rate), np.random.default_rng(13).permutation(len(seen))
-    for at in range(0, len(order), batch):
-        adam.rate = rate * (1 - 0.9 * at / len(order))
-        rows = order[at:at + batch]
-        adam.update(gradients(w, seen[rows], targets[rows]))
+def train(w: Weights, parts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.025, batch: int = 32) -> Weights:
+    """One pass over all parts (seen, targets) in turn, the blocks of each in shuffled order.
+
+    Steps shrink with the root of their number, so that the pass may be of any length.
+    """
+    w, rng = Weights(*(x.copy() for x in w)), np.random.default_rng(13)
+    adam = Adam(list(w), rate)
+    for seen, targets in parts:
+        order = rng.permutation(len(seen))
+        for at in range(0, len(order), batch):
+            adam.rate = rate / np.sqrt(1 + adam.step / 100)
+            rows = order[at:at + batch]
+            adam.update(gradients(w, seen[rows], targets[rows]))
     return w

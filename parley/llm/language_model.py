@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +26,8 @@ END_ID = 50_256
 SHARED = 32
 #: Documents whose words are counted and looked up together.
 BLOCK_BITS = 11
-#: Subword ids that each task trains on; their total grows with the corpus.
-TRAIN_IDS = 400_000
+#: Subword ids that a task holds and shuffles at a time while it trains on all of its documents.
+HELD_IDS = 400_000
 #: Share of the word frequencies in the blend.
 BLEND = 0.6
 #: Stands for the end of a text among word hashes.
@@ -82,6 +82,19 @@ def subwords(texts: pa.Array, encoder: SubwordEncoder) -> Subwords:
     return Subwords(np.frombuffer(b"".join(ids), "<u2"), np.array(sizes), np.concatenate(word_ids))
 
 
+def held(found: Iterable[Subwords]) -> Iterator[Subwords]:
+    """The same texts, joined to runs of about HELD_IDS ids."""
+    run, size = [], 0
+    for part in found:
+        run.append(part)
+        size += len(part.ids)
+        if size >= HELD_IDS:
+            yield Subwords(*map(np.concatenate, zip(*run)))
+            run, size = [], 0
+    if run:
+        yield Subwords(*map(np.concatenate, zip(*run)))
+
+
 class Classes(NamedTuple):
     """Class of every id and the log share of the id within it."""
     of: np.ndarray
@@ -122,23 +135,22 @@ def id_counts(docs: DataFrame, ranks: Broadcast) -> np.ndarray:
 
 
 def train_everywhere(docs: DataFrame, ranks: Broadcast, classes: Classes) -> Weights:
-    """Every task trains the same start on documents of its own, and the weights are averaged."""
+    """Every task trains the same start on all documents of its own, and the weights are averaged."""
     start = Weights.start(classes.frequency)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, sizes = subword_encoder(ranks), [], []
-        for batch in batches:
-            for part in slices(batch, 0):
-                if sum(map(len, ids)) < TRAIN_IDS:
-                    found = subwords(part.column(0), encoder)
-                    ids.append(found.ids)
-                    sizes.append(found.sizes)
-        if ids:
-            seen, targets, _ = windows(classes.of[np.concatenate(ids)], np.concatenate(sizes), classes.of[END_ID])
-            weights = train(start, seen, targets).flat().astype(np.float64)
-            n = np.full(len(weights), (targets >= 0).sum())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(n * weights), pa.array(n)],
-                                             ["place", "value", "n"])
+        encoder, n = subword_encoder(ranks), 0
+
+        def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            nonlocal n
+            for found in held(subwords(part.column(0), encoder) for batch in batches for part in slices(batch, 0)):
+                n += len(found.ids)
+                yield windows(classes.of[found.ids], found.sizes, classes.of[END_ID])[:2]
+
+        weights = train(start, parts()).flat().astype(np.float64)
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(n * weights),
+                                              pa.array(np.full(len(weights), n))], ["place", "value", "n"])
 
     mean = (docs.where("NOT held_out").select("text").mapInArrow(learn, "place long, value double, n long")
             .groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place"))

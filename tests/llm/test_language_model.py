@@ -79,3 +79,10 @@ def test_odd_rows(make_docs):
     assert [rows[i].n_tokens for i in range(6)] == [1, 1, 4, 2, 4, 4]
     assert all(np.isfinite(r.score) for r in rows.values()) and rows[2].score == pytest.approx(rows[5].score)
     assert score_documents(docs.limit(0), path).count() == 0
+
+
+def test_learns_from_the_last_documents_of_a_large_partition(spark):
+    docs = spark.range(0, 1200, 1, 1).selectExpr(
+        "id AS doc_id", "repeat(if(id < 1000, 'one two ', 'red sun low tide '), if(id < 1000, 300, 150)) AS text")
+    rows = score_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken")).where("held_out AND doc_id >= 1000").toPandas()
+    assert len(rows) and (rows.score / rows.n_tokens > -0.6).all()

@@ -1,4 +1,9 @@
-"""A small causal self-attention model over classes of subword ids, in numpy."""
+"""A small causal self-attention model over subword ids, in numpy.
+
+Every id has input vectors of its own, added to those of its class, and an output of its own: the
+model gives the group of a class, the class within it, and for ids that share a class the branch
+and the leaf of the id, each from the context.
+"""
 
 from __future__ import annotations
 
@@ -12,15 +17,27 @@ from parley.llm.learning import Adam
 #: Classes of ids in groups of MEMBERS; the model gives the group first, then the class within it.
 GROUPS, MEMBERS = 32, 16
 CLASSES = GROUPS * MEMBERS
+#: The last SHARED classes hold many ids each, at most FORK branches of FORK leaves.
+SHARED, FORK = 128, 32
 #: Width of the attention head, and ids in a block; an id sees its block and the one before.
 WIDTH, SPAN = 16, 16
-#: Input where there is no id.
+#: Class of the input where there is no id. As an id, it follows the vocabulary.
 PAD = CLASSES
 
 
+class Places(NamedTuple):
+    """Class of every id (PAD for the one after them), its leaf among those of all shared classes (-1: it has
+    a class of its own), and its frequency."""
+    of: np.ndarray
+    leaf: np.ndarray
+    frequency: np.ndarray
+
+
 class Weights(NamedTuple):
-    """Query, key and value of every input class and bias by distance; then what the last input and the
-    attention head add to the logits of the groups, and to those of the members of each group."""
+    """Query, key and value of every input class and bias by distance; what the last input and the attention
+    head add to the logits of the groups, and to those of the members of each group; the logits of the
+    branches of each shared class and of the leaves of each branch from the head and a bias (last row); and
+    what every id adds to the query, key and value of its class (nothing where there is no id)."""
     query: np.ndarray
     key: np.ndarray
     value: np.ndarray
@@ -29,15 +46,28 @@ class Weights(NamedTuple):
     out_group: np.ndarray
     last: np.ndarray
     out: np.ndarray
+    branch: np.ndarray
+    leaf: np.ndarray
+    own: np.ndarray
 
     @classmethod
-    def start(cls, frequency: np.ndarray) -> Weights:
+    def start(cls, places: Places) -> Weights:
+        """Without context every id has its frequency."""
         rng = np.random.default_rng(11)
         table = [rng.normal(0, 0.3, (CLASSES + 1, WIDTH)).astype(np.float32) for _ in range(3)]
+        frequency = np.bincount(places.of[:-1], places.frequency, CLASSES)
         groups = frequency.reshape(GROUPS, MEMBERS).sum(axis=1)
         logits = [np.tile(np.log(f + 1e-9), (CLASSES + 1, 1)).astype(np.float32) for f in (groups, frequency)]
+        rare = places.leaf >= 0
+        leaves = np.bincount(places.leaf[rare], places.frequency[rare], SHARED * FORK * FORK).reshape(-1, FORK)
+        deep = []
+        for f in (leaves.sum(axis=1).reshape(-1, FORK), leaves):
+            w = np.zeros((len(f), WIDTH + 1, FORK), np.float32)
+            w[:, -1] = np.log(np.maximum(f / np.maximum(f.sum(axis=1, keepdims=True), 1e-30), 1e-30))
+            deep.append(w)
         return cls(*table, np.zeros(2 * SPAN, np.float32), logits[0], np.zeros((WIDTH, GROUPS), np.float32),
-                   logits[1], np.zeros((WIDTH, CLASSES), np.float32))
+                   logits[1], np.zeros((WIDTH, CLASSES), np.float32), *deep,
+                   np.zeros((len(places.of), 3 * WIDTH), np.float32))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self])
@@ -52,25 +82,25 @@ _APART = SPAN + np.arange(SPAN)[:, None] - np.arange(2 * SPAN)[None, :]
 _SEEN = _APART >= 0
 
 
-def windows(classes: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts (consecutive runs of ``classes`` of the given ``sizes``) into blocks.
+def windows(ids: np.ndarray, sizes: np.ndarray, end: int, pad: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts (consecutive runs of ``ids`` of the given ``sizes``) into blocks.
 
     Returns what each block sees (the block before, then its own inputs), its targets, and the place
-    of every class among the targets. The input of a place is the class before it; a text starts
+    of every id among the targets. The input of a place is the id before it; a text starts
     after an ``end``.
     """
     blocks = -(-sizes // SPAN)
     first = np.cumsum(blocks) - blocks
     begin = np.cumsum(sizes) - sizes
-    place = np.arange(len(classes)) + np.repeat(first * SPAN - begin, sizes)
-    inputs, targets = np.full(blocks.sum() * SPAN, PAD), np.full(blocks.sum() * SPAN, -1)
-    targets[place] = classes
-    before = np.concatenate(([end], classes[:-1]))
+    place = np.arange(len(ids)) + np.repeat(first * SPAN - begin, sizes)
+    inputs, targets = np.full(blocks.sum() * SPAN, pad), np.full(blocks.sum() * SPAN, -1)
+    targets[place] = ids
+    before = np.concatenate(([end], ids[:-1]))
     before[begin[sizes > 0]] = end
     inputs[place] = before
     inputs = inputs.reshape(-1, SPAN)
-    earlier = np.vstack([np.full((1, SPAN), PAD), inputs[:-1]])
-    earlier[first[sizes > 0]] = PAD
+    earlier = np.vstack([np.full((1, SPAN), pad), inputs[:-1]])
+    earlier[first[sizes > 0]] = pad
     return np.hstack([earlier, inputs]), targets.reshape(-1, SPAN), place
 
 
@@ -83,11 +113,13 @@ class _Heads(NamedTuple):
     head: np.ndarray
 
 
-def _attend(w: Weights, seen: np.ndarray) -> _Heads:
+def _attend(w: Weights, seen: np.ndarray, ids: np.ndarray) -> _Heads:
     """Attention of every place of a block. A column of ones among the values sums the weights; padding has none."""
     summed = np.hstack([w.value, np.ones((CLASSES + 1, 1), np.float32)])
     summed[PAD] = 0
-    q, k, v = w.query[seen[:, SPAN:]], w.key[seen], summed[seen]
+    own = w.own[ids]
+    q, k, v = w.query[seen[:, SPAN:]] + own[:, SPAN:, :WIDTH], w.key[seen] + own[:, :, WIDTH:2 * WIDTH], summed[seen]
+    v[:, :, :-1] += own[:, :, 2 * WIDTH:]
     weight = q @ k.transpose(0, 2, 1)
     weight += np.where(_SEEN, w.distance[np.maximum(_APART, 0)], np.float32(-1e9))
     np.exp(weight, out=weight)
@@ -105,19 +137,34 @@ def _logits(w: Weights, seen: np.ndarray, head: np.ndarray, own: np.ndarray) ->
     return head @ w.out_group + w.last_group[last], members
 
 
+def _deep_logits(w: Weights, head: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logits of the branches of each target's class and of the leaves of its branch; ``head`` ends in a 1."""
+    return tuple((head[:, None] @ table[node])[:, 0]
+                 for table, node in ((w.branch, leaf // FORK**2), (w.leaf, leaf // FORK)))
+
+
+def _with_one(head: np.ndarray) -> np.ndarray:
+    return np.hstack([head, np.ones((len(head), 1), np.float32)])
+
+
 def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     hit = logits[np.arange(len(chosen)), chosen]
     return hit - np.log(np.exp(logits) @ np.ones(logits.shape[1], np.float32))
 
 
-def log_probabilities(w: Weights, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def log_probabilities(w: Weights, places: Places, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probability of every target given what comes before it; 0 where there is none."""
     found = np.zeros(targets.shape, np.float32)
     for at in range(0, len(seen), 256):
         part, real = seen[at:at + 256], targets[at:at + 256]
-        own = np.maximum(real, 0).ravel()
-        groups, members = _logits(w, part, _attend(w, part).head, own)
+        flat, inputs = np.maximum(real, 0).ravel(), places.of[part]
+        own, leaf = places.of[flat], places.leaf[flat]
+        head = _attend(w, inputs, part).head
+        groups, members = _logits(w, inputs, head, own)
         logs = _log_share(groups, own // MEMBERS) + _log_share(members, own % MEMBERS)
+        rare = np.flatnonzero(leaf >= 0)
+        branches, leaves = _deep_logits(w, _with_one(head.reshape(-1, WIDTH)[rare]), leaf[rare])
+        logs[rare] += _log_share(branches, leaf[rare] // FORK % FORK) + _log_share(leaves, leaf[rare] % FORK)
         found[at:at + 256] = np.where(real >= 0, logs.reshape(real.shape), 0)
     return found
 
@@ -134,10 +181,23 @@ def _sums(keys: np.ndarray, rows: np.ndarray, n: int = CLASSES + 1) -> np.ndarra
     return np.bincount(cells.ravel(), rows.ravel(), n * width).reshape(n, width).astype(np.float32)
 
 
-def gradients(w: Weights, seen: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
+class Rows(NamedTuple):
+    """Gradients of some rows of a table; the others have none."""
+    at: np.ndarray
+    values: np.ndarray
+
+
+def _row_sums(keys: np.ndarray, rows: np.ndarray) -> Rows:
+    at, place = np.unique(keys, return_inverse=True)
+    flat = rows.reshape(len(keys), int(np.prod(rows.shape[1:])))
+    return Rows(at, _sums(place, flat, len(at)).reshape(len(at), *rows.shape[1:]))
+
+
+def gradients(w: Weights, places: Places, ids: np.ndarray, targets: np.ndarray) -> list[np.ndarray | Rows]:
     """Gradients of the mean negative log probability of the targets."""
-    own = _attend(w, seen)
-    flat, at = np.maximum(targets, 0).ravel(), np.arange(targets.size)
+    seen = places.of[ids]
+    own = _attend(w, seen, ids)
+    flat, at = places.of[np.maximum(targets, 0)].ravel(), np.arange(targets.size)
     groups, members = _logits(w, seen, own.head, flat)
     real = (targets.ravel() >= 0)[:, None] / np.float32(max((targets >= 0).sum(), 1))
     d_groups, d_members = _softmax(groups), _softmax(members)
@@ -150,28 +210,57 @@ def gradients(w: Weights, seen: np.ndarray, targets: np.ndarray) -> list[np.ndar
     error = error.reshape(-1, CLASSES)
     inputs, everything = seen[:, SPAN:].ravel(), seen.ravel()
     d_last = _sums(inputs * GROUPS + flat // MEMBERS, d_members, (CLASSES + 1) * GROUPS).reshape(w.last.shape)
+    d_head = error @ w.out.T + d_groups @ w.out_group.T
+    leaf = places.leaf[np.maximum(targets, 0)].ravel()
+    rare = np.flatnonzero((leaf >= 0) & (targets.ravel() >= 0))
+    leaf, head, deep = leaf[rare], _with_one(own.head.reshape(-1, WIDTH)[rare]), []
+    for logits, table, node, hit in zip(_deep_logits(w, head, leaf), (w.branch, w.leaf),
+                                        (leaf // FORK**2, leaf // FORK), (leaf // FORK % FORK, leaf % FORK)):
+        d = _softmax(logits)
+        d[np.arange(len(hit)), hit] -= 1
+        d *= real[rare]
+        d_head[rare] += (table[node][:, :-1] @ d[:, :, None])[:, :, 0]
+        deep.append(_row_sums(node, head[:, :, None] * d[:, None]))
     share = own.weight * (seen != PAD)[:, None, :] / own.total
-    d_head = (error @ w.out.T + d_groups @ w.out_group.T).reshape(own.head.shape)
+    d_head = d_head.reshape(own.head.shape)
     d_score = d_head @ own.value.transpose(0, 2, 1)
     d_score = share * (d_score - (d_score * share).sum(axis=2, keepdims=True))
     by_distance = np.bincount(np.maximum(_APART, 0).ravel(), (d_score.sum(axis=0) * _SEEN).ravel(), 2 * SPAN)
-    return [_sums(inputs, d_score @ own.key), _sums(everything, d_score.transpose(0, 2, 1) @ own.query),
-            _sums(everything, share.transpose(0, 2, 1) @ d_head), by_distance.astype(np.float32),
+    d_input = np.zeros((*seen.shape, 3 * WIDTH), np.float32)
+    d_input[:, SPAN:, :WIDTH] = d_score @ own.key
+    d_input[:, :, WIDTH:2 * WIDTH] = d_score.transpose(0, 2, 1) @ own.query
+    d_input[:, :, 2 * WIDTH:] = share.transpose(0, 2, 1) @ d_head
+    d_own = _row_sums(ids.ravel(), d_input.reshape(-1, 3 * WIDTH))
+    d_own.values[d_own.at == len(places.of) - 1] = 0
+    by_class = _sums(places.of[d_own.at], d_own.values)
+    return [*(by_class[:, k:k + WIDTH] for k in range(0, 3 * WIDTH, WIDTH)), by_distance.astype(np.float32),
             _sums(inputs, d_groups), own.head.reshape(-1, WIDTH).T @ d_groups,
-            d_last, own.head.reshape(-1, WIDTH).T @ error]
+            d_last, own.head.reshape(-1, WIDTH).T @ error, *deep, d_own]
 
 
-def train(w: Weights, parts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.025, batch: int = 32) -> Weights:
+def train(w: Weights, places: Places, parts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.025,
+          batch: int = 32, row_rate: float = 0.2) -> tuple[Weights, list[np.ndarray]]:
     """One pass over all parts (seen, targets) in turn, the blocks of each in shuffled order.
 
-    Steps shrink with the root of their number, so that the pass may be of any length.
+    Steps shrink with the root of their number, so that the pass may be of any length; batches grow
+    to four times ``batch``. Tables with a row for each id or branch take Adagrad steps in the rows that
+    a batch touches. Returns the weights and how many batches touched each row of those tables.
     """
     w, rng = Weights(*(x.copy() for x in w)), np.random.default_rng(13)
-    adam = Adam(list(w), rate)
+    dense, tables = list(w[:-3]), w[-3:]
+    adam = Adam(dense, rate)
+    squares, touched = [np.ones_like(x) for x in tables], [np.zeros(len(x), np.float32) for x in tables]
     for seen, targets in parts:
-        order = rng.permutation(len(seen))
-        for at in range(0, len(order), batch):
+        order, at = rng.permutation(len(seen)), 0
+        while at < len(order):
+            rows = order[at:at + batch * min(1 + adam.step // 400, 4)]
+            at += len(rows)
+            found = gradients(w, places, seen[rows], targets[rows])
             adam.rate = rate / np.sqrt(1 + adam.step / 100)
-            rows = order[at:at + batch]
-            adam.update(gradients(w, seen[rows], targets[rows]))
-    return w
+            adam.update(found[:-3])
+            for table, square, n, (row, g) in zip(tables, squares, touched, found[-3:]):
+                g = g * np.float32((targets[rows] >= 0).sum())
+                square[row] += g * g
+                table[row] -= row_rate * g / np.sqrt(square[row])
+                n[row] += 1
+    return w, touched

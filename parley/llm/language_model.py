@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.attention import CLASSES, Weights, log_probabilities, train, windows
+from parley.llm.attention import CLASSES, FORK, PAD, SHARED, Places, Weights, log_probabilities, train, windows
 from parley.llm.common import id_remainder, store
 from parley.llm.vocabulary import REMEMBERED, ship_tokenizer
 from parley.llm.words import LOWER, hashes, slices, split_words
@@ -22,14 +22,16 @@ from parley.session import ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Ids of the rank file, and the free id that ends a text.
 END_ID = 50_256
-#: Classes shared by ids that are too rare for one of their own; half of them for beginnings of words.
-SHARED = 32
+#: Input where there is no id.
+NO_ID = END_ID + 1
+#: Weights that are averaged together.
+CHUNK = 8192
 #: Documents whose words are counted and looked up together.
 BLOCK_BITS = 11
 #: Subword ids that a task holds and shuffles at a time while it trains on all of its documents.
 HELD_IDS = 400_000
 #: Share of the word frequencies in the blend.
-BLEND = 0.6
+BLEND = 0.1
 #: Stands for the end of a text among word hashes.
 END_HASH = np.uint64(0)
 
@@ -95,26 +97,24 @@ def held(found: Iterable[Subwords]) -> Iterator[Subwords]:
         yield Subwords(*map(np.concatenate, zip(*run)))
 
 
-class Classes(NamedTuple):
-    """Class of every id and the log share of the id within it."""
-    of: np.ndarray
-    share: np.ndarray
-    frequency: np.ndarray
+def classify(counts: np.ndarray, begins: np.ndarray) -> Places:
+    """The commonest ids are classes of their own; the rest share classes, beginnings of words apart from others.
 
-
-def classify(counts: np.ndarray, begins: np.ndarray) -> Classes:
-    """The commonest ids are classes of their own; the rest share classes of about equal frequency."""
+    A shared class has its part of the occurrences and of the ids, so none has more than about twice the mean.
+    """
     order = np.argsort(-counts, kind="stable")
     order = np.concatenate(([END_ID], order[order != END_ID]))
-    of, single = np.zeros(len(counts), np.int64), CLASSES - SHARED
+    of, leaf, single = np.full(len(counts) + 1, PAD), np.full(len(counts), -1), CLASSES - SHARED
     of[order[:single]] = np.arange(single)
-    smooth = counts + 1.0
-    for half, rest in enumerate((order[single:][begins[order[single:]]], order[single:][~begins[order[single:]]])):
-        mass = np.cumsum(smooth[rest])
-        of[rest] = single + half * SHARED // 2 + np.minimum(
-            (mass - smooth[rest]) * (SHARED // 2) // mass[-1], SHARED // 2 - 1).astype(np.int64)
-    total = np.bincount(of, smooth, CLASSES)
-    return Classes(of, np.log(smooth / total[of]), total / total.sum())
+    smooth, rest, first = counts + 1.0, order[single:], single
+    n_begins = int(np.clip(round(SHARED * begins[rest].mean()), 1, SHARED - 1))
+    for own, n in ((rest[begins[rest]], n_begins), (rest[~begins[rest]], SHARED - n_begins)):
+        part = smooth[own] / smooth[own].sum() + 1 / max(len(own), 1)
+        k = np.minimum((np.cumsum(part) - part) * n / 2, n - 1).astype(np.int64)
+        of[own] = first + k
+        leaf[own] = (first - single + k) * FORK**2 + np.arange(len(own)) - np.searchsorted(k, k)
+        first += n
+    return Places(of, leaf, smooth / smooth.sum())
 
 
 def id_counts(docs: DataFrame, ranks: Broadcast) -> np.ndarray:
@@ -134,9 +134,12 @@ def id_counts(docs: DataFrame, ranks: Broadcast) -> np.ndarray:
     return counts
 
 
-def train_everywhere(docs: DataFrame, ranks: Broadcast, classes: Classes) -> Weights:
-    """Every task trains the same start on all documents of its own, and the weights are averaged."""
-    start = Weights.start(classes.frequency)
+def train_everywhere(docs: DataFrame, ranks: Broadcast, places: Places) -> Weights:
+    """Every task trains the same start on all documents of its own, and the weights are averaged.
+
+    Rows of single ids and branches count as often as a task has trained them.
+    """
+    start = Weights.start(places)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, n = subword_encoder(ranks), 0
@@ -145,16 +148,28 @@ def train_everywhere(docs: DataFrame, ranks: Broadcast, classes: Classes) -> Wei
             nonlocal n
             for found in held(subwords(part.column(0), encoder) for batch in batches for part in slices(batch, 0)):
                 n += len(found.ids)
-                yield windows(classes.of[found.ids], found.sizes, classes.of[END_ID])[:2]
+                yield windows(found.ids, found.sizes, END_ID, NO_ID)[:2]
 
-        weights = train(start, parts()).flat().astype(np.float64)
+        weights, touched = train(start, places, parts())
         if n:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(n * weights),
-                                              pa.array(np.full(len(weights), n))], ["place", "value", "n"])
-
-    mean = (docs.where("NOT held_out").select("text").mapInArrow(learn, "place long, value double, n long")
-            .groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place"))
-    return start.filled(mean["value"].to_numpy()) if len(mean) else start
+            times = [np.full(w.size, n, np.float32) for w in weights[:-3]]
+            times += [np.repeat(t, w[0].size) for t, w in zip(touched, weights[-3:])]
+            times = np.concatenate(times)
+            moved = (weights.flat() - start.flat()) * times
+            edges = range(0, len(times), CHUNK)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(edges, pa.int64()), *(pa.array([x[at:at + CHUNK].tobytes() for at in edges], pa.binary())
+                                                for x in (moved, times))], ["place", "moved", "times"])
+
+    def average(rows: pa.Table) -> pa.Table:
+        moved, times = (sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for x in rows[name])
+                        for name in ("moved", "times"))
+        mean = (moved / np.maximum(times, 1)).astype(np.float32)
+        return pa.table({"place": rows["place"][:1], "moved": pa.array([mean.tobytes()], pa.binary())})
+
+    mean = (docs.where("NOT held_out").select("text").mapInArrow(learn, "place long, moved binary, times binary")
+            .groupBy("place").applyInArrow(average, "place long, moved binary").toPandas().sort_values("place"))
+    return start.filled(start.flat() + np.frombuffer(b"".join(mean["moved"]), np.float32)) if len(mean) else start
 
 
 def words_by_block(docs: DataFrame) -> DataFrame:
@@ -200,8 +215,8 @@ def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder:
     with open(ranks_file, encoding="utf-8") as file:
         tokens = {int(rank): base64.b64decode(token) for token, rank in map(str.split, filter(str.strip, file))}
     begins = np.array([tokens.get(i, b"").startswith(b" ") for i in range(END_ID + 1)])
-    classes = classify(id_counts(blocks, ranks), begins)
-    weights = train_everywhere(blocks, ranks, classes)
+    places = classify(id_counts(blocks, ranks), begins)
+    weights = train_everywhere(blocks, ranks, places)
 
     counted = words_by_block(blocks)
     words = store(counted.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
@@ -229,8 +244,8 @@ def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder:
                 own = split_words(part.column(0), LOWER)
                 c = count(hashes(own)[0])
                 found = subwords(part.column(0), encoder)
-                seen, targets, place = windows(classes.of[found.ids], found.sizes, classes.of[END_ID])
-                logs = log_probabilities(weights, seen, targets).ravel()[place] + classes.share[found.ids]
+                seen, targets, place = windows(found.ids, found.sizes, END_ID, NO_ID)
+                logs = log_probabilities(weights, places, seen, targets).ravel()[place]
                 last = np.cumsum(found.sizes) - 1
                 summed = np.concatenate([[0.0], np.cumsum(np.delete(logs, last), dtype=np.float64)])
                 edge = np.concatenate([[0], np.cumsum(found.word_ids)])

@@ -7,51 +7,83 @@ import numpy as np
 import pytest
 
 from parley.llm import queries
-from parley.llm.attention import CLASSES, GROUPS, MEMBERS, SPAN, Weights, gradients, log_probabilities, windows
-from parley.llm.language_model import score_documents
+from parley.llm.attention import GROUPS, MEMBERS, SPAN, Rows, Weights, gradients, log_probabilities, train, windows
+from parley.llm.language_model import classify, score_documents
 from parley.llm.vocabulary import tokenizer_file
 
 
-def made_weights(rng):
-    start = Weights.start(rng.random(CLASSES))
-    return start.filled(start.flat() + rng.normal(0, 0.2, start.flat().size))
+IDS = 50_257
+
+
+def made_model(rng):
+    places = classify(rng.integers(1, 9, IDS).astype(float), rng.random(IDS) < 0.6)
+    start = Weights.start(places)
+    w = start.filled(start.flat() + rng.normal(0, 0.2, start.flat().size))
+    w.own[IDS] = 0
+    return places, w
+
+
+def softmax(logits):
+    shares = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return shares / shares.sum(axis=-1, keepdims=True)
 
 
 def test_windows_score_each_id_once_from_what_precedes_it():
     rng = np.random.default_rng(0)
-    w, sizes = made_weights(rng), np.array([1, 3 * SPAN + 5, SPAN, 2])
-    classes = rng.integers(0, CLASSES, sizes.sum())
-    seen, targets, place = windows(classes, sizes, end=0)
-    got = log_probabilities(w, seen, targets).ravel()[place]
-    begin = 0
+    (places, w), sizes = made_model(rng), np.array([1, 3 * SPAN + 5, SPAN, 2])
+    ids = rng.integers(0, IDS, sizes.sum())
+    ids[::3] = np.flatnonzero(places.leaf < 0)[:len(ids[::3])]
+    seen, targets, place = windows(ids, sizes, end=0, pad=IDS)
+    got = log_probabilities(w, places, seen, targets).ravel()[place]
+    query, key, value = (x[places.of] + own for x, own in zip((w.query, w.key, w.value), np.split(w.own, 3, axis=1)))
+    rare, begin = places.leaf >= 0, 0
     for size in sizes:
-        text = classes[begin:begin + size]
+        text = ids[begin:begin + size]
         inputs = np.concatenate(([0], text[:-1]))
         for t in range(size):
             near = np.arange(max(0, (t // SPAN - 1) * SPAN), t + 1)
-            a = w.key[inputs[near]] @ w.query[inputs[t]] + w.distance[t - near]
-            a = np.exp(a - a.max())
-            head = (a / a.sum()) @ w.value[inputs[near]]
-            groups = np.exp(w.last_group[inputs[t]] + head @ w.out_group)
-            members = np.exp(w.last[inputs[t]] + head @ w.out).reshape(GROUPS, MEMBERS)
-            every = groups[:, None] / groups.sum() * members / members.sum(axis=1, keepdims=True)
-            want = np.log(every.ravel()[text[t]])
+            head = softmax(key[inputs[near]] @ query[inputs[t]] + w.distance[t - near]) @ value[inputs[near]]
+            last = places.of[inputs[t]]
+            groups = softmax(w.last_group[last] + head @ w.out_group)
+            members = softmax((w.last[last] + head @ w.out).reshape(GROUPS, MEMBERS))
+            every = (groups[:, None] * members).ravel()
             assert every.sum() == pytest.approx(1, abs=1e-4)
-            assert got[begin + t] == pytest.approx(want, abs=1e-3)
+            branches, leaves = (softmax(np.einsum("w,nwf->nf", np.append(head, 1), x)) for x in (w.branch, w.leaf))
+            share = np.ones(IDS)
+            share[rare] = (branches.ravel()[:, None] * leaves).ravel()[places.leaf[rare]]
+            every = every[places.of[:-1]] * share
+            assert every.sum() == pytest.approx(1, abs=1e-3)
+            assert got[begin + t] == pytest.approx(np.log(every[text[t]]), abs=1e-3)
         begin += size
 
 
+def test_every_id_of_the_context_and_every_target_counts():
+    rng = np.random.default_rng(2)
+    places = classify(np.where(np.arange(IDS) < 900, 1000.0, 1.0), np.arange(IDS) % 2 == 0)
+    a, b, x, y = np.flatnonzero(places.of[:-1] == places.of[40_000])[:4]
+    texts = np.where(rng.random(4000) < 0.5, 0, 1)[:, None] * [b - a, y - x] + [a, x]
+    seen, targets, _ = windows(texts.ravel(), np.full(4000, 2), end=0, pad=IDS)
+    w, _ = train(Weights.start(places), places, [(seen, targets)] * 3)
+    seen, targets, place = windows(np.array([a, x, b, x, a, y, b, y]), np.full(4, 2), end=0, pad=IDS)
+    ax, bx, ay, by = log_probabilities(w, places, seen, targets).ravel()[place][1::2]
+    assert ax > bx + 1 and by > ay + 1
+
+
 def test_gradients():
     rng = np.random.default_rng(1)
-    w = made_weights(rng)
-    seen, targets, _ = windows(rng.integers(0, CLASSES, 90), np.array([50, 40]), end=0)
-    for k, g in enumerate(gradients(w, seen, targets)):
+    places, w = made_model(rng)
+    seen, targets, _ = windows(rng.integers(0, IDS, 90), np.array([50, 40]), end=0, pad=IDS)
+    for k, g in enumerate(gradients(w, places, seen, targets)):
+        if isinstance(g, Rows):
+            whole = np.zeros(w[k].shape, np.float32)
+            whole[g.at] = g.values
+            g = whole
         at = np.unravel_index(np.abs(g).argmax(), g.shape)
         loss = []
         for step in (0.02, -0.02):
             moved = [x.copy() for x in w]
             moved[k][at] += step
-            loss.append(-log_probabilities(Weights(*moved), seen, targets).sum() / 90)
+            loss.append(-log_probabilities(Weights(*moved), places, seen, targets).sum(dtype=np.float64) / 90)
         assert g[at] == pytest.approx((loss[0] - loss[1]) / 0.04, rel=0.05, abs=1e-4)
 
 

@@ -51,16 +51,18 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and ``code``, the fingerprint as a signed 64-bit integer, of every document."""
+    """doc_id, ``code`` (the fingerprint as a signed 64-bit integer) and a hash of the text of every document."""
     ship_package(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64)), batch.column(2)],
+                                             ["doc_id", "code", "text_hash"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, code long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        encode, f"doc_id {kind}, code long, text_hash long")
 
 
 def index_keys(shared: int) -> list[tuple[int, ...]]:
@@ -134,14 +136,8 @@ def link_codes(codes: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(compare, "a long, b long").distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
-
-    Documents are linked when their fingerprints differ in at most ``distance`` bits; component_id
-    is the smallest doc_id that links reach, itself included. Null and wordless texts have
-    fingerprint 0 and are linked like any other. Ids that repeat give a row each; a document with a
-    null id has the component of its fingerprint. ``docs`` needs doc_id and text.
-    """
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """The fingerprints of ``docs`` with component_id."""
     coded = store(fingerprints(docs, shingle), "fingerprints")
     distinct = coded.groupBy("code").agg(F.min("doc_id").alias("first_id"))
     roots = components(link_codes(distinct, distance))
@@ -150,15 +146,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = (grouped.withColumnRenamed("root", "_root").join(smallest, F.col("_root") == F.col("root"))
              .select(F.col("code").alias("_code"), "component_id"))
-    return coded.join(named, F.col("code") == F.col("_code")).select(
+    return coded.join(named, F.col("code") == F.col("_code")).drop("_code")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
+
+    Documents are linked when their fingerprints differ in at most ``distance`` bits; component_id
+    is the smallest doc_id that links reach, itself included. Null and wordless texts have
+    fingerprint 0 and are linked like any other. Ids that repeat give a row each; a document with a
+    null id has the component of its fingerprint. ``docs`` needs doc_id and text.
+    """
+    return _grouped(docs, shingle, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``docs`` without those that have a near-duplicate with a smaller doc_id in their group.
 
-    Columns are kept as they are. Documents with a null id stay.
+    Columns are kept as they are. Documents with a null id stay. Of different texts with one id, only
+    those with such a near-duplicate go.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    drop = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(drop, docs["doc_id"] == drop["_dropped"], "left_anti")
+    drop = _grouped(docs, shingle, distance).where(F.col("doc_id") != F.col("component_id")).select(
+        F.col("doc_id").alias("_dropped"), F.col("text_hash").alias("_text_hash")).distinct()
+    same = (docs["doc_id"] == drop["_dropped"]) & (F.xxhash64(docs["text"]) == drop["_text_hash"])
+    return docs.join(drop, same, "left_anti")

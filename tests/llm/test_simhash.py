@@ -71,3 +71,10 @@ def test_documents(make_docs):
     assert rows[1].fingerprint == "0" * 16
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [0, 1, 2]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id(make_docs):
+    base = " ".join(f"w{i}" for i in range(300))
+    docs = make_docs([base, base + " ", "another text", "a third text", "a  third text"])
+    docs = docs.selectExpr("CASE doc_id WHEN 2 THEN 1 WHEN 3 THEN 1 ELSE doc_id END AS doc_id", "text")
+    assert sorted(r.text for r in drop_near_duplicates(docs).collect()) == sorted([base, "another text", "a third text"])

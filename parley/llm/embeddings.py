@@ -178,7 +178,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.95, trees: int = TR
     Two vectors are linked when the index finds them and their cosine in double precision is at
     least ``threshold``. n_links counts the other vectors linked directly, component_id is the
     smallest vec_id that links reach, itself included, and kept marks the vector with that id.
-    Equal vectors are always linked and indexed once. Vectors that are null, empty, zero or hold null
+    Equal vectors are always linked and indexed once, under a hash of the vector, so ids may repeat or be null. Vectors that are null, empty, zero or hold null
     or non-finite components link with nothing; shorter vectors count as padded with zeros. An empty
     table gives an empty result. ``embeddings`` needs vec_id (bigint) and embedding (array of float
     or double); other columns are ignored.
@@ -187,16 +187,18 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.95, trees: int = TR
                     "AND abs(x) < double('infinity')) AND exists(embedding, x -> x != 0), false)")
     rows = embeddings.select("vec_id", "embedding", usable.alias("usable"))
     grouped = store(with_group_totals(rows.where("usable"), "embedding", "vec_id", {
-        "first_id": (F.min("vec_id"), F.min), "copies": (F.count(F.lit(1)), F.sum)}), "vectors")
-    distinct = grouped.where("vec_id = first_id").dropDuplicates(["first_id"]).select(
-        F.col("first_id").alias("id"), "copies", "embedding")
+        "first_id": (F.min("vec_id"), F.min), "copies": (F.count(F.lit(1)), F.sum)}).withColumn("id", F.xxhash64("embedding")), "vectors")
+    distinct = store(grouped.where("vec_id <=> first_id").dropDuplicates(["id"]).select(
+        "id", "copies", "embedding", "first_id"), "distinct-vectors")
     links = store(link_vectors(distinct, threshold, trees), "vector-links")
     roots = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    named = store(links.groupBy("id").agg(F.sum("n_links").alias("near")).join(
-        roots, F.col("id") == F.col("node")).select("id", "near", "root"), "vector-groups")
-    linked = grouped.join(named, F.col("first_id") == F.col("id"), "left").select(
+    named = links.groupBy("id").agg(F.sum("n_links").alias("near")).join(roots, F.col("id") == F.col("node")).join(
+        distinct.select("id", "first_id"), "id").select("id", "near", "root", "first_id")
+    named = store(with_group_totals(named, "root", "id", {"least": (F.min("first_id"), F.min)}).select(
+        F.col("id").alias("_id"), "near", "least"), "vector-groups")
+    linked = grouped.join(named, F.col("id") == F.col("_id"), "left").select(
         "vec_id", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"),
-        F.coalesce("root", "first_id").alias("component_id"))
+        F.coalesce("least", "first_id").alias("component_id"))
     alone = rows.where(~F.col("usable")).select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                                 F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

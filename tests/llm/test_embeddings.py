@@ -37,3 +37,10 @@ def test_odd_rows(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(docs).collect()}
     assert got == {i: (2, 5, i == 5) if i in (5, 6, 8) else (0, i, True) for i in range(10)}
     assert near_vectors(docs.limit(0)).count() == 0 and near_vectors(docs.where("vec_id < 5")).count() == 5
+
+
+def test_repeated_and_null_ids(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [0.0, 1.0, 0.1]), (None, [0.0, 0.0, 1.0]), (3, [0.1, 0.0, 1.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in got) == [
+        (0, 1, 3), (1, 0, 1), (1, 1, 1), (2, 1, 1), (3, 1, 3)]

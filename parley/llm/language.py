@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +19,8 @@ from parley.session import ship_package
 UNKNOWN = "und"
 #: Documents learned from per language, and how many of them are landmarks, at most.
 ROWS, LANDMARKS = 400, 60
-#: Letters told apart, as bits: the commonest of the sample, one sign for all others and one for the rest.
-LETTER_BITS = 6
+#: Columns, as bits, that the n-grams of each length are hashed to.
+COLUMN_BITS = 18
 #: Signs of text that are compared at a time.
 PIECE = 400
 #: Characters of a long text that are prepared at a time.
@@ -30,7 +31,6 @@ LENGTHS = (1, 2, 3)
 
 class LanguageModel(NamedTuple):
     """``weights`` are the landmarks' n-grams times the ridge solution, one matrix per n-gram length."""
-    letters: np.ndarray
     grams: list[np.ndarray]
     weights: list[np.ndarray]
     bias: np.ndarray
@@ -41,50 +41,49 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def letter_table(texts: list[str]) -> np.ndarray:
-    """Sign of each code point below 65,536: 0 for non-letters, 1 for rare letters, 2 and up for common ones."""
-    table = np.array([chr(c).isalpha() for c in range(1 << 16)], np.int32)
-    seen = sum((np.bincount(np.minimum(code_points(t), 0xFFFF), minlength=1 << 16) for t in texts), np.zeros(1 << 16))
-    common = np.argsort(-seen * table, kind="stable")[:(1 << LETTER_BITS) - 2]
-    common = common[(seen * table)[common] > 0]
-    table[common] = 2 + np.arange(len(common))
-    return table
+@cache
+def letter_table() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 class Pieces(NamedTuple):
-    """Texts as letter signs, one 0 for each run of other characters, in pieces of about PIECE signs."""
+    """Texts as code points of letters, one 0 for each run of other characters, in pieces of about PIECE signs."""
     signs: np.ndarray
     piece: np.ndarray
     doc: np.ndarray
 
     def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Code and piece of every n-gram; none spans two texts."""
+        """Column and piece of every n-gram; none spans two texts."""
         size = len(self.signs) - n + 1
-        code = np.zeros(max(size, 0), np.int32)
+        code = np.zeros(max(size, 0), np.uint64)
         for k in range(n):
-            code = code << LETTER_BITS | self.signs[k:k + len(code)]
+            code = (code + self.signs[k:k + len(code)]) * np.uint64(0x9E3779B97F4A7C15)
+        code = (code >> np.uint64(64 - COLUMN_BITS)).astype(np.int32)
         whole = self.doc[self.piece[:len(code)]] == self.doc[self.piece[n - 1:]]
         return code[whole], self.piece[:len(code)][whole]
 
 
-def cut_pieces(texts: list[str], letters: np.ndarray) -> Pieces:
+def cut_pieces(texts: list[str]) -> Pieces:
+    letters = letter_table()
     signs, piece, doc, first = [], [], [], 0
     for i, text in enumerate(texts):
-        own = np.concatenate(([0], letters[np.minimum(code_points(text), 0xFFFF)], [0]))
+        points = code_points(text)
+        own = np.concatenate(([0], points * letters[points], [0]))
         own = own[np.concatenate(([True], (own[1:] != 0) | (own[:-1] != 0)))]
         n = -(-len(own) // PIECE)
         signs.append(own)
         piece.append(first + np.arange(len(own)) * n // len(own))
         doc.append(np.full(n, i))
         first += n
-    return Pieces(np.concatenate(signs).astype(np.int32), np.concatenate(piece), np.concatenate(doc))
+    return Pieces(np.concatenate(signs).astype(np.uint64), np.concatenate(piece), np.concatenate(doc))
 
 
 def presence(pieces: Pieces, grams: list[np.ndarray]) -> list[np.ndarray]:
     """One matrix per n-gram length: a unit row for each piece over the n-grams ``grams`` present in it."""
     blocks = []
     for n, known in zip(LENGTHS, grams):
-        column = np.full(1 << LETTER_BITS * n, len(known), np.int32)
+        column = np.full(1 << COLUMN_BITS, len(known), np.int32)
         column[known] = np.arange(len(known))
         code, piece = pieces.grams(n)
         x = np.zeros((len(pieces.doc), len(known) + 1), np.float32)
@@ -106,10 +105,9 @@ def fit(texts: list[str], languages: list[str], ridge: float = 1e-3) -> Language
     """
     if not texts:
         return None
-    letters = letter_table(texts)
     names = sorted(set(languages))
     turn = pd.Series(languages).groupby(languages).cumcount().to_numpy()
-    chosen = cut_pieces([t for t, k in zip(texts, turn) if k < LANDMARKS], letters)
+    chosen = cut_pieces([t for t, k in zip(texts, turn) if k < LANDMARKS])
     grams = [np.unique(chosen.grams(n)[0]) for n in LENGTHS]
     landmarks = [x[np.unique(chosen.doc, return_index=True)[1]] for x in presence(chosen, grams)]
     values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64))
@@ -117,7 +115,7 @@ def fit(texts: list[str], languages: list[str], ridge: float = 1e-3) -> Language
     root = vectors[:, good] / np.sqrt(values[good])
     left, right = ridge * np.eye(root.shape[1] + 1), np.zeros((root.shape[1] + 1, len(names)))
     for at in range(0, len(texts), 50):
-        pieces = cut_pieces(texts[at:at + 50], letters)
+        pieces = cut_pieces(texts[at:at + 50])
         own = [languages[at + i] for i in pieces.doc]
         features = np.hstack([kernel(presence(pieces, grams), landmarks) @ root, np.ones((len(own), 1))])
         size = np.array([1 / languages.count(x) for x in own]) / np.bincount(pieces.doc)[pieces.doc]
@@ -125,7 +123,7 @@ def fit(texts: list[str], languages: list[str], ridge: float = 1e-3) -> Language
         right += features.T @ (size[:, None] * np.array([[2.0 * (x == name) - 1 for name in names] for x in own]))
     solution = np.linalg.solve(left, right)
     dual = root @ solution[:-1] / len(LENGTHS)
-    return LanguageModel(letters, grams, [(x.T @ dual).astype(np.float32) for x in landmarks], solution[-1], names)
+    return LanguageModel(grams, [(x.T @ dual).astype(np.float32) for x in landmarks], solution[-1], names)
 
 
 def predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -138,7 +136,7 @@ def predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[
     total, count = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
     for at in range(0, len(parts), 100):
         own = np.array([i for i, _ in parts[at:at + 100]])
-        pieces = cut_pieces([t for _, t in parts[at:at + 100]], model.letters)
+        pieces = cut_pieces([t for _, t in parts[at:at + 100]])
         values = sum(x @ w for x, w in zip(presence(pieces, model.grams), model.weights)) + model.bias
         np.add.at(total, own[pieces.doc], values)
         np.add.at(count, own[pieces.doc], 1)

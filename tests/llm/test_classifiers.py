@@ -5,9 +5,12 @@ import pyarrow as pa
 import pytest
 
 from parley.llm import queries
+from parley.llm.language import fit as fit_languages
 from parley.llm.language import identify_languages
+from parley.llm.language import predict as name_languages
 from parley.llm.quality import drop_low_quality, score_quality
-from parley.llm.toxicity import score_toxicity
+from parley.llm.toxicity import fit as fit_toxicity
+from parley.llm.toxicity import predict, score_toxicity
 from parley.llm.words import LOWER, hashes, split_words
 
 
@@ -51,3 +54,25 @@ def test_odd_rows(spark, make_docs):
     assert score_quality(empty, labels).count() == score_toxicity(empty, labels).count() == 0
     assert identify_languages(empty).count() == 0
     assert identify_languages(docs.withColumn("lang", docs.lang.substr(9, 1)).where("lang = 'q'")).count() == 0
+
+
+def test_languages_with_many_letters():
+    rng = np.random.default_rng(3)
+    signs = {"xa": np.arange(0x4E00, 0x5200), "xb": np.arange(0x5200, 0x5600), "xc": np.arange(0x20000, 0x20400)}
+
+    def text(name):
+        """Invented text: random letters of one range."""
+        return "".join(map(chr, rng.choice(signs[name], 300)))
+
+    names = [*signs] * 30
+    model = fit_languages([text(n) for n in names], names)
+    assert name_languages(model, [text(n) for n in names])[0] == names
+
+
+def test_near_copies_with_other_labels_are_learned_from():
+    rng, insult = np.random.default_rng(4), 2**32 - 1
+    clean = [np.unique(rng.integers(0, 2**31, 40)).astype(np.uint32) for _ in range(60)]
+    toxic = [np.append(s, np.uint32(insult)) for s in clean]
+    model = fit_toxicity(toxic + clean, np.repeat([1.0, 0.0], 60))
+    assert model.terms.tolist() == [insult]
+    assert predict(model, np.array([[1.0], [0.0]], np.float32)).round().tolist() == [1, 0]

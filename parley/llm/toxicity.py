@@ -70,8 +70,8 @@ def select_terms(doc: np.ndarray, term: np.ndarray, label: np.ndarray) -> np.nda
 
 
 def fit(sets: list[np.ndarray], label: np.ndarray, steps: int = 400) -> FactorizationMachine:
-    """Learn from the term sets of labelled texts; near-copies of one text count once."""
-    signs = {tuple(s[:8].tolist()) or i: i for i, s in enumerate(sets)}
+    """Learn from the term sets of labelled texts; near-copies of one text with the same label count once."""
+    signs = {(tuple(s[:8].tolist()) or i, label[i]): i for i, s in enumerate(sets)}
     kept = sorted(signs.values())
     sets, label = [sets[i] for i in kept], label[kept]
     share = (label.sum() + 0.5) / (len(label) + 1)

@@ -156,7 +156,7 @@ def train_everywhere(docs: DataFrame, ranks: Broadcast, places: Places) -> Weigh
             times += [np.repeat(t, w[0].size) for t, w in zip(touched, weights[-3:])]
             times = np.concatenate(times)
             moved = (weights.flat() - start.flat()) * times
-            edges = range(0, len(times), CHUNK)
+            edges = [at for at in range(0, len(times), CHUNK) if times[at:at + CHUNK].any()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(edges, pa.int64()), *(pa.array([x[at:at + CHUNK].tobytes() for at in edges], pa.binary())
                                                 for x in (moved, times))], ["place", "moved", "times"])
@@ -168,8 +168,11 @@ def train_everywhere(docs: DataFrame, ranks: Broadcast, places: Places) -> Weigh
         return pa.table({"place": rows["place"][:1], "moved": pa.array([mean.tobytes()], pa.binary())})
 
     mean = (docs.where("NOT held_out").select("text").mapInArrow(learn, "place long, moved binary, times binary")
-            .groupBy("place").applyInArrow(average, "place long, moved binary").toPandas().sort_values("place"))
-    return start.filled(start.flat() + np.frombuffer(b"".join(mean["moved"]), np.float32)) if len(mean) else start
+            .groupBy("place").applyInArrow(average, "place long, moved binary").toPandas())
+    weights = start.flat()
+    for place, moved in zip(mean["place"], mean["moved"]):
+        weights[place:place + CHUNK] += np.frombuffer(moved, np.float32)
+    return start.filled(weights)
 
 
 def words_by_block(docs: DataFrame) -> DataFrame:

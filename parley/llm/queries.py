@@ -15,6 +15,7 @@ from parley.llm.quality import score_quality
 from parley.llm.simhash import near_duplicates
 from parley.llm.toxicity import score_toxicity
 from parley.llm.vocabulary import tokenizer_file
+from parley.llm.whitening import whiten
 from parley.sources.tables import read_table
 
 
@@ -77,3 +78,12 @@ def embedding_dedup(spark: SparkSession, root: str) -> DataFrame:
 def language_model(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under a language model learned from the others."""
     return score_documents(_documents(spark, root), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of all vectors on the 32 components of largest variance, scaled to variance 1.
+
+    ``deviation`` is null where it doesn't fit into 64 bits.
+    """
+    white = whiten(read_table(spark, root, "embeddings"), components=32)
+    return white.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))

@@ -12,6 +12,7 @@ from parley.llm.language_model import score_documents
 from parley.llm.mixing import mix
 from parley.llm.packing import pack
 from parley.llm.quality import score_quality
+from parley.llm.repeats import remove_repeats
 from parley.llm.simhash import near_duplicates
 from parley.llm.toxicity import score_toxicity
 from parley.llm.vocabulary import tokenizer_file
@@ -87,3 +88,9 @@ def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """
     white = whiten(read_table(spark, root, "embeddings"), components=32)
     return white.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words that every document loses because 13 or more in a row occur in an earlier one, with a digest of the rest."""
+    return remove_repeats(_documents(spark, root), window=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

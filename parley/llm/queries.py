@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm import exact_dedup as exact
+from parley.llm.collocations import collocations
 from parley.llm.embeddings import near_vectors
 from parley.llm.language import identify_languages
 from parley.llm.language_model import score_documents
@@ -94,3 +95,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words that every document loses because 13 or more in a row occur in an earlier one, with a digest of the rest."""
     return remove_repeats(_documents(spark, root), window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations(_documents(spark, root), least=10, top=2000)

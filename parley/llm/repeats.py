@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.llm.common import store
+from parley.llm.numbers import pack_numbers, unpack_numbers
 from parley.llm.words import hashes, slices, split_words
 from parley.session import ship_package
 
@@ -38,19 +39,8 @@ _ASKED_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.binary()))
 _ANSWERED = "stage int, chunk long, part long, size long, bits binary"
 
 
-def pack_numbers(values: np.ndarray) -> bytes:
-    """Whole numbers as compressed steps, byte plane by byte plane; close neighbours take little room."""
-    steps = np.diff(values.astype(np.int64), prepend=np.int64(0))
-    return pa.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
-
-
-def unpack_numbers(data: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, count * 8, "zstd", asbytes=True), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
-
-
-def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, text) in compressed chunks: data, words."""
+def pack_texts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, text) in compressed chunks of about ``most`` bytes of text: data, words."""
     def pack(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -63,7 +53,7 @@ def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batch, 1):
             held.append(rows)
             size += rows.nbytes
-            if size >= CHUNK:
+            if size >= most:
                 yield pack(held)
                 held, size = [], 0
     if held:
@@ -238,7 +228,8 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 2:
         raise ValueError("window must be at least 2 words")
     ship_package(docs.sparkSession)
-    packed = docs.select("doc_id", "text").mapInArrow(pack_texts, "data binary, words long")
+    most = CHUNK
+    packed = docs.select("doc_id", "text").mapInArrow(lambda rows: pack_texts(rows, most), "data binary, words long")
     chunks = store(packed.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
     ranges = 1 + (chunks.agg(F.sum("words")).first()[0] or 0) // HELD
     texts = chunks.select("chunk", "data")

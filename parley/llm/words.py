@@ -43,7 +43,7 @@ def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
 def split_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
     """Words of a string column: runs of characters other than space and U+0009-U+000D; null has none.
 
-    ``table`` maps bytes before hashing, such as LOWER.
+    ``table`` maps bytes first, such as LOWER; bytes that it turns into white space separate words.
     """
     texts = pc.fill_null(texts, "")
     _, offsets, data = texts.buffers()
@@ -51,13 +51,14 @@ def split_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
     at = np.frombuffer(offsets, kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     raw = np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data is not None else np.empty(0, np.uint8)
     at -= at[0]
+    raw = raw if table is None else table[raw]
     inside = np.zeros(len(raw) + 2, bool)
     inside[1:-1] = ~SPACE[raw]
     begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     begins[at] |= inside[1:][at]
     ends[at] |= inside[:-1][at]
     start = np.flatnonzero(begins)
-    return Words(raw if table is None else table[raw], start, np.flatnonzero(ends),
+    return Words(raw, start, np.flatnonzero(ends),
                  np.searchsorted(at, start, "right") - 1, len(texts))
 
 

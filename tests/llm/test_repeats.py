@@ -4,7 +4,8 @@ import re
 import numpy as np
 import pytest
 
-from parley.llm.repeats import pack_numbers, remove_repeats, unpack_numbers
+from parley.llm.numbers import pack_numbers, unpack_numbers
+from parley.llm.repeats import remove_repeats
 
 
 def plain_removal(rows, window):

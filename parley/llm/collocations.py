@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.llm.common import store
+from parley.llm.common import SALTS, store
 from parley.llm.numbers import pack_numbers, unpack_numbers
 from parley.llm.words import LOWER, SPACE, slices, split_words
 from parley.session import ship_package
@@ -221,6 +221,10 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000) -> DataFrame
         f"flatten(transform(sequence(2, size - 1), k -> transform(sequence(1, size - k + 1), i -> {_slice('words', 'i', 'k')})))"
     )).alias("phrase")).groupBy("lang", "phrase").agg(F.max("a").alias("around"))
     own = scored.join(inner, ["lang", "phrase"], "left").where("around IS NULL OR 100 * around < 50 * a")
-    order = Window.partitionBy("lang").orderBy(F.desc("least.score"), F.desc("a"), "phrase")
-    return (own.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    best = [F.desc("least.score"), F.desc("a"), F.col("phrase")]
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SALTS))
+    first = F.row_number().over(Window.partitionBy("lang", "share").orderBy(*best))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long")
+    leading = own.withColumn("share", share).withColumn("first", first).where(F.col("first") <= top)
+    return (leading.withColumn("rank", rank).where(F.col("rank") <= top)
             .join(totals, "lang").select("lang", "rank", "phrase", "a", "least.l", "least.r", "n", "least.score"))

@@ -3,7 +3,8 @@
 A plain ``lag``/``lead`` window sends each whole group (here: a dialogue) to one task. A single
 channel log can hold a large share of all turns, so instead each group is cut into *segments*: ranges
 of a column that is monotone in the sort order (epoch seconds bucketed by ``segment_seconds``, and
-line numbers for rows without a time). The window runs per (group, segment), which spreads a big
+line numbers for rows without a time). A segment that holds very many rows is cut further, by second and
+line (``with_turn_segments``). The window runs per (group, segment), which spreads a big
 dialogue over many tasks. Only the first and last row of each segment need a neighbour from another
 segment; those come from a one-row-per-segment summary (the segment's first and last rows, cut down
 map-side before their small shuffle) joined back on the segment key, which the windowed side is
@@ -19,7 +20,12 @@ from pyspark.sql import functions as F
 
 SEGMENT_SECONDS = 3600
 SEGMENT_LINES = 4096
+#: Turns in a time segment from which it is cut into seconds and ranges of lines.
+DENSE_TURNS = 1_000_000
+#: Stored bytes up to which a table isn't searched for such segments: one task can hold all of it.
+ONE_TASK_BYTES = 64 << 20
 _NO_TIME_BASE = -(1 << 62)
+_BLOCKS = 1 << 20
 
 
 def time_segment(epoch: str | Column, line_no: str | Column,
@@ -31,6 +37,31 @@ def time_segment(epoch: str | Column, line_no: str | Column,
             .otherwise(F.floor(e / segment_seconds))).cast("long")
 
 
+def with_turn_segments(turns: DataFrame, segment_seconds: int = SEGMENT_SECONDS, dense_turns: int | None = None,
+                       segment_lines: int = SEGMENT_LINES) -> DataFrame:
+    """Add ``_seg``, a segment id monotone in (timestamp_epoch NULLS FIRST, line_no), to the turns of dialogues.
+
+    Segments are spans of ``segment_seconds``. Where a dialogue has more than ``dense_turns`` turns in
+    one, each second and each ``segment_lines`` lines of it are a segment, so a burst of any size
+    spreads over tasks. The dense spans are broadcast: at most one row per ``dense_turns`` turns.
+    By default that limit is DENSE_TURNS, and tables of up to ONE_TASK_BYTES are spared the count.
+    """
+    span = time_segment("timestamp_epoch", "line_no", segment_seconds, segment_lines)
+    timed = F.col("timestamp_epoch").isNotNull()
+    if dense_turns is None:
+        size = turns._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if size <= ONE_TASK_BYTES:
+            return turns.withColumn("_seg", span)
+        dense_turns = DENSE_TURNS
+    dense = (turns.where(timed).groupBy("dialogue_id", span.alias("_span")).agg(F.count(F.lit(1)).alias("_turns"))
+             .where(F.col("_turns") > dense_turns).select(F.col("dialogue_id").alias("_dense"), "_span"))
+    marked = turns.join(F.broadcast(dense), (F.col("dialogue_id") == F.col("_dense")) & (span == F.col("_span")), "left")
+    block = F.least(F.greatest(F.floor(F.col("line_no") / segment_lines), F.lit(0)), F.lit(_BLOCKS - 1))
+    seg = (F.when(~timed, span).when(F.col("_dense").isNull(), span * segment_seconds * _BLOCKS)
+           .otherwise(F.col("timestamp_epoch") * _BLOCKS + block))
+    return marked.select(*turns.columns, seg.cast("long").alias("_seg"))
+
+
 def with_neighbours(
     df: DataFrame,
     by: Sequence[str],

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.text import char_length
-from parley.operators.neighbours import SEGMENT_SECONDS, time_segment, with_neighbours
+from parley.operators.neighbours import SEGMENT_SECONDS, with_neighbours, with_turn_segments
 
 PAIR_PROMPT = ("### Human:\n", "\n### Assistant:\n")
 
 
-def build_pairs(turns: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def build_pairs(turns: DataFrame, segment_seconds: int = SEGMENT_SECONDS, dense_turns: int | None = None) -> DataFrame:
     """Pair each cleaned turn with the previous surviving turn of its dialogue (n turns give n-1 pairs).
 
     Order is time (NULLs first), then line number; identical repeated rows are separate turns.
     """
     ordered = [F.coalesce(F.col("timestamp_epoch").isNotNull().cast("int"), F.lit(0)),
                F.coalesce("timestamp_epoch", F.lit(0)), F.col("line_no")]
-    seg = time_segment("timestamp_epoch", "line_no", segment_seconds)
-    nb = with_neighbours(turns, ["dialogue_id"], ordered, seg, ["message", "timestamp_epoch"], next_name=None)
+    nb = with_neighbours(with_turn_segments(turns, segment_seconds, dense_turns), ["dialogue_id"], ordered, None,
+                         ["message", "timestamp_epoch"], next_name=None)
     return nb.where(F.col("_prev").isNotNull()).select(
         "dialogue_id",
         "line_no",

@@ -54,6 +54,11 @@ def epoch_seconds(c: str | Column) -> Column:
     return F.when(c.endswith("Z"), F.unix_seconds(parsed))
 
 
+def plain_path(c: str | Column) -> Column:
+    """A path as Spark's file metadata gives it, with its percent codes decoded; a plus stays a plus."""
+    return F.url_decode(F.replace(col_(c), F.lit("+"), F.lit("%2B")))
+
+
 def clean_context(c: str | Column) -> Column:
     """Context text with end-of-utterance marks as spaces and end-of-turn marks as a spaced bar."""
     c = col_(c)

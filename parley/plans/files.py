@@ -72,7 +72,7 @@ def prepare_split_pairs(spark: SparkSession, root: str, out: str | None = None,
     return write_split_pairs(read_turns(spark, root), out or new_work_dir(spark, "split-pairs"), **settings)
 
 
-def write_split_pairs(turns: DataFrame, out: str, seed: int = 42, by: str = "pair", files_per_split: int | None = None,
+def write_split_pairs(turns: DataFrame, out: str, seed: int = 42, by: str = "pair", files_per_split: int | None = 8,
                       compression: str = "none", names=splits.SPLIT_NAMES, max_gap: int = 600, max_chars: int = 7500,
                       segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Raw turns -> cleaned, deduplicated pairs, written as one folder per split under ``out/pairs``.
@@ -80,7 +80,8 @@ def write_split_pairs(turns: DataFrame, out: str, seed: int = 42, by: str = "pai
     Steps: profile blanks, bad timestamps and dialogues; store all pairs once (cutting lineage, so a
     lost executor recomputes from storage) and count the stages over them; replace ``out/pairs`` as
     a whole by the distinct, usable pairs; re-read and verify counts. The stage funnel, profiles and
-    verification are stored under ``out/_reports``. Returns the pairs read back.
+    verification are stored under ``out/_reports``. Each split gets ``files_per_split`` files; None lets them
+    follow Spark's partitions, as very large corpora need. Returns the pairs read back.
     """
     spark = turns.sparkSession
     out = out.rstrip("/")
@@ -169,13 +170,15 @@ def export_training_csv(spark: SparkSession, root: str, out: str | None = None)
     return training_csv.read_training_csv(spark, out, names)
 
 
-def read_training_csv(spark: SparkSession, csv_root: str, caps: dict | None = None) -> DataFrame:
+def read_training_csv(spark: SparkSession, csv_root: str, caps: dict | None = None,
+                      chunk_bytes: int | None = None) -> DataFrame:
     """Exported CSV splits with per-split caps (10,000 train, 2,000 validation, all test).
 
-    All splits found are read; one without a cap raises.
+    All splits found are read; one without a cap raises. Set ``chunk_bytes`` to spread long files over tasks.
     """
     caps = caps or EXPORT_CAPS
-    return training_csv.read_capped(spark, csv_root, {n: caps[n] for n in split_folders.folder_names(spark, csv_root)})
+    return training_csv.read_capped(spark, csv_root, {n: caps[n] for n in split_folders.folder_names(spark, csv_root)},
+                                    chunk_bytes)
 
 
 def verify_export(spark: SparkSession, csv_root: str, names=None) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.functions.text import plain_path
+
 TRAINER_STATE_SCHEMA = (
     "global_step bigint, log_history array<struct<step:bigint, epoch:double, loss:double, eval_loss:double, "
     "learning_rate:double, grad_norm:double>>"
@@ -18,7 +20,7 @@ def read_trainer_states(spark: SparkSession, path: str) -> DataFrame:
     file's modification time. Each file is one multi-line JSON document read with a fixed schema.
     """
     states = spark.read.schema(TRAINER_STATE_SCHEMA).option("multiLine", True).json(path)
-    file_path = F.url_decode(F.col("_metadata.file_path"))
+    file_path = plain_path(F.col("_metadata.file_path"))
     parts = F.split(file_path, "/")
     return states.select(
         F.element_at(parts, -2).alias("run_id"),

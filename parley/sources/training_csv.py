@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators.sampling import first_per_group
+from parley.sources.csv_ranges import read_csv_records
 from parley.sources.split_folders import run_concurrently
 
 CSV_SCHEMA = "full_text string, sample_rank bigint"
@@ -37,19 +38,28 @@ def write_training_csv(transcripts: DataFrame, root: str, names, rows_per_file:
     run_concurrently([write(name) for name in names])
 
 
-def read_training_csv(spark: SparkSession, root: str, names) -> DataFrame:
-    """Read the CSV split folders back as (split, sample_rank, full_text)."""
+def read_training_csv(spark: SparkSession, root: str, names, chunk_bytes: int | None = None) -> DataFrame:
+    """Read the CSV split folders back as (split, sample_rank, full_text).
+
+    Spark reads a file whose values may span lines in one task. That suits the files written here;
+    for long files of other tools set ``chunk_bytes``, and several tasks read ranges of that size.
+    """
     out = None
     for name in names:
-        df = spark.read.schema(CSV_SCHEMA).options(**_READ).csv(f"{root.rstrip('/')}/{name}")
+        folder = f"{root.rstrip('/')}/{name}"
+        if chunk_bytes:
+            parsed = F.from_csv("record", CSV_SCHEMA, {k: str(v) for k, v in {**_READ, "header": False}.items()})
+            df = read_csv_records(spark, folder, chunk_bytes).select(parsed.alias("row")).select("row.*")
+        else:
+            df = spark.read.schema(CSV_SCHEMA).options(**_READ).csv(folder)
         df = df.select(F.lit(name).alias("split"), "sample_rank", "full_text")
         out = df if out is None else out.unionByName(df)
     return out
 
 
-def read_capped(spark: SparkSession, root: str, caps: dict) -> DataFrame:
+def read_capped(spark: SparkSession, root: str, caps: dict, chunk_bytes: int | None = None) -> DataFrame:
     """Per split, the rows with the lowest sample_rank up to its cap (None keeps all); full_text -> text."""
-    rows = read_training_csv(spark, root, list(caps))
+    rows = read_training_csv(spark, root, list(caps), chunk_bytes)
     picked = first_per_group(rows, caps, [F.col("sample_rank"), F.col("full_text")])
     return picked.select("split", "sample_rank", F.col("full_text").alias("text"))
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from parley.session import get_session
 
-TABLES = ("chat_turns", "split_pairs", "chat_transcripts", "model_answers", "train_logs", "dialog_files")
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -33,6 +32,6 @@ def spark():
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for table in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     return con

@@ -107,3 +107,38 @@ def test_tree_ingest_stopped_within_a_batch_resumes_with_the_same_files(spark, m
     assert _lines(spark, sink) == [("one.tsv", 1, "first"), ("three.tsv", 1, "third"), ("two.tsv", 1, "second")]
     batches = {r.dialogue_id: r.batch for r in spark.read.parquet(sink).collect()}
     assert batches["one.tsv"] < batches["two.tsv"] < batches["three.tsv"]
+
+
+def test_a_file_that_cannot_be_read_is_tried_again(spark, monkeypatch):
+    tree, sink, ckpt = _dirs()
+    _put(tree, "a/good.tsv", b"t\ts\ta\tfirst\n")
+    _put(tree, "a/empty.tsv", b"\n")
+    _put(tree, "a/broken.tsv", b"t\ts\ta\tsecond\nt\ts\ta\tthird\n")
+    list_files = files.dialog_files.list_files
+
+    def too_long(*args):
+        """As if the file had lost its end between listing and reading."""
+        return list_files(*args).withColumn("size", F.when(F.col("rel") == "a/broken.tsv", 1000).otherwise(F.col("size")))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files.dialog_files, "list_files", too_long)
+        for _ in range(2):
+            run_until_caught_up(files.start_ingest(spark, tree, sink, ckpt))
+    assert _lines(spark, sink) == [("a/good.tsv", 1, "first")]
+    first = files.unread_files(spark, ckpt).collect()
+    assert [(r.file_path, r.n_failed, r.last_read, r.still_missing) for r in first] == [("a/broken.tsv", 2, None, True)]
+    for _ in range(2):
+        run_until_caught_up(files.start_ingest(spark, tree, sink, ckpt))
+    assert _lines(spark, sink) == [("a/broken.tsv", 1, "second"), ("a/broken.tsv", 2, "third"), ("a/good.tsv", 1, "first")]
+    assert [(r.file_path, r.n_failed, r.still_missing) for r in files.unread_files(spark, ckpt).collect()] == [
+        ("a/broken.tsv", 2, False)]
+
+
+def test_read_failures_stream(spark):
+    landing, sink, ckpt = _dirs()
+    rows = [("a", 2, None), ("b", 1, b""), ("c", 1, None), ("a", 1, b"x"), ("a", 3, None), ("c", 2, b""), ("d", 4, b"x"), ("d", 2, None)]
+    for part in (rows[:3], rows[3:6], rows[6:]):
+        spark.createDataFrame(part, "file_path string, version long, body binary").write.mode("append").parquet(landing)
+        run_until_caught_up(files.start_read_failures(spark, landing, sink, ckpt))
+    assert sorted(map(tuple, spark.read.parquet(sink).collect())) == [
+        ("a", 2, 3, 1, True), ("c", 1, 1, 2, False), ("d", 1, 2, 4, False)]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from time import time_ns
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,8 @@ from parley.session import checkpoint_root, ship_package
 CHUNK_BYTES = 64 * 1024 * 1024
 LISTING_SCHEMA = "path string, rel string, size long"
 CHUNK_COLUMNS = ["rel", "chunk_no", "first_line_no", "data", "failed"]
+# Seconds for which a folder's modification time may still stand for several changes.
+SETTLED = 2
 # Upper bound of read tasks for each core; beyond it a task reads several ranges, one after another.
 RANGE_WAVES = 32
 
@@ -47,11 +50,15 @@ def filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` at any depth, whatever its name: (path, rel, size).
+def walk(spark: SparkSession, root: str, seen: DataFrame | None = None) -> DataFrame:
+    """What lies under ``root`` at any depth, whatever its name: rows (kind, path, rel, size, modified).
 
-    The tree is walked level by level, each folder listed by a task. Every level is checkpointed, so
-    later uses of the result don't list the tree again. A root that doesn't exist raises.
+    The tree is walked level by level, each folder listed by a task. Files and folders have a row
+    each, and every folder that was listed one more of kind ``state`` with its modification time.
+    With these as ``seen`` (path, modified), a later walk lists only folders that have changed since or
+    are new. A folder without a time, as in object stores, or changed within SETTLED seconds of its
+    listing is listed again. Levels are checkpointed, so later uses of the result don't list again. A
+    root that doesn't exist raises.
     """
     from pyarrow import fs as pafs
     ship_package(spark)
@@ -64,22 +71,39 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lfs, _ = filesystem(root)
         for pdf in batches:
-            for folder in pdf["path"]:
+            for folder, known in zip(pdf["path"], pdf["modified"]):
+                time = lfs.get_file_info(folder).mtime_ns
+                if time is not None and known == str(time):
+                    continue
+                settled = time is not None and time < time_ns() - SETTLED * 10**9
                 found = lfs.get_file_info(pafs.FileSelector(folder, recursive=False, allow_not_found=True))
+                kinds = ["folder" if i.type == pafs.FileType.Directory else "file" for i in found]
                 yield pd.DataFrame({
-                    "path": [i.path for i in found], "rel": [i.path[len(base):].lstrip("/") for i in found],
-                    "size": pd.array([i.size for i in found], dtype="Int64"),
-                    "is_dir": [i.type == pafs.FileType.Directory for i in found]})
-
-    folders = spark.createDataFrame([(base,)], "path string")
+                    "kind": [*kinds, "state"], "path": [*(i.path for i in found), folder],
+                    "rel": [*(i.path[len(base):].lstrip("/") for i in found), None],
+                    "size": pd.array([*(i.size for i in found), None], dtype="Int64"),
+                    "modified": [*(None for _ in found), str(time) if settled else None]})
+
+    folders = spark.createDataFrame([(base, None)], "path string, modified string")
+    if seen is not None:
+        seen = seen.select("path", "modified").checkpoint()
+        folders = folders.join(seen, "path", "left_anti").union(seen).repartition(spark.sparkContext.defaultParallelism)
     levels = []
     while not folders.isEmpty():
-        level = folders.mapInPandas(entries, f"{LISTING_SCHEMA}, is_dir boolean").checkpoint()
-        levels.append(level.where(~F.col("is_dir")).drop("is_dir"))
-        folders = level.where("is_dir").select("path").repartition(spark.sparkContext.defaultParallelism)
+        level = folders.mapInPandas(entries, f"kind string, {LISTING_SCHEMA}, modified string").checkpoint()
+        levels.append(level)
+        folders = level.where("kind = 'folder'").select("path", "modified")
+        if seen is not None:
+            folders = folders.join(seen, "path", "left_anti")
+        folders = folders.repartition(spark.sparkContext.defaultParallelism)
     return reduce(DataFrame.unionByName, levels)
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` at any depth, whatever its name: (path, rel, size)."""
+    return walk(spark, root).where("kind = 'file'").select("path", "rel", "size")
+
+
 def _read_range(fs, path: str, size: int, start: int, end: int) -> bytes:
     """Bytes of the lines that start in [start, end) of a file that held ``size`` bytes when listed."""
     block = 1 << 20

@@ -1,6 +1,6 @@
 """Incremental ingest of dialogue files as they land in a folder tree.
 
-Every trigger lists the tree and takes the files whose paths no earlier batch has taken, whatever
+Every trigger lists the folders that have changed and takes the files whose paths no earlier batch has taken, whatever
 their modification times. A batch first stores its list of files beside the checkpoint and then
 parses exactly those files into its own folder of the turns table. A batch that is replayed after a
 stop finds its list and replaces its folder, so no file is missed or parsed into the table twice.
@@ -23,6 +23,7 @@ from parley.streaming.common import overwrite_each_batch, start_with_state_parti
 
 
 _UNREAD = "rel string, batch long"
+_STATES = "path string, modified string, batch long"
 _TAKEN = f"{dialog_files.LISTING_SCHEMA}, batch long"
 
 
@@ -30,13 +31,26 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _take_new_files(spark: SparkSession, tree: str, lists: str, unread: str, batch_id: int) -> DataFrame:
+def _take_new_files(spark: SparkSession, tree: str, folder: str, batch_id: int) -> DataFrame:
     """The stored list of the batch's files, new ones and those unread so far; written now unless an
-    earlier attempt completed it."""
-    own = f"{lists}/batch={batch_id}"
+    earlier attempt completed it.
+
+    Only folders that changed since they were last listed, or that hold unread files, are listed.
+    """
+    own = f"{folder}/files/batch={batch_id}"
     if not exists(spark, f"{own}/_SUCCESS"):
-        taken = _stored(spark, lists, _TAKEN).join(_stored(spark, unread, _UNREAD), ["rel", "batch"], "left_anti")
-        files = dialog_files.list_files(spark, tree).join(taken.where(taken["batch"] < batch_id), "rel", "left_anti")
+        unread = _stored(spark, f"{folder}/unread", _UNREAD)
+        lists = _stored(spark, f"{folder}/files", _TAKEN).where(F.col("batch") < batch_id)
+        taken = lists.join(unread, ["rel", "batch"], "left_anti").select("rel")
+        missing = lists.join(taken, "rel", "left_anti").select(F.regexp_replace("path", "/[^/]*$", "").alias("path")).distinct()
+        states = _stored(spark, f"{folder}/folders", _STATES).where(F.col("batch") < batch_id).groupBy("path").agg(
+            F.max_by("modified", "batch").alias("modified"))
+        seen = states.join(missing.withColumn("again", F.lit(True)), "path", "left").select(
+            "path", F.when(F.col("again").isNull(), F.col("modified")).alias("modified"))
+        found = dialog_files.walk(spark, tree, seen)
+        found.where("kind = 'state'").select("path", "modified").write.mode("overwrite").parquet(
+            f"{folder}/folders/batch={batch_id}")
+        files = found.where("kind = 'file'").join(taken, "rel", "left_anti")
         files.select("path", "rel", "size").write.mode("overwrite").parquet(own)
     return spark.read.schema(dialog_files.LISTING_SCHEMA).parquet(own)
 
@@ -67,21 +81,21 @@ def start_ingest(spark: SparkSession, tree: str, sink: str, checkpoint: str, ava
     """
     ship_package(spark)
     checkpoint_root(spark)
-    lists, unread = (f"{checkpoint.rstrip('/')}/{name}" for name in ("files", "unread"))
+    folder = checkpoint.rstrip("/")
 
     def ingest(tick: DataFrame, batch_id: int) -> None:
         session = tick.sparkSession
-        files = _take_new_files(session, tree, lists, unread, batch_id)
+        files = _take_new_files(session, tree, folder, batch_id)
         if files.isEmpty():
-            remove_own(session, f"{lists}/batch={batch_id}")
+            remove_own(session, f"{folder}/files/batch={batch_id}")
             return
         chunks = dialog_files.read_chunks(session, tree, chunk_bytes, listing=files)
         own = f"{sink.rstrip('/')}/batch={batch_id}"
         dialog_files.parse_turn_lines(chunks).write.mode("overwrite").parquet(own)
-        _note_unread(session, tree, files, session.read.parquet(own), unread, batch_id, chunk_bytes)
+        _note_unread(session, tree, files, session.read.parquet(own), f"{folder}/unread", batch_id, chunk_bytes)
 
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
-    return (clock.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{checkpoint.rstrip('/')}/clock")
+    return (clock.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{folder}/clock")
             .trigger(**trigger_args(available_now, interval)).start())
 
 

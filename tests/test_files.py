@@ -120,6 +120,30 @@ def test_ranges_of_one_file_are_read_by_several_tasks(spark):
     assert len(per_task) > 8 and max(r["count"] for r in per_task) < 8
 
 
+def test_only_changed_folders_are_listed_again(spark):
+    root = tempfile.mkdtemp(prefix="tree-")
+    for rel in ("a/one.tsv", "a/deep/two.tsv", "b/three.tsv"):
+        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+        open(f"{root}/{rel}", "w").close()
+    for folder in (root, f"{root}/a", f"{root}/a/deep", f"{root}/b"):
+        os.utime(folder, (1_700_000_000,) * 2)
+    seen = dialog_files.walk(spark, root).where("kind = 'state'")
+    assert seen.where("modified IS NOT NULL").count() == 4
+    assert dialog_files.walk(spark, root, seen).count() == 0
+    os.makedirs(f"{root}/a/deep/new")
+    open(f"{root}/a/deep/new/four.tsv", "w").close()
+    again = dialog_files.walk(spark, root, seen).collect()
+    assert {r.path for r in again if r.kind == "state"} == {f"{root}/a/deep", f"{root}/a/deep/new"}
+    assert {r.rel for r in again if r.kind == "file"} == {"a/deep/two.tsv", "a/deep/new/four.tsv"}
+
+
+def test_each_split_gets_eight_files(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="pairs-")
+    files.prepare_split_pairs(spark, f"{data_dir}/sf0.01", out)
+    for split in ("train", "val", "test"):
+        assert len([f for f in os.listdir(f"{out}/pairs/split={split}") if f.endswith(".parquet")]) == 8
+
+
 PIECES = [b"a", b"b c", b"\t", b"\n", b"\r\n", b"\r", b" ", b"\xef\xbb\xbf", b"\xff", b"\xe2\x82", b"\xc3\xa9", b"-!-", b"ok"]
 
 

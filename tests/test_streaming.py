@@ -114,14 +114,14 @@ def test_a_file_that_cannot_be_read_is_tried_again(spark, monkeypatch):
     _put(tree, "a/good.tsv", b"t\ts\ta\tfirst\n")
     _put(tree, "a/empty.tsv", b"\n")
     _put(tree, "a/broken.tsv", b"t\ts\ta\tsecond\nt\ts\ta\tthird\n")
-    list_files = files.dialog_files.list_files
+    walk = files.dialog_files.walk
 
     def too_long(*args):
         """As if the file had lost its end between listing and reading."""
-        return list_files(*args).withColumn("size", F.when(F.col("rel") == "a/broken.tsv", 1000).otherwise(F.col("size")))
+        return walk(*args).withColumn("size", F.when(F.col("rel") == "a/broken.tsv", 1000).otherwise(F.col("size")))
 
     with monkeypatch.context() as patch:
-        patch.setattr(files.dialog_files, "list_files", too_long)
+        patch.setattr(files.dialog_files, "walk", too_long)
         for _ in range(2):
             run_until_caught_up(files.start_ingest(spark, tree, sink, ckpt))
     assert _lines(spark, sink) == [("a/good.tsv", 1, "first")]

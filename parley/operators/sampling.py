@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Leading bits of the shuffle key by which rows are counted; a group has at most 2^SHARE_BITS counts.
+SHARE_BITS = 12
+
+
 def shuffle_key(key: str | Column, seed: int) -> Column:
     """A pseudo-random sort key that depends only on (seed, key)."""
     k = F.col(key) if isinstance(key, str) else key
@@ -18,27 +22,33 @@ def sample_capped(df: DataFrame, caps: Mapping[str, int], seed: int = 42, key: s
                   group: str = "split", out: str = "sample_no") -> DataFrame:
     """Per group, exactly min(cap, n) rows without replacement in a seeded shuffled order.
 
-    Each group is a top-``cap`` by the shuffle key (partial top-k per task, then one bounded merge),
-    so the work after the scan is bounded by the cap, not by the table. A per-group ``row_number``
-    filter would be simpler but sends a whole group to one task once the cap exceeds the size Spark
-    limits map-side. Every group needs a cap: numbering an unbounded group would need it in one task.
-    Rows of a group without a cap raise rather than vanish.
+    A first pass over group and key counts rows by the leading bits of their shuffle key, which tells
+    below which value each group holds its cap. One scan then takes the rows up to there, and an exact
+    cut leaves the cap: the work after the scan is bounded by the caps, however many groups there are.
+    Every group needs a cap, and rows of a group without one raise rather than vanish.
     """
     if any(cap is None or cap < 0 for cap in caps.values()):
         raise ValueError("sample_capped needs a non-negative cap for every group")
-    uncapped = df.where(~F.coalesce(F.col(group).isin(*caps), F.lit(False))).select(group).first()
-    if uncapped:
-        raise ValueError(f"no cap for {group} {uncapped[0]!r}")
     h = shuffle_key(key, seed)
-    parts = []
-    for name, cap in caps.items():
-        g = df.where(F.col(group) == name).withColumn("_h", h)
-        parts.append(g.orderBy("_h", key).limit(cap))
-    picked = parts[0]
-    for p in parts[1:]:
-        picked = picked.unionByName(p)
-    w = Window.partitionBy(group).orderBy("_h", key)
-    return picked.withColumn(out, F.row_number().over(w).cast("int")).drop("_h")
+    capped = F.coalesce(F.col(group).isin(*caps), F.lit(False))
+    counts = df.groupBy(F.when(capped, F.shiftright(h, 64 - SHARE_BITS)).alias("share"), F.when(capped, F.col(group)).alias("name")
+                        ).agg(F.count(F.lit(1)).alias("n"), F.first(group).alias("seen")).orderBy("share").collect()
+    last, held = {}, dict.fromkeys(caps, 0)
+    for row in counts:
+        if row.share is None:
+            raise ValueError(f"no cap for {group} {row.seen!r}")
+        if held[row.name] < caps[row.name]:
+            held[row.name] += row.n
+            last[row.name] = row.share
+    wanted = F.lit(False)
+    for name, share in last.items():
+        wanted |= (F.col(group) == name) & (F.shiftright(h, 64 - SHARE_BITS) <= share)
+    order = Window.partitionBy(group).orderBy("_h", key)
+    picked = df.where(wanted).withColumn("_h", h).withColumn(out, F.row_number().over(order).cast("int"))
+    within = F.lit(False)
+    for name in last:
+        within |= (F.col(group) == name) & (F.col(out) <= caps[name])
+    return picked.where(within).drop("_h")
 
 
 def first_per_group(df: DataFrame, caps: Mapping[str, int | None], order: list, group: str = "split") -> DataFrame:

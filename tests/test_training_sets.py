@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from parley.operators.sampling import sample_capped
+from parley.operators.sampling import sample_capped, shuffle_key
 from parley.plans import evaluation, files
 from parley.sources import training_csv
 
@@ -113,3 +113,14 @@ def test_answer_changes_average_retries_and_mirror(spark, answered):
     assert tuple(row) == ("0", "run ls in the terminal", 0.5, 1.0, 0.5)
     (back,) = evaluation.answer_changes(spark, answered, base="tuned", tuned="base").collect()
     assert tuple(back)[2:] == (1.0, 0.5, -0.5)
+
+
+def test_capped_sample_takes_the_lowest_shuffle_keys(spark):
+    rows = spark.createDataFrame([("abc"[i % 7 % 3], f"s{i % 900}") for i in range(1000)], "split string, sample_id string")
+    caps = {"a": 50, "b": 0, "c": 5000, "none": 3}
+    got = sample_capped(rows, caps, seed=9).collect()
+    order = {r.sample_id: r.h for r in rows.select("sample_id", shuffle_key("sample_id", 9).alias("h")).distinct().collect()}
+    held = sorted((r.split, order[r.sample_id], r.sample_id) for r in rows.collect())
+    for split, cap in caps.items():
+        want = [k for s, _, k in held if s == split][:cap]
+        assert [r.sample_id for r in sorted((r for r in got if r.split == split), key=lambda r: r.sample_no)] == want

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from parley.functions.chat import ASSISTANT_HEADER, BEGIN, END_OF_TURN, USER_HEADER, header
 from parley.lexicons import DEFAULT_SYSTEM_PROMPT
-from parley.operators import dialogues
+from parley.operators import clean, conversations, dialogues, impute
 from parley.plans.sqlparts import CLEAN_CONTEXT, CLEAN_RESPONSE, kept_pairs_sql
-from parley.sources.tables import read_split_pairs
+from parley.session import new_work_dir
+from parley.sources.tables import TURN_COLUMNS, read_split_pairs, read_turns
 
 
 def keep_last_turns(spark: SparkSession, root: str, max_turns: int = 5) -> DataFrame:
@@ -94,3 +94,13 @@ def filter_by_turns(spark: SparkSession, root: str, lo: int = 2, hi: int = 15) -
 FILTER_BY_TURNS_SQL = f"WITH {_ASSEMBLED_CTE} SELECT split, dialogue_id, num_turns FROM assembled WHERE num_turns BETWEEN 2 AND 15"
 
 
+def untangle_conversations(spark: SparkSession, root: str, system_prompt: str = "Answer questions about computers.",
+                           max_gap: int = 600) -> DataFrame:
+    """Transcripts of the two-person conversations in the stored turns; no turn is in two of them.
+
+    The turns with their repaired names are stored once under ``spark.checkpoint.dir``, as several steps read them.
+    """
+    turns = read_turns(spark, root).select(*TURN_COLUMNS).dropDuplicates(["dialogue_id", "line_no"])
+    staged = new_work_dir(spark, "named-turns")
+    impute.impute_speakers_and_addressees(clean.clean_turns(turns)).write.parquet(staged)
+    return conversations.render_conversations(conversations.untangle(spark.read.parquet(staged), max_gap), system_prompt)

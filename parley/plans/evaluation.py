@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parley.functions.chat import ASSISTANT_HEADER, DISPLAY_REMOVALS, END_OF_TURN
 from parley.lexicons import RELEVANCE_KEYWORDS
 from parley.operators import evaluate, rouge
+from parley.operators.resampling import mean_interval
 from parley.plans.sqlparts import NON_WS_RE, WS, hits_sql
 from parley.sources.tables import read_answers, read_transcripts
 
@@ -277,3 +278,21 @@ def answer_changes(spark: SparkSession, root: str, base: str = "base", tuned: st
                                            mean_of(tuned).alias("tuned_rouge_l"))
     return (scores.where(F.col("base_rouge_l").isNotNull() & F.col("tuned_rouge_l").isNotNull())
             .withColumn("delta", F.round(F.col("tuned_rouge_l") - F.col("base_rouge_l"), 6)))
+
+
+def tuning_gain_interval(spark: SparkSession, root: str, base: str = "base", tuned: str = "tuned") -> DataFrame:
+    """Mean gain of the tuned model over the base model with a 95% interval, for ROUGE-L and relevance.
+
+    The samples are all that both models answered; a model's value for one is the mean over its
+    distinct answers. An interval that holds 0 means that the gain may be chance.
+    """
+    rows = _all_answers(evaluate.filter_evaluable(_test(spark, root)), spark, root).withColumn(
+        "relevance", evaluate.relevance_flag())
+    gains = []
+    for metric, value in (("rouge_l", "f1"), ("relevance", "relevance")):
+        of_base, of_tuned = (F.avg(F.when(F.col("model") == model, F.col(value))) for model in (base, tuned))
+        gains.append(F.struct(F.lit(metric).alias("metric"), (of_tuned - of_base).alias("delta")))
+    deltas = rows.groupBy("sample_id").agg(F.array(*gains).alias("gains")).select("sample_id", F.inline("gains"))
+    return mean_interval(deltas, "metric", "delta").select(
+        "metric", F.col("n").alias("n_samples"), F.round("mean", 6).alias("mean_delta"),
+        F.col("low").alias("ci_low"), F.col("high").alias("ci_high"))

@@ -41,7 +41,10 @@ _RUNS = "lang string, part int, words array<binary>, size long, keys binary, cou
 
 def pieces_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of ``texts`` and the number of the piece that each lies in."""
-    words = split_words(texts, _MARKS)
+    texts = pa.compute.fill_null(texts, "")
+    _, offsets, data = texts.buffers()
+    marked = pa.py_buffer(_MARKS[np.frombuffer(data or b"", np.uint8)])
+    words = split_words(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, marked], offset=texts.offset))
     ends = np.append(0, np.cumsum(words.end - words.start))
     letters = words.data[~SPACE[words.data]]
     piece = np.cumsum(words.data == 0x0A)[words.start] + words.doc if len(words.start) else words.doc

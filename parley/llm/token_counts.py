@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parley.llm.common import store
 from parley.session import ship_package
 from parley.sources.dialog_files import filesystem
 
@@ -56,18 +57,20 @@ def document_tokens(files: DataFrame, separator: int, id_bytes: int = 2, block_i
                      pa.array([len(ids) - 1 - (ends[-1] if len(ends) else -1)], pa.int64())],
                     ["path", "block", "counts", "rest"])
 
-    scanned = (_blocks(files, id_bytes, block_ids).repartition("path", "block")
-               .mapInArrow(scan, "path string, block long, counts array<long>, rest long"))
+    scanned = store(_blocks(files, id_bytes, block_ids).repartition("path", "block").mapInArrow(
+        scan, "path string, block long, counts array<long>, rest long"), "token-blocks")
     inner = Window.partitionBy("path").orderBy("block")
     before = inner.rowsBetween(Window.unboundedPreceding, -1)
-    closes = F.size("counts") > 0
-    placed = (scanned.withColumn("documents", F.coalesce(F.sum(F.size("counts")).over(before), F.lit(0)))
+    closes = F.col("closed_here") > 0
+    totals = scanned.select("path", "block", F.size("counts").alias("closed_here"), "rest")
+    placed = (totals.withColumn("documents", F.coalesce(F.sum("closed_here").over(before), F.lit(0)))
               .withColumn("closed", F.coalesce(F.max(F.when(closes, F.col("block"))).over(before), F.lit(-1)))
               .withColumn("final", F.lead("block").over(inner).isNull()))
     # Ids that earlier blocks left open: their rests since the last block with a separator.
     since = Window.partitionBy("path", "closed").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     last_rest = F.last(F.when(closes, F.col("rest")), ignorenulls=True).over(before)
-    carried = placed.withColumn("carry", F.coalesce(last_rest, F.lit(0)) + F.coalesce(F.sum("rest").over(since), F.lit(0)))
+    carry = F.coalesce(last_rest, F.lit(0)) + F.coalesce(F.sum("rest").over(since), F.lit(0))
+    carried = placed.withColumn("carry", carry).join(scanned.select("path", "block", "counts"), ["path", "block"])
     whole = F.expr("transform(counts, (n, i) -> named_struct('n', if(i = 0, n + carry, n), 'ended', true))")
     left = F.col("rest") + F.when(closes, 0).otherwise(F.col("carry"))
     tail = F.when(F.col("final") & (left > 0), F.array(F.struct(left.alias("n"), F.lit(False).alias("ended"))))

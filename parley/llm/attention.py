@@ -21,16 +21,20 @@ CLASSES = GROUPS * MEMBERS
 SHARED, FORK = 128, 32
 #: Width of the attention head, and ids in a block; an id sees its block and the one before.
 WIDTH, SPAN = 16, 16
+#: How far batches grow while a task trains; a large one costs half as much an id.
+GROWTH = 16
 #: Class of the input where there is no id. As an id, it follows the vocabulary.
 PAD = CLASSES
 
 
 class Places(NamedTuple):
     """Class of every id (PAD for the one after them), its leaf among those of all shared classes (-1: it has
-    a class of its own), and its frequency."""
+    a class of its own), its frequency, and how many of the first groups hold exactly the ids that begin a word
+    or end a text."""
     of: np.ndarray
     leaf: np.ndarray
     frequency: np.ndarray
+    openers: int
 
 
 class Weights(NamedTuple):
@@ -152,9 +156,13 @@ def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return hit - np.log(np.exp(logits) @ np.ones(logits.shape[1], np.float32))
 
 
-def log_probabilities(w: Weights, places: Places, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log probability of every target given what comes before it; 0 where there is none."""
-    found = np.zeros(targets.shape, np.float32)
+def log_probabilities(w: Weights, places: Places, seen: np.ndarray,
+                      targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability of every target given what comes before it; 0 where there is none.
+
+    The second array has that of the target being any id that begins a word or ends the text.
+    """
+    found, opening = np.zeros(targets.shape, np.float32), np.zeros(targets.shape, np.float32)
     for at in range(0, len(seen), 256):
         part, real = seen[at:at + 256], targets[at:at + 256]
         flat, inputs = np.maximum(real, 0).ravel(), places.of[part]
@@ -162,11 +170,14 @@ def log_probabilities(w: Weights, places: Places, seen: np.ndarray, targets: np.
         head = _attend(w, inputs, part).head
         groups, members = _logits(w, inputs, head, own)
         logs = _log_share(groups, own // MEMBERS) + _log_share(members, own % MEMBERS)
+        shares = np.exp(groups)
+        opens = np.log(shares[:, :places.openers].sum(axis=1)) - np.log(shares.sum(axis=1))
         rare = np.flatnonzero(leaf >= 0)
         branches, leaves = _deep_logits(w, _with_one(head.reshape(-1, WIDTH)[rare]), leaf[rare])
         logs[rare] += _log_share(branches, leaf[rare] // FORK % FORK) + _log_share(leaves, leaf[rare] % FORK)
         found[at:at + 256] = np.where(real >= 0, logs.reshape(real.shape), 0)
-    return found
+        opening[at:at + 256] = np.where(real >= 0, opens.reshape(real.shape), 0)
+    return found, opening
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -243,7 +254,7 @@ def train(w: Weights, places: Places, parts: Iterable[tuple[np.ndarray, np.ndarr
     """One pass over all parts (seen, targets) in turn, the blocks of each in shuffled order.
 
     Steps shrink with the root of their number, so that the pass may be of any length; batches grow
-    to four times ``batch``. Tables with a row for each id or branch take Adagrad steps in the rows that
+    to GROWTH times ``batch``. Tables with a row for each id or branch take Adagrad steps in the rows that
     a batch touches. Returns the weights and how many batches touched each row of those tables.
     """
     w, rng = Weights(*(x.copy() for x in w)), np.random.default_rng(13)
@@ -253,7 +264,7 @@ def train(w: Weights, places: Places, parts: Iterable[tuple[np.ndarray, np.ndarr
     for seen, targets in parts:
         order, at = rng.permutation(len(seen)), 0
         while at < len(order):
-            rows = order[at:at + batch * min(1 + adam.step // 400, 4)]
+            rows = order[at:at + batch * min(1 + adam.step // 50, GROWTH)]
             at += len(rows)
             found = gradients(w, places, seen[rows], targets[rows])
             adam.rate = rate / np.sqrt(1 + adam.step / 100)

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.attention import CLASSES, FORK, PAD, SHARED, Places, Weights, log_probabilities, train, windows
+from parley.llm.attention import CLASSES, FORK, MEMBERS, PAD, SHARED, Places, Weights, log_probabilities, train, windows
 from parley.llm.common import id_remainder, store
 from parley.llm.vocabulary import REMEMBERED, ship_tokenizer
 from parley.llm.words import LOWER, hashes, slices, split_words
@@ -26,8 +25,10 @@ END_ID = 50_256
 NO_ID = END_ID + 1
 #: Weights that are averaged together.
 CHUNK = 8192
-#: Documents whose words are counted and looked up together.
-BLOCK_BITS = 11
+#: Documents, and bytes of their texts, whose words are counted and looked up together.
+BLOCK_ROWS, BLOCK_BYTES = 2048, 1 << 24
+#: Tasks whose weights are added up first; these sums are then added up in turn.
+FAN_IN = 64
 #: Subword ids that a task holds and shuffles at a time while it trains on all of its documents.
 HELD_IDS = 400_000
 #: Share of the word frequencies in the blend.
@@ -65,76 +66,120 @@ def subword_encoder(ranks: Broadcast) -> SubwordEncoder:
     return _ENCODERS[text]
 
 
-class Subwords(NamedTuple):
-    """Ids of texts, each with END_ID after it: ids and size per text, and the number of ids of each word."""
-    ids: np.ndarray
-    sizes: np.ndarray
-    word_ids: np.ndarray
+def encoded(docs: DataFrame, ranks: Broadcast) -> DataFrame:
+    """``docs`` (doc_id, held_out, text) with the subword ids of each text and END_ID after them, and its block.
 
-
-def subwords(texts: pa.Array, encoder: SubwordEncoder) -> Subwords:
-    ids, sizes, word_ids = [], [], []
+    A block is a run of documents of one task, at most BLOCK_ROWS of them, that ends once its texts
+    have BLOCK_BYTES.
+    """
     end = np.array([END_ID], "<u2").tobytes()
-    for text in texts:
-        raw = (text.as_py() or "").encode("utf-8", "surrogatepass").translate(LOWER.tobytes())
-        pieces = list(map(encoder.__getitem__, raw.split()))
-        word_ids.append(np.fromiter(map(len, pieces), np.int64, len(pieces)) // 2)
-        ids.append(b"".join(pieces) + end)
-        sizes.append(len(ids[-1]) // 2)
-    return Subwords(np.frombuffer(b"".join(ids), "<u2"), np.array(sizes), np.concatenate(word_ids))
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, block, rows, size = subword_encoder(ranks), TaskContext.get().partitionId() << 32, 0, 0
+        for batch in batches:
+            for part in slices(batch, 2):
+                ids, blocks = [], []
+                for text in part.column(2):
+                    raw = (text.as_py() or "").encode("utf-8", "surrogatepass").translate(LOWER.tobytes())
+                    ids.append(b"".join(map(encoder.__getitem__, raw.split())) + end)
+                    blocks.append(block)
+                    rows, size = rows + 1, size + len(raw)
+                    if rows == BLOCK_ROWS or size >= BLOCK_BYTES:
+                        block, rows, size = block + 1, 0, 0
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), pa.array(blocks)],
+                                                 ["doc_id", "held_out", "text", "ids", "block"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(encode, f"doc_id {kind}, held_out boolean, text string, ids binary, block long")
 
-def held(found: Iterable[Subwords]) -> Iterator[Subwords]:
-    """The same texts, joined to runs of about HELD_IDS ids."""
+
+def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts of a column and their number in each."""
+    found = [ids.as_py() for ids in column]
+    return np.frombuffer(b"".join(found), "<u2"), np.fromiter(map(len, found), np.int64, len(found)) // 2
+
+
+def held(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and sizes of the texts of all batches, in runs of about HELD_IDS ids."""
     run, size = [], 0
-    for part in found:
-        run.append(part)
-        size += len(part.ids)
-        if size >= HELD_IDS:
-            yield Subwords(*map(np.concatenate, zip(*run)))
-            run, size = [], 0
+    for batch in batches:
+        for part in slices(batch, 0):
+            run.append(joined(part.column(0)))
+            size += len(run[-1][0])
+            if size >= HELD_IDS:
+                yield tuple(map(np.concatenate, zip(*run)))
+                run, size = [], 0
     if run:
-        yield Subwords(*map(np.concatenate, zip(*run)))
+        yield tuple(map(np.concatenate, zip(*run)))
 
 
-def classify(counts: np.ndarray, begins: np.ndarray) -> Places:
-    """The commonest ids are classes of their own; the rest share classes, beginnings of words apart from others.
+def classify(counts: np.ndarray, opens: np.ndarray) -> Places:
+    """The commonest ids are classes of their own; the rest share classes.
 
-    A shared class has its part of the occurrences and of the ids, so none has more than about twice the mean.
+    Ids that begin a word or end a text (``opens``) fill the first groups of classes and all others the
+    rest, so that the groups alone tell how likely a word is to end. A shared class has its part of
+    the occurrences and of the ids, so none has more than about twice the mean.
     """
     order = np.argsort(-counts, kind="stable")
     order = np.concatenate(([END_ID], order[order != END_ID]))
     of, leaf, single = np.full(len(counts) + 1, PAD), np.full(len(counts), -1), CLASSES - SHARED
     of[order[:single]] = np.arange(single)
     smooth, rest, first = counts + 1.0, order[single:], single
-    n_begins = int(np.clip(round(SHARED * begins[rest].mean()), 1, SHARED - 1))
-    for own, n in ((rest[begins[rest]], n_begins), (rest[~begins[rest]], SHARED - n_begins)):
+    own_openers = int(opens[order[:single]].sum())
+    fitting = np.arange(MEMBERS - own_openers % MEMBERS, SHARED, MEMBERS)
+    share = opens[rest].mean()
+    n_opening = int(fitting[np.maximum(share / fitting, (1 - share) / (SHARED - fitting)).argmin()])
+    for own, n in ((rest[opens[rest]], n_opening), (rest[~opens[rest]], SHARED - n_opening)):
         part = smooth[own] / smooth[own].sum() + 1 / max(len(own), 1)
         k = np.minimum((np.cumsum(part) - part) * n / 2, n - 1).astype(np.int64)
         of[own] = first + k
         leaf[own] = (first - single + k) * FORK**2 + np.arange(len(own)) - np.searchsorted(k, k)
         first += n
-    return Places(of, leaf, smooth / smooth.sum())
+    opening = np.concatenate((opens[order[:single]], np.arange(SHARED) < n_opening))
+    number = np.empty(CLASSES + 1, np.int64)
+    number[np.argsort(~opening, kind="stable")] = np.arange(CLASSES)
+    number[PAD] = PAD
+    return Places(number[of], leaf, smooth / smooth.sum(), (own_openers + n_opening) // MEMBERS)
 
 
-def id_counts(docs: DataFrame, ranks: Broadcast) -> np.ndarray:
+def id_counts(docs: DataFrame) -> np.ndarray:
     """How often every id occurs in the training documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = subword_encoder(ranks), np.zeros(END_ID + 1, np.int64)
-        for batch in batches:
-            for part in slices(batch, 0):
-                total += np.bincount(subwords(part.column(0), encoder).ids, minlength=END_ID + 1)
+        total = np.zeros(END_ID + 1, np.int64)
+        for ids, _ in held(batches):
+            total += np.bincount(ids, minlength=END_ID + 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
-    found = (docs.where("NOT held_out").select("text").mapInArrow(count, "id long, n long")
+    found = (docs.where("NOT held_out").select("ids").mapInArrow(count, "id long, n long")
              .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(END_ID + 1)
     counts[found["id"].to_numpy(np.int64)] = found["n"]
     return counts
 
 
-def train_everywhere(docs: DataFrame, ranks: Broadcast, places: Places) -> Weights:
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of ``moved`` and ``times`` over consecutive rows of equal place and part, one row held at a time."""
+    names, key, sums = ["place", "part", "moved", "times"], None, None
+
+    def row() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(pa.array([k], pa.int64()) for k in key), *(
+            pa.array([x.astype(np.float32).tobytes()], pa.binary()) for x in sums)], names)
+
+    for batch in batches:
+        for *now, moved, times in zip(*(column.to_pylist() for column in batch.columns)):
+            values = np.array([np.frombuffer(x, np.float32) for x in (moved, times)], np.float64)
+            if now == key:
+                sums += values
+            else:
+                if key:
+                    yield row()
+                key, sums = now, values
+    if key:
+        yield row()
+
+
+def train_everywhere(docs: DataFrame, places: Places) -> Weights:
     """Every task trains the same start on all documents of its own, and the weights are averaged.
 
     Rows of single ids and branches count as often as a task has trained them.
@@ -142,13 +187,13 @@ def train_everywhere(docs: DataFrame, ranks: Broadcast, places: Places) -> Weigh
     start = Weights.start(places)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, n = subword_encoder(ranks), 0
+        n = 0
 
         def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             nonlocal n
-            for found in held(subwords(part.column(0), encoder) for batch in batches for part in slices(batch, 0)):
-                n += len(found.ids)
-                yield windows(found.ids, found.sizes, END_ID, NO_ID)[:2]
+            for ids, sizes in held(batches):
+                n += len(ids)
+                yield windows(ids, sizes, END_ID, NO_ID)[:2]
 
         weights, touched = train(start, places, parts())
         if n:
@@ -156,22 +201,23 @@ def train_everywhere(docs: DataFrame, ranks: Broadcast, places: Places) -> Weigh
             times += [np.repeat(t, w[0].size) for t, w in zip(touched, weights[-3:])]
             times = np.concatenate(times)
             moved = (weights.flat() - start.flat()) * times
-            edges = [at for at in range(0, len(times), CHUNK) if times[at:at + CHUNK].any()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(edges, pa.int64()), *(pa.array([x[at:at + CHUNK].tobytes() for at in edges], pa.binary())
-                                                for x in (moved, times))], ["place", "moved", "times"])
-
-    def average(rows: pa.Table) -> pa.Table:
-        moved, times = (sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for x in rows[name])
-                        for name in ("moved", "times"))
-        mean = (moved / np.maximum(times, 1)).astype(np.float32)
-        return pa.table({"place": rows["place"][:1], "moved": pa.array([mean.tobytes()], pa.binary())})
-
-    mean = (docs.where("NOT held_out").select("text").mapInArrow(learn, "place long, moved binary, times binary")
-            .groupBy("place").applyInArrow(average, "place long, moved binary").toPandas())
+            part = TaskContext.get().partitionId() // FAN_IN
+            for at in range(0, len(times), CHUNK):
+                if times[at:at + CHUNK].any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([at]), pa.array([part]), *(pa.array([x[at:at + CHUNK].tobytes()], pa.binary())
+                                                             for x in (moved, times))],
+                        ["place", "part", "moved", "times"])
+
+    columns = "place long, part long, moved binary, times binary"
+    sums = docs.where("NOT held_out").select("ids").mapInArrow(learn, columns)
+    for part in (F.col("part"), F.lit(0).cast("long")):
+        sums = (sums.withColumn("part", part).repartition("place", "part").sortWithinPartitions("place", "part")
+                .mapInArrow(add_up, columns))
     weights = start.flat()
-    for place, moved in zip(mean["place"], mean["moved"]):
-        weights[place:place + CHUNK] += np.frombuffer(moved, np.float32)
+    for row in sums.toLocalIterator():
+        moved, times = (np.frombuffer(x, np.float32) for x in (row.moved, row.times))
+        weights[row.place:row.place + CHUNK] += moved / np.maximum(times, 1)
     return start.filled(weights)
 
 
@@ -196,6 +242,22 @@ def words_by_block(docs: DataFrame) -> DataFrame:
     return docs.select("block", "held_out", "text").mapInArrow(count, "block long, word long, n long")
 
 
+def word_probabilities(weights: Weights, places: Places, ids: np.ndarray,
+                       sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability of every word, and of the end of every text, given all before it.
+
+    A word is its ids and then any id that begins another word or ends the text. That one of
+    these comes is counted with the word before, so the next word is given it.
+    """
+    seen, targets, place = windows(ids, sizes, END_ID, NO_ID)
+    logs, opening = (x.ravel()[place].astype(np.float64) for x in log_probabilities(weights, places, seen, targets))
+    first = np.flatnonzero(places.of[ids] < places.openers * MEMBERS)
+    ended = ids[first] == END_ID
+    found = np.add.reduceat(logs, first) - opening[first]
+    found[~ended] += opening[first[1:]][~ended[:-1]]
+    return found[~ended], found[ended]
+
+
 def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder: int = 0) -> DataFrame:
     """Log10 probability of every document under the language model, beside that of a word-frequency baseline.
 
@@ -204,8 +266,9 @@ def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder:
     are held out; all others are learned from, each word of them counted. ``ranks_file`` is a
     byte-level rank file of 50,256 tokens.
 
-    The probability of a word is a blend of its share in the training words and of its subword ids
-    under the attention model, each id given the 16 to 31 before it. Returns doc_id, held_out, n_tokens,
+    The probability of a word is a blend of its share in the training words and of what the attention
+    model gives its subword ids and the end of the word after them, each id given the 16 to 31 before
+    it; the probabilities of all words and the end of the text add up to at most 1 at every place. Returns doc_id, held_out, n_tokens,
     n_known (tokens with training count c > 0), train_tokens (N), base_score (sum of
     log10((c + 0.1) / (N + 0.1 (V + 1))), V distinct training tokens) and score. Words are counted by
     64-bit hashes. Null and empty texts are an end alone; repeated rows are scored alike; an empty
@@ -213,13 +276,15 @@ def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder:
     """
     ship_package(docs.sparkSession)
     ranks = ship_tokenizer(docs.sparkSession, ranks_file)
-    blocks = store(docs.select("doc_id", "text", (id_remainder(F.col("doc_id"), mod) == remainder).alias("held_out"),
-                               F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")), "blocks")
+    own_rows = docs.select("doc_id", (id_remainder(F.col("doc_id"), mod) == remainder).alias("held_out"), "text")
+    blocks = store(encoded(own_rows, ranks), "blocks")
+    opens = np.zeros(END_ID + 1, bool)
     with open(ranks_file, encoding="utf-8") as file:
-        tokens = {int(rank): base64.b64decode(token) for token, rank in map(str.split, filter(str.strip, file))}
-    begins = np.array([tokens.get(i, b"").startswith(b" ") for i in range(END_ID + 1)])
-    places = classify(id_counts(blocks, ranks), begins)
-    weights = train_everywhere(blocks, ranks, places)
+        for token, rank in map(str.split, filter(str.strip, file)):
+            opens[int(rank)] = base64.b64decode(token).startswith(b" ")
+    opens[END_ID] = True
+    places = classify(id_counts(blocks), opens)
+    weights = train_everywhere(blocks, places)
 
     counted = words_by_block(blocks)
     words = store(counted.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
@@ -240,18 +305,13 @@ def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder:
             with np.errstate(divide="ignore"):
                 return np.logaddexp(np.log(BLEND * c / max(n, 1)), np.log(1 - BLEND) + attention) / np.log(10)
 
-        encoder, ends = subword_encoder(ranks), count(np.array([END_HASH]))[0]
+        ends = count(np.array([END_HASH]))[0]
         columns: list[list[np.ndarray]] = [[], [], [], []]
-        for batch in texts.select(["text"]).combine_chunks().to_batches():
+        for batch in texts.select(["text", "ids"]).combine_chunks().to_batches():
             for part in slices(batch, 0):
                 own = split_words(part.column(0), LOWER)
                 c = count(hashes(own)[0])
-                found = subwords(part.column(0), encoder)
-                seen, targets, place = windows(found.ids, found.sizes, END_ID, NO_ID)
-                logs = log_probabilities(weights, places, seen, targets).ravel()[place]
-                last = np.cumsum(found.sizes) - 1
-                summed = np.concatenate([[0.0], np.cumsum(np.delete(logs, last), dtype=np.float64)])
-                edge = np.concatenate([[0], np.cumsum(found.word_ids)])
+                word_logs, end_logs = word_probabilities(weights, places, *joined(part.column(1)))
                 size = len(part)
 
                 def total_of(values: np.ndarray, end: np.ndarray | float) -> np.ndarray:
@@ -260,7 +320,7 @@ def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder:
                 base = np.log10((np.append(c, ends) + 0.1) / (n + 0.1 * (v + 1)))
                 for column, values in zip(columns, (
                         total_of(np.ones(len(c)), 1), total_of(c > 0, ends > 0), total_of(base[:-1], base[-1]),
-                        total_of(blend(c, np.diff(summed[edge])), blend(ends, logs[last])))):
+                        total_of(blend(c, word_logs), blend(ends, end_logs)))):
                     column.append(values)
         tokens, in_training, base_score, own_score = (np.concatenate(x) for x in columns)
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"],

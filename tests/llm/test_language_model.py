@@ -1,6 +1,7 @@
 import re
 import zlib
 from collections import Counter
+from itertools import product
 from math import log10
 
 import numpy as np
@@ -8,15 +9,16 @@ import pytest
 
 from parley.llm import queries
 from parley.llm.attention import GROUPS, MEMBERS, SPAN, Rows, Weights, gradients, log_probabilities, train, windows
-from parley.llm.language_model import classify, score_documents
+from parley.llm.language_model import END_ID, classify, score_documents, word_probabilities
 from parley.llm.vocabulary import tokenizer_file
 
 
 IDS = 50_257
 
 
-def made_model(rng):
-    places = classify(rng.integers(1, 9, IDS).astype(float), rng.random(IDS) < 0.6)
+def made_model(rng, counts=None, opens=None):
+    places = classify(rng.integers(1, 9, IDS).astype(float) if counts is None else counts,
+                      rng.random(IDS) < 0.6 if opens is None else opens)
     start = Weights.start(places)
     w = start.filled(start.flat() + rng.normal(0, 0.2, start.flat().size))
     w.own[IDS] = 0
@@ -30,11 +32,12 @@ def softmax(logits):
 
 def test_windows_score_each_id_once_from_what_precedes_it():
     rng = np.random.default_rng(0)
-    (places, w), sizes = made_model(rng), np.array([1, 3 * SPAN + 5, SPAN, 2])
+    opens = rng.random(IDS) < 0.6
+    (places, w), sizes = made_model(rng, opens=opens), np.array([1, 3 * SPAN + 5, SPAN, 2])
     ids = rng.integers(0, IDS, sizes.sum())
     ids[::3] = np.flatnonzero(places.leaf < 0)[:len(ids[::3])]
     seen, targets, place = windows(ids, sizes, end=0, pad=IDS)
-    got = log_probabilities(w, places, seen, targets).ravel()[place]
+    got, opening = (x.ravel()[place] for x in log_probabilities(w, places, seen, targets))
     query, key, value = (x[places.of] + own for x, own in zip((w.query, w.key, w.value), np.split(w.own, 3, axis=1)))
     rare, begin = places.leaf >= 0, 0
     for size in sizes:
@@ -54,6 +57,7 @@ def test_windows_score_each_id_once_from_what_precedes_it():
             every = every[places.of[:-1]] * share
             assert every.sum() == pytest.approx(1, abs=1e-3)
             assert got[begin + t] == pytest.approx(np.log(every[text[t]]), abs=1e-3)
+            assert opening[begin + t] == pytest.approx(np.log(every[opens].sum()), abs=1e-3)
         begin += size
 
 
@@ -65,10 +69,25 @@ def test_every_id_of_the_context_and_every_target_counts():
     seen, targets, _ = windows(texts.ravel(), np.full(4000, 2), end=0, pad=IDS)
     w, _ = train(Weights.start(places), places, [(seen, targets)] * 3)
     seen, targets, place = windows(np.array([a, x, b, x, a, y, b, y]), np.full(4, 2), end=0, pad=IDS)
-    ax, bx, ay, by = log_probabilities(w, places, seen, targets).ravel()[place][1::2]
+    ax, bx, ay, by = log_probabilities(w, places, seen, targets)[0].ravel()[place][1::2]
     assert ax > bx + 1 and by > ay + 1
 
 
+@pytest.mark.parametrize("before", [[], [7, 9, 9, 8]])
+def test_probabilities_of_all_next_words_sum_to_one(before):
+    """Of all ids only four and the end occur: 7 and 8 begin words, 9 and 10 go on."""
+    counts, opens = np.zeros(IDS), np.zeros(IDS, bool)
+    counts[[7, 8, 9, 10, END_ID]] = 1e12, 2e12, 1e11, 2e11, 1e12
+    opens[[7, 8, END_ID, *range(100, 30_000)]] = True
+    places, w = made_model(np.random.default_rng(5), counts, opens)
+    words = [[first, *rest] for n in range(7) for first in (7, 8) for rest in product((9, 10), repeat=n)]
+    texts = [before + word + [END_ID] for word in words] + [before + [END_ID]]
+    of_words, of_ends = word_probabilities(w, places, np.concatenate(texts), np.array(list(map(len, texts))))
+    skip = sum(i in (7, 8) for i in before)
+    next_words = of_words[:len(words) * (skip + 1)].reshape(len(words), -1)[:, -1]
+    assert np.exp(next_words).sum() + np.exp(of_ends[-1]) == pytest.approx(1, abs=1e-3)
+
+
 def test_gradients():
     rng = np.random.default_rng(1)
     places, w = made_model(rng)
@@ -83,7 +102,7 @@ def test_gradients():
         for step in (0.02, -0.02):
             moved = [x.copy() for x in w]
             moved[k][at] += step
-            loss.append(-log_probabilities(Weights(*moved), places, seen, targets).sum(dtype=np.float64) / 90)
+            loss.append(-log_probabilities(Weights(*moved), places, seen, targets)[0].sum(dtype=np.float64) / 90)
         assert g[at] == pytest.approx((loss[0] - loss[1]) / 0.04, rel=0.05, abs=1e-4)
 
 

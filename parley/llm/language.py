@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.llm.common import id_remainder
+from parley.llm.common import SALTS, id_remainder
 from parley.llm.words import slices
 from parley.session import ship_package
 
@@ -23,6 +23,11 @@ ROWS, LANDMARKS = 400, 60
 COLUMN_BITS = 18
 #: Signs of text that are compared at a time.
 PIECE = 400
+#: A text to learn from that is longer than LEARNED_PIECES pieces gives that many, evenly spread over all of it.
+LEARNED_PIECES = 50
+LEARNED = f"""if(length(text) > {PIECE * LEARNED_PIECES}, array_join(transform(
+    sequence(0, {LEARNED_PIECES - 1}),
+    i -> substring(text, cast(i * (length(text) - {PIECE}L) div {LEARNED_PIECES - 1} AS int) + 1, {PIECE})), ' '), text)"""
 #: Characters of a long text that are prepared at a time.
 PART = 40_000
 #: n-gram lengths blended in the kernel.
@@ -152,17 +157,21 @@ def predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[
 def identify_languages(docs: DataFrame, mod: int = 3, remainder: int = 1) -> DataFrame:
     """doc_id, held_out, lang_pred and score (0 to 1) of every document.
 
-    Learns from text and non-null ``lang`` of a bounded number of documents per language, never
+    Learns from text and non-null ``lang`` of at most ROWS documents per language, never
     from those whose crc32(doc_id as text) mod ``mod`` is ``remainder`` (held_out). Only the text
     enters a prediction. Texts that are null or have no letter are ``und`` with score 0, and so are
     all texts when there is nothing to learn from. Repeated rows are predicted alike; an empty table
     gives an empty result.
     """
     ship_package(docs.sparkSession)
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    order = F.xxhash64("doc_id"), "doc_id"
+    salt = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(SALTS))
     usable = docs.where(F.col("lang").isNotNull() & (id_remainder(F.col("doc_id"), mod) != remainder))
-    chosen = usable.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= ROWS)
-    sample = (docs.select(F.col("doc_id").alias("_id"), "text").join(F.broadcast(chosen), F.col("_id") == F.col("doc_id"))
+    chosen = usable.select("doc_id", "lang", salt.alias("salt"))
+    for group in (["lang", "salt"], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= ROWS)
+    sample = (docs.select(F.col("doc_id").alias("_id"), F.expr(LEARNED).alias("text")).join(F.broadcast(chosen), F.col("_id") == F.col("doc_id"))
               .where("text IS NOT NULL").orderBy("lang", "turn").select("text", "lang").toPandas())
     model = fit(sample["text"].tolist(), sample["lang"].tolist())
 

@@ -23,6 +23,8 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 SEED = 42
 #: Largest part of a posting list that one task compares with another part.
 PART = 4096
+#: Postings that a task compares at a time, in whole lists or parts.
+COMPARED = 1 << 18
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -105,6 +107,25 @@ def _near(codes: np.ndarray, runs: np.ndarray, distance: int) -> tuple[np.ndarra
     return forest(np.concatenate(left), np.concatenate(right))
 
 
+def runs_of_cells(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Sorted rows in tables of about ``size`` rows; rows with equal values in the first three columns stay together."""
+    held, n = [], 0
+    for batch in batches:
+        if n >= size and len(batch):
+            rows = pa.Table.from_batches([*held, batch])
+            names = np.stack([rows.column(i).to_numpy() for i in range(3)])
+            new = np.flatnonzero((names[:, 1:] != names[:, :-1]).any(axis=0)) + 1
+            if len(new):
+                yield rows.slice(0, new[-1])
+                rows = rows.slice(new[-1])
+            held, n = rows.to_batches(), len(rows)
+        else:
+            held.append(batch)
+            n += len(batch)
+    if n:
+        yield pa.Table.from_batches(held)
+
+
 def link_codes(codes: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that connect the distinct fingerprints in ``code`` at most ``distance`` bits apart.
 
@@ -123,13 +144,11 @@ def link_codes(codes: DataFrame, distance: int) -> DataFrame:
     cells = split_large_groups(postings, "key", "code", PART)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        if not rows:
-            return
-        key, cell_a, cell_b, code = (c.to_numpy() for c in pa.Table.from_batches(rows).columns)
-        new = (np.diff(key) != 0) | (np.diff(cell_a) != 0) | (np.diff(cell_b) != 0)
-        a, b = _near(code.view(np.uint64), np.concatenate(([0], np.cumsum(new))), distance)
-        yield pa.RecordBatch.from_arrays([pa.array(code[a]), pa.array(code[b])], ["a", "b"])
+        for rows in runs_of_cells(batches, COMPARED):
+            key, cell_a, cell_b, code = (c.to_numpy() for c in rows.columns)
+            new = (np.diff(key) != 0) | (np.diff(cell_a) != 0) | (np.diff(cell_b) != 0)
+            a, b = _near(code.view(np.uint64), np.concatenate(([0], np.cumsum(new))), distance)
+            yield pa.RecordBatch.from_arrays([pa.array(code[a]), pa.array(code[b])], ["a", "b"])
 
     return (cells.select("key", "cell_a", "cell_b", "code").repartition("key", "cell_a", "cell_b")
             .sortWithinPartitions("key", "cell_a", "cell_b")

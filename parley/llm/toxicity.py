@@ -16,6 +16,8 @@ from parley.llm.words import LOWER, hashes, split_words
 PREFIXES = (4, 5, 6)
 #: Terms in the model at most, and factors of each term's interactions.
 TERMS, FACTORS = 1024, 4
+#: Terms, the commonest of toxic texts, that are tested in pairs, and pairs that add their terms at most.
+PAIRED, PAIRS = 2048, 256
 
 
 class FactorizationMachine(NamedTuple):
@@ -52,21 +54,45 @@ def _presence(doc: np.ndarray, term: np.ndarray, terms: np.ndarray, n: int) -> n
 def select_terms(doc: np.ndarray, term: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Terms whose presence depends on the label beyond chance, by a likelihood-ratio test.
 
-    The threshold grows with the number of terms tested, so that rare words don't slip in.
+    The threshold grows with the number of terms tested, so that rare words don't slip in. Terms that
+    tell more together than either does alone are taken too, such as a group's name and a verb that
+    clean texts have one at a time.
     """
     terms, at = np.unique(term, return_inverse=True)
     n1, n0 = label.sum(), (1 - label).sum()
     a = np.bincount(at, label[doc], len(terms))
-    b = np.bincount(at, minlength=len(terms)) - a
-    share = (a + b) / (n1 + n0)
+    gain = _gain(a, np.bincount(at, minlength=len(terms)) - a, n1, n0)
+    best = np.argsort(-gain, kind="stable")[:TERMS]
+    best = best[gain[best] > 2 * np.log(max(len(terms), 2))]
+    common = np.sort(np.argsort(-a, kind="stable")[:PAIRED])
+    together = common[_pairs(_presence(doc, term, terms[common], len(label)), label, gain[common])]
+    return terms[np.union1d(best, together)]
+
 
+def _gain(a: np.ndarray, b: np.ndarray, n1: float, n0: float) -> np.ndarray:
+    """Likelihood ratio of labels and presence in ``a`` of n1 toxic and ``b`` of n0 clean texts."""
     def fit(k, n, p):
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.where(k > 0, k * np.log(p), 0) + np.where(n > k, (n - k) * np.log1p(-p), 0)
 
-    gain = 2 * (fit(a, n1, a / n1) + fit(b, n0, b / n0) - fit(a, n1, share) - fit(b, n0, share))
-    best = np.argsort(-gain, kind="stable")[:TERMS]
-    return np.sort(terms[best[gain[best] > 2 * np.log(max(len(terms), 2))]])
+    share = (a + b) / (n1 + n0)
+    return 2 * (fit(a, n1, a / n1) + fit(b, n0, b / n0) - fit(a, n1, share) - fit(b, n0, share))
+
+
+def _pairs(x: np.ndarray, label: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Columns of the presence rows ``x`` whose joint presence marks toxic texts better than either alone."""
+    toxic, clean, found = x[label == 1], x[label == 0], [np.empty((3, 0))]
+    least = 2 * np.log(max(x.shape[1] ** 2 / 2, 2))
+    for at in range(0, x.shape[1], 256):
+        a, b = (rows[:, at:at + 256].T @ rows for rows in (toxic, clean))
+        i, j = np.nonzero(a * len(clean) > b * len(toxic))
+        i, j = i[at + i < j], j[at + i < j]
+        more = _gain(a[i, j].astype(float), b[i, j].astype(float), len(toxic), len(clean)) - np.maximum(
+            alone[at + i], alone[j])
+        found.append(np.stack([more, at + i, j])[:, more > least])
+    more, i, j = np.hstack(found)
+    best = np.argsort(-more, kind="stable")[:PAIRS]
+    return np.union1d(i[best], j[best]).astype(np.int64)
 
 
 def fit(sets: list[np.ndarray], label: np.ndarray, steps: int = 400) -> FactorizationMachine:

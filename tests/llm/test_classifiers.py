@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from parley.llm import queries
+from parley.llm.language import LEARNED, LEARNED_PIECES, PIECE
 from parley.llm.language import fit as fit_languages
 from parley.llm.language import identify_languages
 from parley.llm.language import predict as name_languages
@@ -33,6 +34,23 @@ def test_held_out_accuracy(spark, tables, name, label, least):
     assert (truth.predicted == truth[label]).mean() >= least
 
 
+def test_most_toxic_documents_are_found(spark, data_dir):
+    rows = queries.toxicity(spark, f"{data_dir}/sf0.1").where("held_out").toPandas()
+    truth = rows.merge(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").toPandas(), on="doc_id")
+    assert truth.predicted[truth.toxic == 1].mean() >= 0.86 and truth.predicted[truth.toxic == 0].mean() <= 0.01
+
+
+def test_terms_that_matter_only_together():
+    """Half of the toxic texts have both terms and half neither; every clean text has one of them."""
+    rng, pair = np.random.default_rng(6), np.array([2**32 - 2, 2**32 - 1])
+    label = np.repeat([1.0, 0.0], [100, 300])
+    sets = [np.unique(np.concatenate([rng.choice(900, 40, replace=False), rng.integers(1000, 2**31, 30), own]))
+            for own in [pair, pair[:0]] * 50 + [pair[:1], pair[1:]] * 150]
+    model = fit_toxicity([s.astype(np.uint32) for s in sets], label)
+    both, *alone = predict(model, np.stack([np.isin(model.terms, t) for t in (pair, pair[:1], pair[1:])]).astype(np.float32))
+    assert set(pair) <= set(model.terms.tolist()) and both > 0.5 > max(alone)
+
+
 def test_held_out_languages(spark, tables):
     rows = queries.languages(spark, tables).toPandas()
     truth = rows[rows.held_out].merge(spark.read.parquet(f"{tables}/documents.parquet").toPandas(), on="doc_id")
@@ -69,6 +87,13 @@ def test_languages_with_many_letters():
     assert name_languages(model, [text(n) for n in names])[0] == names
 
 
+def test_long_texts_to_learn_from_are_read_to_their_end(spark):
+    text = "a" * 30_000 + "b" * 30_000 + "c" * 400
+    got = spark.createDataFrame([(text,), ("short",), (None,)], "text string").selectExpr(LEARNED).collect()
+    assert [r[0] for r in got[1:]] == ["short", None]
+    assert got[0][0].endswith("c" * 400) and len(got[0][0]) == LEARNED_PIECES * (PIECE + 1) - 1 and "b" * 400 in got[0][0]
+
+
 def test_near_copies_with_other_labels_are_learned_from():
     rng, insult = np.random.default_rng(4), 2**32 - 1
     clean = [np.unique(rng.integers(0, 2**31, 40)).astype(np.uint32) for _ in range(60)]

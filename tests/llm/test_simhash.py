@@ -1,11 +1,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from parley.llm.components import components
-from parley.llm.simhash import drop_near_duplicates, fingerprint, index_keys, link_codes, near_duplicates
+from parley.llm.simhash import drop_near_duplicates, fingerprint, index_keys, link_codes, near_duplicates, runs_of_cells
 
 
 def plain_components(nodes, links):
@@ -78,3 +80,12 @@ def test_different_texts_with_one_id(make_docs):
     docs = make_docs([base, base + " ", "another text", "a third text", "a  third text"])
     docs = docs.selectExpr("CASE doc_id WHEN 2 THEN 1 WHEN 3 THEN 1 ELSE doc_id END AS doc_id", "text")
     assert sorted(r.text for r in drop_near_duplicates(docs).collect()) == sorted([base, "another text", "a third text"])
+
+
+def test_lists_are_read_a_few_at_a_time_and_never_cut():
+    key = np.repeat(np.arange(40), np.arange(40) % 7 + 1)
+    table = pa.table({"key": key, "a": key * 0, "b": key * 0, "code": np.arange(len(key))})
+    parts = list(runs_of_cells(iter(table.to_batches(max_chunksize=3)), 10))
+    assert pa.concat_tables(parts).equals(table) and 5 < len(parts)
+    keys = [set(p["key"].to_pylist()) for p in parts]
+    assert all(a.isdisjoint(b) for a, b in zip(keys, keys[1:])) and list(runs_of_cells(iter([]), 10)) == []

@@ -204,6 +204,17 @@ def _row_sums(keys: np.ndarray, rows: np.ndarray) -> Rows:
     return Rows(at, _sums(place, flat, len(at)).reshape(len(at), *rows.shape[1:]))
 
 
+def _row_products(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> Rows:
+    """Sum of the outer products of the rows of ``left`` and ``right`` for each key."""
+    order = np.argsort(keys, kind="stable")
+    keys, left, right = keys[order], left[order], right[order]
+    begin = np.flatnonzero(np.diff(keys, prepend=-1))
+    values = np.empty((len(begin), left.shape[1], right.shape[1]), np.float32)
+    for i, (a, b) in enumerate(zip(begin.tolist(), [*begin[1:].tolist(), len(keys)])):
+        np.dot(left[a:b].T, right[a:b], out=values[i])
+    return Rows(keys[begin], values)
+
+
 def gradients(w: Weights, places: Places, ids: np.ndarray, targets: np.ndarray) -> list[np.ndarray | Rows]:
     """Gradients of the mean negative log probability of the targets."""
     seen = places.of[ids]
@@ -216,22 +227,24 @@ def gradients(w: Weights, places: Places, ids: np.ndarray, targets: np.ndarray)
     d_members[at, flat % MEMBERS] -= 1
     d_groups *= real
     d_members *= real
-    error = np.zeros((len(flat), GROUPS, MEMBERS), np.float32)
-    error[at, flat // MEMBERS] = d_members
-    error = error.reshape(-1, CLASSES)
     inputs, everything = seen[:, SPAN:].ravel(), seen.ravel()
     d_last = _sums(inputs * GROUPS + flat // MEMBERS, d_members, (CLASSES + 1) * GROUPS).reshape(w.last.shape)
-    d_head = error @ w.out.T + d_groups @ w.out_group.T
+    head, d_head, d_out = own.head.reshape(-1, WIDTH), d_groups @ w.out_group.T, np.zeros_like(w.out)
+    order = np.argsort(flat // MEMBERS, kind="stable")
+    for g, rows in enumerate(np.split(order, np.searchsorted(flat[order] // MEMBERS, np.arange(1, GROUPS)))):
+        columns, d = slice(g * MEMBERS, (g + 1) * MEMBERS), d_members[rows]
+        d_head[rows] += d @ w.out[:, columns].T
+        d_out[:, columns] = head[rows].T @ d
     leaf = places.leaf[np.maximum(targets, 0)].ravel()
     rare = np.flatnonzero((leaf >= 0) & (targets.ravel() >= 0))
-    leaf, head, deep = leaf[rare], _with_one(own.head.reshape(-1, WIDTH)[rare]), []
-    for logits, table, node, hit in zip(_deep_logits(w, head, leaf), (w.branch, w.leaf),
+    leaf, with_one, deep = leaf[rare], _with_one(head[rare]), []
+    for logits, table, node, hit in zip(_deep_logits(w, with_one, leaf), (w.branch, w.leaf),
                                         (leaf // FORK**2, leaf // FORK), (leaf // FORK % FORK, leaf % FORK)):
         d = _softmax(logits)
         d[np.arange(len(hit)), hit] -= 1
         d *= real[rare]
         d_head[rare] += (table[node][:, :-1] @ d[:, :, None])[:, :, 0]
-        deep.append(_row_sums(node, head[:, :, None] * d[:, None]))
+        deep.append(_row_products(node, with_one, d))
     share = own.weight * (seen != PAD)[:, None, :] / own.total
     d_head = d_head.reshape(own.head.shape)
     d_score = d_head @ own.value.transpose(0, 2, 1)
@@ -245,8 +258,8 @@ def gradients(w: Weights, places: Places, ids: np.ndarray, targets: np.ndarray)
     d_own.values[d_own.at == len(places.of) - 1] = 0
     by_class = _sums(places.of[d_own.at], d_own.values)
     return [*(by_class[:, k:k + WIDTH] for k in range(0, 3 * WIDTH, WIDTH)), by_distance.astype(np.float32),
-            _sums(inputs, d_groups), own.head.reshape(-1, WIDTH).T @ d_groups,
-            d_last, own.head.reshape(-1, WIDTH).T @ error, *deep, d_own]
+            _sums(inputs, d_groups), head.T @ d_groups,
+            d_last, d_out, *deep, d_own]
 
 
 def train(w: Weights, places: Places, parts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = 0.025,

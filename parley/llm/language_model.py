@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parley.llm.attention import CLASSES, FORK, MEMBERS, PAD, SHARED, Places, Weights, log_probabilities, train, windows
 from parley.llm.common import id_remainder, store
 from parley.llm.vocabulary import REMEMBERED, ship_tokenizer
-from parley.llm.words import LOWER, hashes, slices, split_words
+from parley.llm.words import LOWER, Words, hashes, slices
 from parley.session import ship_package
 
 #: How the rank file's tokenizer splits text; fixed by its vocabulary.
@@ -33,8 +33,6 @@ FAN_IN = 64
 HELD_IDS = 400_000
 #: Share of the word frequencies in the blend.
 BLEND = 0.1
-#: Stands for the end of a text among word hashes.
-END_HASH = np.uint64(0)
 
 
 class SubwordEncoder(dict):
@@ -67,7 +65,10 @@ def subword_encoder(ranks: Broadcast) -> SubwordEncoder:
 
 
 def encoded(docs: DataFrame, ranks: Broadcast) -> DataFrame:
-    """``docs`` (doc_id, held_out, text) with the subword ids of each text and END_ID after them, and its block.
+    """The subword ids of each text of ``docs`` (doc_id, held_out, text) with END_ID after them, and its block.
+
+    The ids stand for the text from here on: equal words have equal ids and the first id of a word
+    tells where it begins.
 
     A block is a run of documents of one task, at most BLOCK_ROWS of them, that ends once its texts
     have BLOCK_BYTES.
@@ -86,11 +87,11 @@ def encoded(docs: DataFrame, ranks: Broadcast) -> DataFrame:
                     rows, size = rows + 1, size + len(raw)
                     if rows == BLOCK_ROWS or size >= BLOCK_BYTES:
                         block, rows, size = block + 1, 0, 0
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), pa.array(blocks)],
-                                                 ["doc_id", "held_out", "text", "ids", "block"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(ids, pa.binary()), pa.array(blocks)],
+                                                 ["doc_id", "held_out", "ids", "block"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(encode, f"doc_id {kind}, held_out boolean, text string, ids binary, block long")
+    return docs.mapInArrow(encode, f"doc_id {kind}, held_out boolean, ids binary, block long")
 
 
 def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +222,14 @@ def train_everywhere(docs: DataFrame, places: Places) -> Weights:
     return start.filled(weights)
 
 
-def words_by_block(docs: DataFrame) -> DataFrame:
+def split_ids(ids: np.ndarray, places: Places) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word and each end of a text begins among the ids, and a hash of its ids."""
+    first = np.flatnonzero(places.of[ids] < places.openers * MEMBERS)
+    after = np.append(first[1:], len(ids))
+    return first, hashes(Words(ids.view(np.uint8), 2 * first, 2 * after, first, len(first)))[0]
+
+
+def words_by_block(docs: DataFrame, places: Places) -> DataFrame:
     """(block, word, n): every distinct word hash of a block with its occurrences in training documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,32 +238,30 @@ def words_by_block(docs: DataFrame) -> DataFrame:
             for a, b in zip(edges, edges[1:]):
                 found, known = [np.empty(0, np.uint64)], [np.empty(0)]
                 for part in slices(batch.slice(a, b - a), 2):
+                    ids, sizes = joined(part.column(2))
+                    first, word = split_ids(ids, places)
                     learn = 1.0 - part.column(1).to_numpy(zero_copy_only=False)
-                    words = split_words(part.column(2), LOWER)
-                    found += [hashes(words)[0], np.full(len(part), END_HASH)]
-                    known += [learn[words.doc], learn]
+                    found.append(word)
+                    known.append(np.repeat(learn, sizes)[first])
                 word, at = np.unique(np.concatenate(found), return_inverse=True)
                 n = np.bincount(at, np.concatenate(known), len(word)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(word), block[a] if b > a else 0)),
                                                   pa.array(word.view(np.int64)), pa.array(n)], ["block", "word", "n"])
 
-    return docs.select("block", "held_out", "text").mapInArrow(count, "block long, word long, n long")
+    return docs.select("block", "held_out", "ids").mapInArrow(count, "block long, word long, n long")
 
 
-def word_probabilities(weights: Weights, places: Places, ids: np.ndarray,
-                       sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log probability of every word, and of the end of every text, given all before it.
+def word_probabilities(weights: Weights, places: Places, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Natural log probability of every word and every end of a text given all before it.
 
     A word is its ids and then any id that begins another word or ends the text. That one of
     these comes is counted with the word before, so the next word is given it.
     """
     seen, targets, place = windows(ids, sizes, END_ID, NO_ID)
     logs, opening = (x.ravel()[place].astype(np.float64) for x in log_probabilities(weights, places, seen, targets))
-    first = np.flatnonzero(places.of[ids] < places.openers * MEMBERS)
-    ended = ids[first] == END_ID
-    found = np.add.reduceat(logs, first) - opening[first]
-    found[~ended] += opening[first[1:]][~ended[:-1]]
-    return found[~ended], found[ended]
+    first, _ = split_ids(ids, places)
+    after = np.where(ids[first] == END_ID, 0, np.append(opening[first[1:]], 0))
+    return np.add.reduceat(logs, first) - opening[first] + after
 
 
 def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder: int = 0) -> DataFrame:
@@ -286,7 +292,7 @@ def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder:
     places = classify(id_counts(blocks), opens)
     weights = train_everywhere(blocks, places)
 
-    counted = words_by_block(blocks)
+    counted = words_by_block(blocks, places)
     words = store(counted.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     n, v = words.where("total > 0").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
     known = counted.select("block", "word").join(words.where("total > 0"), "word")
@@ -301,27 +307,18 @@ def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder:
             at = np.minimum(np.searchsorted(word, hashed), len(word) - 1)
             return np.where(word[at] == hashed, total[at], 0)
 
-        def blend(c: np.ndarray, attention: np.ndarray) -> np.ndarray:
-            with np.errstate(divide="ignore"):
-                return np.logaddexp(np.log(BLEND * c / max(n, 1)), np.log(1 - BLEND) + attention) / np.log(10)
-
-        ends = count(np.array([END_HASH]))[0]
         columns: list[list[np.ndarray]] = [[], [], [], []]
-        for batch in texts.select(["text", "ids"]).combine_chunks().to_batches():
+        for batch in texts.select(["ids"]).combine_chunks().to_batches():
             for part in slices(batch, 0):
-                own = split_words(part.column(0), LOWER)
-                c = count(hashes(own)[0])
-                word_logs, end_logs = word_probabilities(weights, places, *joined(part.column(1)))
-                size = len(part)
-
-                def total_of(values: np.ndarray, end: np.ndarray | float) -> np.ndarray:
-                    return np.bincount(own.doc, values, size) + end
-
-                base = np.log10((np.append(c, ends) + 0.1) / (n + 0.1 * (v + 1)))
-                for column, values in zip(columns, (
-                        total_of(np.ones(len(c)), 1), total_of(c > 0, ends > 0), total_of(base[:-1], base[-1]),
-                        total_of(blend(c, word_logs), blend(ends, end_logs)))):
-                    column.append(values)
+                ids, sizes = joined(part.column(0))
+                first, hashed = split_ids(ids, places)
+                doc, c = np.repeat(np.arange(len(sizes)), sizes)[first], count(hashed)
+                with np.errstate(divide="ignore"):
+                    own = np.logaddexp(np.log(BLEND * c / max(n, 1)),
+                                       np.log(1 - BLEND) + word_probabilities(weights, places, ids, sizes)) / np.log(10)
+                base = np.log10((c + 0.1) / (n + 0.1 * (v + 1)))
+                for column, values in zip(columns, (np.ones(len(c)), c > 0, base, own)):
+                    column.append(np.bincount(doc, values, len(sizes)))
         tokens, in_training, base_score, own_score = (np.concatenate(x) for x in columns)
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"],
                          "n_tokens": tokens.astype(np.int64), "n_known": in_training.astype(np.int64),

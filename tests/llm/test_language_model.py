@@ -82,10 +82,10 @@ def test_probabilities_of_all_next_words_sum_to_one(before):
     places, w = made_model(np.random.default_rng(5), counts, opens)
     words = [[first, *rest] for n in range(7) for first in (7, 8) for rest in product((9, 10), repeat=n)]
     texts = [before + word + [END_ID] for word in words] + [before + [END_ID]]
-    of_words, of_ends = word_probabilities(w, places, np.concatenate(texts), np.array(list(map(len, texts))))
+    found = word_probabilities(w, places, np.concatenate(texts), np.array(list(map(len, texts))))
     skip = sum(i in (7, 8) for i in before)
-    next_words = of_words[:len(words) * (skip + 1)].reshape(len(words), -1)[:, -1]
-    assert np.exp(next_words).sum() + np.exp(of_ends[-1]) == pytest.approx(1, abs=1e-3)
+    next_words = found[:len(words) * (skip + 2)].reshape(len(words), -1)[:, skip]
+    assert np.exp(next_words).sum() + np.exp(found[-1]) == pytest.approx(1, abs=1e-3)
 
 
 def test_gradients():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, erfc, exp, log, pi, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +16,10 @@ from parley.llm.components import components
 from parley.llm.links import forest
 from parley.session import ship_package
 
-#: Trees, vectors aimed at per leaf, and half the width of the overlap at a split in standard deviations.
-TREES, LEAF, OVERLAP = 6, 1000, 0.12
+#: Vectors aimed at per leaf, and half the width of the overlap at a split in standard deviations.
+LEAF, OVERLAP = 1000, 0.12
+#: Share of pairs at the threshold that no leaf may hold together; trees are added until fewer are missed.
+MISSED = 0.03
 #: Vectors that the split points are estimated from; every vector is indexed.
 SAMPLE = 10_000
 #: Levels whose nodes have a split point of their own, if the sample has enough vectors there.
@@ -39,9 +42,27 @@ class Tree(NamedTuple):
         return row, node
 
 
+def levels(total: int) -> int:
+    """Splits from the root to a leaf in a tree of ``total`` vectors."""
+    return max(0, int(np.ceil(np.log2(max(total, 1) / LEAF))))
+
+
+def trees_needed(depth: int, threshold: float) -> int:
+    """Trees of ``depth`` levels in which all but MISSED of the pairs at cosine ``threshold`` meet.
+
+    Along a random direction the two vectors of such a pair lie about g standard deviations apart, g
+    normal with variance 2 - 2 * threshold. A median split parts them if they lie on either side of its overlap.
+    """
+    apart = sqrt(max(2 - 2 * threshold, 1e-12))
+    z = 2 * OVERLAP / apart
+    beyond = 2 * apart * (exp(-z * z / 2) / sqrt(2 * pi) - z * erfc(z / sqrt(2)) / 2)
+    alone = 1 - max(1 - beyond / sqrt(2 * pi), 0.5) ** depth
+    return max(2, ceil(log(MISSED) / log(alone))) if alone > 1e-9 else 1
+
+
 def grow(sample: np.ndarray, total: int, seed: int) -> Tree:
     """A tree of random directions with median splits, deep enough for ``total`` vectors."""
-    depth = max(0, int(np.ceil(np.log2(max(total, 1) / LEAF))))
+    depth = levels(total)
     directions = np.random.default_rng(seed).normal(size=(sample.shape[1], depth))
     directions /= np.maximum(np.linalg.norm(directions, axis=0), 1e-12)
     seen, node, cuts = sample @ directions, np.zeros(len(sample), np.int64), []
@@ -115,10 +136,10 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def link_vectors(vectors: DataFrame, threshold: float, trees: int = TREES) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float, trees: int | None = None) -> DataFrame:
     """Links among distinct vectors (id, copies, embedding): rows (id, n_links, root), to be summed by id.
 
-    Vectors meet in the leaves of ``trees`` trees. A pair is counted in the first leaf that it
+    Vectors meet in the leaves of ``trees`` trees, by default as many as their number calls for. A pair is counted in the first leaf that it
     shares, with the number of copies of the other vector; ``root`` ties the vector to the others
     linked in that leaf. Large leaves are cut into parts that meet pairwise in different tasks.
     """
@@ -126,7 +147,7 @@ def link_vectors(vectors: DataFrame, threshold: float, trees: int = TREES) -> Da
     total, width = vectors.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").toArrow().column(0)
     sample = unit_rows(drawn.combine_chunks(), width or 1)
-    grown = [grow(sample, total, seed) for seed in range(trees)] if total else []
+    grown = [grow(sample, total, seed) for seed in range(trees or trees_needed(levels(total), threshold))] if total else []
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,14 +193,14 @@ def link_vectors(vectors: DataFrame, threshold: float, trees: int = TREES) -> Da
             .mapInArrow(compare, "id long, n_links long, root long"))
 
 
-def near_vectors(embeddings: DataFrame, threshold: float = 0.95, trees: int = TREES) -> DataFrame:
+def near_vectors(embeddings: DataFrame, threshold: float = 0.95, trees: int | None = None) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
     Two vectors are linked when the index finds them and their cosine in double precision is at
     least ``threshold``. n_links counts the other vectors linked directly, component_id is the
     smallest vec_id that links reach, itself included, and kept marks the vector with that id.
-    Equal vectors are always linked and indexed once, under a hash of the vector, so ids may repeat or be null. Vectors that are null, empty, zero or hold null
-    or non-finite components link with nothing; shorter vectors count as padded with zeros. An empty
+    Equal vectors are always linked and indexed once, under a hash of the vector, so ids may repeat or
+    be null. Vectors that are null, empty, zero or hold null or non-finite components link with nothing; shorter vectors count as padded with zeros. An empty
     table gives an empty result. ``embeddings`` needs vec_id (bigint) and embedding (array of float
     or double); other columns are ignored.
     """

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from parley.llm.embeddings import near_vectors
+from parley.llm.embeddings import grow, levels, near_vectors, trees_needed
 from tests.llm.test_simhash import plain_components
 
 
@@ -44,3 +44,20 @@ def test_repeated_and_null_ids(spark):
     got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert sorted((r.vec_id or 0, r.n_links, r.component_id) for r in got) == [
         (0, 1, 3), (1, 0, 1), (1, 1, 1), (2, 1, 1), (3, 1, 3)]
+
+
+@pytest.mark.parametrize("total", [50_000, 10**8, 10**10])
+def test_pairs_at_the_threshold_meet_in_trees_of_any_depth(total):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    side = rng.normal(size=x.shape)
+    side -= (side * x).sum(1, keepdims=True) * x
+    y = 0.95 * x + np.sqrt(1 - 0.95**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    met = np.zeros(len(x), bool)
+    trees = trees_needed(levels(total), 0.95)
+    for seed in range(trees):
+        tree = grow(x, total, seed)
+        (a, leaf_a), (b, leaf_b) = tree.leaves(x), tree.leaves(y)
+        met[np.intersect1d(a + leaf_a * len(x), b + leaf_b * len(x)) % len(x)] = True
+    assert met.mean() >= 0.93

@@ -1,5 +1,5 @@
 from parley.llm import queries
-from parley.llm.exact_dedup import copy_groups, drop_copies
+from parley.llm.exact_dedup import copy_groups, drop_copies, mark_possible_repeats, repeat_filter
 from tests.compare import assert_same
 
 
@@ -15,8 +15,15 @@ def test_groups(make_docs):
 
 def test_small_filter_changes_nothing(make_docs):
     docs = make_docs([str(i % 40) for i in range(100)])
-    assert sorted(copy_groups(docs, bits=64).collect()) == sorted(copy_groups(docs).collect())
-    assert drop_copies(docs, bits=64).count() == 40
+    assert sorted(copy_groups(docs, words=2).collect()) == sorted(copy_groups(docs).collect())
+    assert drop_copies(docs, words=2).count() == 40
+
+
+def test_only_repeated_keys_fill_the_filter(spark):
+    rows = spark.range(200_000).selectExpr("id", "if(id < 1000, id div 2, id) AS key")
+    marked = mark_possible_repeats(rows, "key", repeat_filter(rows, "key", 256), 256)
+    assert marked.where("id < 1000 AND NOT may_repeat").count() == 0
+    assert marked.where("may_repeat").count() < 10_000
 
 
 def test_drop_keeps_one_row_and_all_columns(make_docs):

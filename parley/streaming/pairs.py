@@ -4,10 +4,11 @@ A new turn changes only the pairs around it: usable pairs span at most ``max_gap
 batch looks at the stored turns that lie so close to its own, builds their pairs with and without the
 new turns, and stores the difference. A late turn thereby takes back the pair that it parts.
 
-The store holds three logs, one folder per batch in each. ``turns`` has the cleaned turns, ``changes``
-the pairs gained (n > 0) and lost (n < 0) with the dialogue that holds them, and ``pairs`` the row
-that now stands for each changed pair of texts, or none. A batch reads only earlier folders and
-replaces its own, so one that is repeated after a stop leaves the same rows.
+The store holds three logs. ``turns`` has the cleaned turns, ``changes`` the pairs gained (n > 0) and
+lost (n < 0) with the dialogue that holds them, and ``pairs`` the row that now stands for each changed
+pair of texts, or none. A batch reads only what earlier ones have stored and replaces its own part, so
+one that is repeated after a stop leaves the same rows. The parts are merged as batches add up: changes
+that cancel out go, and so do rows that a later one has replaced.
 """
 
 from __future__ import annotations
@@ -18,25 +19,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parley.functions.text import char_length
 from parley.operators import clean, pairs, splits
-from parley.sources.split_folders import exists
+from parley.streaming import runs
 from parley.streaming.common import trigger_args
 from parley.streaming.turns import read_turn_stream
 
 #: Stored turns lie in one folder per period of so many seconds; a batch reads only the periods around its turns.
 PERIOD = 30 * 86_400
 
-_TURNS = "dialogue_id string, line_no bigint, message string, timestamp_epoch bigint, batch bigint, period bigint"
+_TURNS = "dialogue_id string, line_no bigint, message string, timestamp_epoch bigint, period bigint"
 _MEMBER = ("context", "response", "dialogue_id", "line_no", "time_gap_seconds")
-_CHANGES = ("context string, response string, dialogue_id string, line_no bigint, time_gap_seconds bigint, n bigint, "
-            "batch bigint")
 _PAIRS = "context string, response string, dialogue_id string, line_no bigint, time_gap_seconds bigint, batch bigint"
+_CHANGES = "context string, response string, dialogue_id string, line_no bigint, time_gap_seconds bigint, n bigint"
 
 
-def _log(spark: SparkSession, store: str, name: str, schema: str, before: int | None = None) -> DataFrame:
-    """The rows that the batches ``before`` a given one (by default all) have stored in a log."""
-    path = f"{store}/{name}"
-    rows = spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
-    return rows if before is None else rows.where(F.col("batch") < before)
+def _net(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_MEMBER).agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """The row that the last batch has stored for each pair of texts."""
+    return rows.groupBy("context", "response").agg(
+        F.max_by(F.struct("dialogue_id", "line_no", "time_gap_seconds", "batch"), "batch").alias("row")).select(
+        "context", "response", "row.*")
+
+
+def _by_period(turns: DataFrame) -> DataFrame:
+    """Rows of a period together, so that few files arise; a period with many rows takes several tasks."""
+    return turns.hint("rebalance", "period")
 
 
 def _usable(turns: DataFrame, max_gap: int, max_chars: int) -> DataFrame:
@@ -54,14 +63,13 @@ def pair_changes(new: DataFrame, stored: DataFrame, max_gap: int = 600, max_char
     close = stored.withColumn("_span", span).join(near, ["dialogue_id", "_span"], "left_semi").select(*new.columns)
     after = _usable(close.unionByName(new), max_gap, max_chars).select(*_MEMBER, F.lit(1).alias("n"))
     before = _usable(close, max_gap, max_chars).select(*_MEMBER, F.lit(-1).alias("n"))
-    return after.unionByName(before).groupBy(*_MEMBER).agg(F.sum("n").alias("n")).where("n != 0")
+    return _net(after.unionByName(before))
 
 
 def standing_pairs(changes: DataFrame, changed: DataFrame) -> DataFrame:
     """For each (context, response) in ``changed``, the first member left after all ``changes``, or nulls if none is."""
     texts = changed.select("context", "response").distinct()
-    members = (changes.join(texts, ["context", "response"], "left_semi").groupBy(*_MEMBER).agg(F.sum("n").alias("n"))
-               .where("n > 0"))
+    members = _net(changes.join(texts, ["context", "response"], "left_semi")).where("n > 0")
     best = pairs.dedupe_pairs(members).drop("n_copies")
     return texts.join(best, ["context", "response"], "left").select(*_MEMBER)
 
@@ -73,21 +81,25 @@ def start_split_pairs(spark: SparkSession, landing: str, store: str, checkpoint:
     store = store.rstrip("/")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+        session, own, earlier = batch.sparkSession, (batch_id, batch_id + 1), runs.covering(batch_id)
+        turns, changes, standing = (f"{store}/{name}" for name in ("turns", "changes", "pairs"))
+        runs.merge(session, turns, _TURNS, batch_id, _by_period, ("period",))
+        runs.merge(session, changes, _CHANGES, batch_id, _net)
+        runs.merge(session, standing, _PAIRS, batch_id, _latest)
         # a turn without a time is in no usable pair and sorts before all others
         new = clean.clean_turns(batch).where("timestamp_epoch IS NOT NULL").select(
             "dialogue_id", "line_no", "message", "timestamp_epoch", F.floor(F.col("timestamp_epoch") / PERIOD).alias("period"))
-        own = f"{store}/turns/batch={batch_id}"
-        new.repartition("period").write.mode("overwrite").partitionBy("period").parquet(own)
-        new = _log(session, store, "turns", _TURNS).where(F.col("batch") == batch_id).drop("batch")
+        _by_period(new).write.mode("overwrite").partitionBy("period").parquet(runs.folder(turns, *own))
+        new = runs.read(session, turns, _TURNS, [own])
         reach = F.array(*[F.floor((F.col("timestamp_epoch") + d) / PERIOD) for d in (-2 * max_gap - 2, 0, 2 * max_gap + 2)])
         periods = [p for p, in new.select(F.explode(reach)).distinct().collect()]
-        stored = _log(session, store, "turns", _TURNS, batch_id).where(F.col("period").isin(periods))
+        stored = runs.read(session, turns, _TURNS, earlier).where(F.col("period").isin(periods))
         pair_changes(new.drop("period"), stored, max_gap, max_chars).write.mode("overwrite").parquet(
-            f"{store}/changes/batch={batch_id}")
-        changes = _log(session, store, "changes", _CHANGES, batch_id + 1)
-        standing_pairs(changes, changes.where(F.col("batch") == batch_id)).write.mode("overwrite").parquet(
-            f"{store}/pairs/batch={batch_id}")
+            runs.folder(changes, *own))
+        changed = runs.read(session, changes, _CHANGES, [own])
+        every = runs.read(session, changes, _CHANGES, [*earlier, own])
+        standing_pairs(every, changed).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            runs.folder(standing, *own))
 
     return (read_turn_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(update)
             .option("checkpointLocation", checkpoint).trigger(**trigger_args(available_now, interval)).start())
@@ -95,9 +107,8 @@ def start_split_pairs(spark: SparkSession, landing: str, store: str, checkpoint:
 
 def current_pairs(spark: SparkSession, store: str, seed: int = 42) -> DataFrame:
     """The distinct pairs as they now stand, with prompt text and split: what the split job gives for all turns so far."""
-    latest = (_log(spark, store.rstrip("/"), "pairs", _PAIRS).groupBy("context", "response")
-              .agg(F.max_by(F.struct("dialogue_id", "line_no", "time_gap_seconds"), "batch").alias("row"))
-              .select("context", "response", "row.*").where("dialogue_id IS NOT NULL"))
+    log = f"{store.rstrip('/')}/pairs"
+    latest = _latest(runs.read(spark, log, _PAIRS, runs.stored(spark, log))).drop("batch").where("dialogue_id IS NOT NULL")
     length = (char_length("context") + char_length("response")).cast("int")
     full = pairs.format_pair_prompt(latest).withColumn("combined_length", length)
     return splits.assign_splits(full, seed=seed).select(

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from parley.operators import corpus, splits
-from parley.streaming import pairs
+from parley.streaming import pairs, runs
 from parley.streaming.common import run_until_caught_up
 from parley.streaming.turns import TURN_SCHEMA
 
@@ -77,3 +77,23 @@ def test_a_batch_stopped_halfway_is_repeated(spark, stream, monkeypatch):
         with pytest.raises(Exception, match="stopped before"):
             stream(rows[1::2])
     assert stream([]) == _in_one_pass(spark, rows)
+
+
+def test_many_batches_are_read_from_few_merged_runs(spark, stream, monkeypatch):
+    monkeypatch.setattr(runs, "FAN", 2)
+    read = runs.read
+    most = []
+    monkeypatch.setattr(runs, "read", lambda *args: most.append(len(args[3])) or read(*args))
+    rows = [_turn("ab"[i % 2], i, 40 * i, ["ls works", "try sudo", "it fails"][i % 3]) for i in range(27)]
+    random.Random(4).shuffle(rows)
+    for i in range(9):
+        got = stream(rows[3 * i:3 * i + 3])
+    assert got == _in_one_pass(spark, rows)
+    assert max(most) <= 4
+
+
+def test_runs_cover_every_batch_once():
+    for end in (0, 1, 15, 16, 17, 4095, 4096, 70_000):
+        found = runs.covering(end)
+        assert [a for a, _ in found] + [end] == [0] + [b for _, b in found]
+        assert len(found) <= 15 * 5 and all((b - a) in (1, 16, 256, 4096, 65_536) and a % (b - a) == 0 for a, b in found)

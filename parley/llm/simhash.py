@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     Documents are linked when their fingerprints differ in at most ``distance`` bits; component_id
     is the smallest doc_id that links reach, itself included. Null and wordless texts have
     fingerprint 0 and are linked like any other. Ids that repeat give a row each; a document with a
-    null id has the component of its fingerprint. ``docs`` needs doc_id and text.
+    null id has the component of its fingerprint. An empty table gives an empty result. ``docs`` needs
+    doc_id and text.
     """
     return _grouped(docs, shingle, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
@@ -184,7 +185,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     """``docs`` without those that have a near-duplicate with a smaller doc_id in their group.
 
     Columns are kept as they are. Documents with a null id stay. Of different texts with one id, only
-    those with such a near-duplicate go.
+    those with such a near-duplicate go. An empty table stays empty.
     """
     drop = _grouped(docs, shingle, distance).where(F.col("doc_id") != F.col("component_id")).select(
         F.col("doc_id").alias("_dropped"), F.col("text_hash").alias("_text_hash")).distinct()

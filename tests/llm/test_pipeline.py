@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from parley.llm.common import store
@@ -25,3 +26,14 @@ def test_stages(spark, tables):
 def test_run_is_the_stages_in_turn(spark, tables):
     assert corpus_pipeline.run(spark, tables).columns == [
         "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+
+
+def test_odd_documents_pass_all_stages(spark, tables, make_docs):
+    """Made-up rows: no text, no source, a repeated row; then no rows at all."""
+    good = spark.read.parquet(f"{tables}/documents.parquet").select(*make_docs([]).columns).limit(20)
+    odd = make_docs([None, "", "short"], sources=[None, "a", None]).withColumn("doc_id", F.col("doc_id") + 10**9)
+    for docs in (good.union(odd).union(odd), good.limit(0)):
+        n = docs.count()
+        for _, stage in corpus_pipeline.STAGES:
+            docs = store(stage(spark, docs, tables), "test")
+        assert (docs.count() > 0) == (n > 0)

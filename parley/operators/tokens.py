@@ -6,13 +6,19 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parley.session import ship_package
 
+#: Bytes of text encoded at once. The tokenizer needs about a hundred times as much while it works.
+ENCODED_BYTES = 1 << 18
+
+
 def default_vocabulary() -> str | None:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names, if it is set."""
     folder = os.environ.get("TOKENIZER_DIR")
@@ -27,10 +33,33 @@ def _load(definition: str):
     return tokenizer
 
 
+def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Runs of ``texts`` with at most ``size`` bytes in all; a longer text is a run of its own."""
+    start = held = 0
+    for at, n in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        if at > start and held + n > size:
+            yield texts.slice(start, at - start)
+            start = at
+            held = 0
+        held += n
+    yield texts.slice(start)
+
+
+def encode_texts(tokenizer, batches: Iterator[pa.Array], size: int = ENCODED_BYTES) -> Iterator[pa.StructArray]:
+    """(token_ids, n_tokens) of every text, nulls for a null one, handed on after every ``size`` bytes of text."""
+    for batch in batches:
+        for part in _slices(batch, size):
+            texts = part.to_pylist()
+            found = iter(tokenizer.encode_batch_fast([t for t in texts if t is not None], add_special_tokens=False))
+            ids = pa.array([None if t is None else np.array(next(found).ids, np.int32) for t in texts], pa.list_(pa.int32()))
+            yield pa.StructArray.from_arrays([ids, pc.list_value_length(ids)], ["token_ids", "n_tokens"])
+
+
 def tokenize(df: DataFrame, vocabulary: str, text: str = "full_text") -> DataFrame:
     """Add token_ids (array<int>) and n_tokens from a tokenizer JSON file of the driver's machine.
 
-    The file (a few MB) is broadcast, loads once per Python worker and encodes whole Arrow batches.
+    The file (a few MB) is broadcast and loads once per Python worker, which encodes a few texts at a
+    time: its memory depends on the longest text, not on the number of rows.
     """
     ship_package(df.sparkSession)
     with open(vocabulary, encoding="utf-8") as file:
@@ -38,18 +67,9 @@ def tokenize(df: DataFrame, vocabulary: str, text: str = "full_text") -> DataFra
     out_type = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType())),
                              T.StructField("n_tokens", T.IntegerType())])
 
-    @F.pandas_udf(out_type)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tok = _load(definition.value)
-        for s in batches:
-            present = s.notna()
-            ids = [None] * len(s)
-            texts = s[present].tolist()
-            if texts:
-                for i, enc in zip(s.index[present], tok.encode_batch(texts, add_special_tokens=False)):
-                    ids[s.index.get_loc(i)] = enc.ids
-            yield pd.DataFrame({"token_ids": ids,
-                                "n_tokens": [None if x is None else len(x) for x in ids]})
+    @F.arrow_udf(out_type)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from encode_texts(_load(definition.value), batches)
 
     return df.withColumn("_t", encode(F.col(text))).select("*", "_t.token_ids", "_t.n_tokens").drop("_t")
 

@@ -65,30 +65,36 @@ def with_turn_segments(turns: DataFrame, segment_seconds: int = SEGMENT_SECONDS,
 def with_neighbours(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[Column | str],
     segment: Column | None,
     values: Sequence[str],
     prev_name: str | None = "_prev",
     next_name: str | None = "_next",
     keep_segment: bool = False,
     prev2_name: str | None = None,
+    prev_of: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add struct columns holding ``values`` of the previous and/or next row of each ``by`` group.
 
-    ``order`` must be a total order up to identical rows and ``segment`` monotone in it. A missing
+    ``order`` (expressions, or names of columns) must be a total order up to identical rows and ``segment``
+    monotone in it. A missing
     neighbour gives a NULL struct; a present neighbour with NULL fields gives a struct of NULLs.
-    ``prev2_name`` adds the row two places back. With ``keep_segment`` the segment column ``_seg``
+    ``prev2_name`` adds the row two places back, ``prev_of`` (boolean column, name) the last earlier row
+    for which the column is true; only one of them may be given. With ``keep_segment`` the segment column ``_seg``
     stays in the output; a later call on that output reuses it (pass ``segment=None``), so the
     data is not shuffled again.
     """
+    if prev2_name and prev_of:
+        raise ValueError("give prev2_name or prev_of, not both")
     by = list(by)
     seg = "_seg"
-    ordered = [F.col(f"_o{i}") for i in range(len(order))]
+    ordered = [F.col(o if isinstance(o, str) else f"_o{i}") for i, o in enumerate(order)]
     seg_col = [] if segment is None else [segment.alias(seg)]
-    base = df.select(*[c for c in df.columns], *[o.alias(f"_o{i}") for i, o in enumerate(order)], *seg_col)
+    base = df.select(*[c for c in df.columns], *[o.alias(f"_o{i}") for i, o in enumerate(order) if not isinstance(o, str)],
+                     *seg_col)
     vals = F.struct(*[F.col(v) for v in values])
     key = F.struct(*ordered)  # used for the segment heads
-    want_prev = bool(prev_name or prev2_name)
+    want_prev = bool(prev_name or prev2_name or prev_of)
 
     w = Window.partitionBy(*by, seg).orderBy(*ordered)
     cols = ["*"]
@@ -96,6 +102,9 @@ def with_neighbours(
         cols.append(F.lag(vals).over(w).alias("_in_prev"))
     if prev2_name:
         cols.append(F.lag(vals, 2).over(w).alias("_in_prev2"))
+    if prev_of:
+        earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+        cols.append(F.last(F.when(F.col(prev_of[0]), vals), ignorenulls=True).over(earlier).alias("_in_prev_of"))
     if next_name:
         cols.append(F.lead(vals).over(w).alias("_in_next"))
     inner = base.select(*cols)
@@ -104,7 +113,14 @@ def with_neighbours(
     edges = None
     if next_name:
         edges = base.groupBy(*by, seg).agg(F.min(F.struct(key.alias("k"), vals.alias("v")))["v"].alias("_head"))
-    if want_prev:
+    if prev_of:
+        # As below, but the last row with and the last without the mark.
+        wd = Window.partitionBy(*by, seg, prev_of[0]).orderBy(*[c.desc() for c in ordered])
+        last_two = (base.select(*by, seg, prev_of[0], key.alias("_k"), vals.alias("_v"), F.row_number().over(wd).alias("_r"))
+                    .where(F.col("_r") <= 1).groupBy(*by, seg)
+                    .agg(F.max_by("_v", "_k").alias("_tail"),
+                         F.first(F.when(F.col(prev_of[0]), F.col("_v")), ignorenulls=True).alias("_tail_of")))
+    elif want_prev:
         # The last row (two rows for prev2) of each segment: a descending row number with a small
         # literal limit, which Spark applies per task before the shuffle (WindowGroupLimit).
         wd = Window.partitionBy(*by, seg).orderBy(*[c.desc() for c in ordered])
@@ -113,6 +129,7 @@ def with_neighbours(
                     .groupBy(*by, seg)
                     .agg(F.first(F.when(F.col("_r") == 1, F.col("_v")), ignorenulls=True).alias("_tail"),
                          F.first(F.when(F.col("_r") == 2, F.col("_v")), ignorenulls=True).alias("_tail2")))
+    if want_prev:
         edges = last_two if edges is None else edges.join(last_two, [*by, seg], "full_outer")
 
     sw = Window.partitionBy(*by).orderBy(seg)
@@ -121,6 +138,9 @@ def with_neighbours(
         edge_cols.append(F.lag("_tail").over(sw).alias("_seg_prev"))
     if prev2_name:
         edge_cols.append(F.coalesce(F.lag("_tail2").over(sw), F.lag("_tail", 2).over(sw)).alias("_seg_prev2"))
+    if prev_of:
+        earlier = sw.rowsBetween(Window.unboundedPreceding, -1)
+        edge_cols.append(F.last("_tail_of", ignorenulls=True).over(earlier).alias("_seg_prev_of"))
     if next_name:
         edge_cols.append(F.lead("_head").over(sw).alias("_seg_next"))
     edges = edges.select(*edge_cols)
@@ -135,6 +155,8 @@ def with_neighbours(
             F.col("_in_prev2"),
             F.when(~first_in_segment, F.col("_seg_prev")),
             F.when(first_in_segment, F.col("_seg_prev2"))).alias(prev2_name))
+    if prev_of:
+        out.append(F.coalesce("_in_prev_of", "_seg_prev_of").alias(prev_of[1]))
     if next_name:
         out.append(F.coalesce("_in_next", "_seg_next").alias(next_name))
     keep = [c for c in df.columns if c != seg]

@@ -1,12 +1,12 @@
 """Split training pairs kept up to date while turns stream in, in any order.
 
 A new turn changes only the pairs around it: usable pairs span at most ``max_gap`` seconds, so each
-batch looks at the stored turns that lie so close to its own, builds their pairs with and without the
-new turns, and stores the difference. A late turn thereby takes back the pair that it parts.
+batch looks at the stored turns that lie so close to its own, finds the turn before each with and without
+the new ones, and stores the pairs where the two differ. A late turn thereby takes back the pair that it parts.
 
 The store holds three logs. ``turns`` has the cleaned turns, ``changes`` the pairs gained (n > 0) and
-lost (n < 0) with the dialogue that holds them, and ``pairs`` the row that now stands for each changed
-pair of texts, or none. A batch reads only what earlier ones have stored and replaces its own part, so
+lost (n < 0) with the dialogue that holds them, and ``pairs`` the row that now stands for a pair of
+texts, or none, where that has changed. A batch reads only what earlier ones have stored and replaces its own part, so
 one that is repeated after a stop leaves the same rows. The parts are merged as batches add up: changes
 that cancel out go, and so do rows that a later one has replaced.
 """
@@ -19,12 +19,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parley.functions.text import char_length
 from parley.operators import clean, pairs, splits
+from parley.operators.neighbours import with_neighbours, with_turn_segments
 from parley.streaming import runs
 from parley.streaming.common import trigger_args
 from parley.streaming.turns import read_turn_stream
 
 #: Stored turns lie in one folder per period of so many seconds; a batch reads only the periods around its turns.
 PERIOD = 30 * 86_400
+#: Turns are linked in segments of a day; busy ones are cut further. Fewer borders mean fewer texts to look up across them.
+SEGMENT_SECONDS = 86_400
+#: Cells to which dialogues and time spans are dealt, to find the stored turns near new ones. They are broadcast.
+CELLS = 1 << 18
 
 _TURNS = "dialogue_id string, line_no bigint, message string, timestamp_epoch bigint, period bigint"
 _MEMBER = ("context", "response", "dialogue_id", "line_no", "time_gap_seconds")
@@ -39,7 +44,7 @@ def _net(changes: DataFrame) -> DataFrame:
 def _latest(rows: DataFrame) -> DataFrame:
     """The row that the last batch has stored for each pair of texts."""
     return rows.groupBy("context", "response").agg(
-        F.max_by(F.struct("dialogue_id", "line_no", "time_gap_seconds", "batch"), "batch").alias("row")).select(
+        F.max(F.struct("batch", "dialogue_id", "line_no", "time_gap_seconds")).alias("row")).select(
         "context", "response", "row.*")
 
 
@@ -48,30 +53,52 @@ def _by_period(turns: DataFrame) -> DataFrame:
     return turns.hint("rebalance", "period")
 
 
-def _usable(turns: DataFrame, max_gap: int, max_chars: int) -> DataFrame:
-    return pairs.filter_by_length(pairs.filter_by_gap(pairs.build_pairs(turns), max_gap), max_chars)
-
-
 def pair_changes(new: DataFrame, stored: DataFrame, max_gap: int = 600, max_chars: int = 7500) -> DataFrame:
-    """Pairs that the cleaned turns ``new`` add to or take from those of ``stored``: n is the change in their number.
+    """Pairs that the cleaned turns ``new`` add to (n = 1) or take from (n = -1) those of ``stored``.
 
-    Only stored turns in the same or an adjoining span of ``max_gap`` seconds take part. Others may lie
-    between two of these, but then the pair so formed shows up with and without the new turns alike.
+    Only stored turns in the same or an adjoining span of ``max_gap`` seconds need take part. Others may
+    lie between two of these, but then the turn before is the same with and without the new turns. All
+    turns are shuffled once. A pair may be taken and added again where turns repeat.
     """
     span = F.floor(F.col("timestamp_epoch") / (max_gap + 1))
-    near = new.select("dialogue_id", F.explode(F.array(span - 1, span, span + 1)).alias("_span")).distinct()
-    close = stored.withColumn("_span", span).join(near, ["dialogue_id", "_span"], "left_semi").select(*new.columns)
-    after = _usable(close.unionByName(new), max_gap, max_chars).select(*_MEMBER, F.lit(1).alias("n"))
-    before = _usable(close, max_gap, max_chars).select(*_MEMBER, F.lit(-1).alias("n"))
-    return _net(after.unionByName(before))
+
+    def cell(at):
+        return F.pmod(F.xxhash64("dialogue_id", at), F.lit(CELLS)).alias("_cell")
+
+    near = new.select("dialogue_id", F.explode(F.array(span - 1, span, span + 1)).alias("_span")).select(cell("_span")).distinct()
+    close = stored.select("*", cell(span)).join(F.broadcast(near), "_cell", "left_semi").select(*new.columns)
+    turns = close.withColumn("_stored", F.lit(True)).unionByName(new.withColumn("_stored", F.lit(False)))
+    linked = with_neighbours(with_turn_segments(turns, SEGMENT_SECONDS), ["dialogue_id"], ["timestamp_epoch", "line_no"], None,
+                             ["message", "timestamp_epoch"], prev_name="_after", next_name=None, prev_of=("_stored", "_before"))
+    linked = linked.withColumn("_before", F.when(F.col("_stored"), F.col("_before")))
+    sides = F.array(F.struct(F.col("_after").alias("prev"), F.lit(1).alias("n")),
+                    F.struct(F.col("_before").alias("prev"), F.lit(-1).alias("n")))
+    built = linked.where(~F.col("_after").eqNullSafe(F.col("_before"))).select("*", F.inline(sides)).where(
+        F.col("prev").isNotNull()).select(
+        "dialogue_id", "line_no", F.col("prev.message").alias("context"), F.col("message").alias("response"),
+        F.col("prev.timestamp_epoch").alias("context_ts_epoch"), F.col("timestamp_epoch").alias("response_ts_epoch"), "n")
+    return pairs.filter_by_length(pairs.filter_by_gap(built, max_gap), max_chars).select(*_MEMBER, "n")
 
 
-def standing_pairs(changes: DataFrame, changed: DataFrame) -> DataFrame:
-    """For each (context, response) in ``changed``, the first member left after all ``changes``, or nulls if none is."""
-    texts = changed.select("context", "response").distinct()
-    members = _net(changes.join(texts, ["context", "response"], "left_semi")).where("n > 0")
-    best = pairs.dedupe_pairs(members).drop("n_copies")
-    return texts.join(best, ["context", "response"], "left").select(*_MEMBER)
+def _with_key(rows: DataFrame) -> DataFrame:
+    """Add ``key``, 128 bits of the SHA-256 of both texts: rows are matched by it, so that few texts are shuffled."""
+    texts = F.concat(F.length("context").cast("string"), F.lit(":"), "context", "response")
+    return rows.withColumn("key", F.unhex(F.substring(F.sha2(texts, 256), 1, 32)))
+
+
+def standing_pairs(earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each (context, response) whose first member is another after ``changed`` than after the ``earlier`` changes.
+
+    Returns that member, or nulls if none is left.
+    """
+    texts = _with_key(changed).groupBy("key").agg(F.first(F.struct("context", "response")).alias("texts"))
+    member = ("dialogue_id", "line_no", "time_gap_seconds")
+    every = earlier.withColumn("old", F.col("n")).unionByName(changed.withColumn("old", F.lit(0).cast("long")))
+    counts = (_with_key(every).select("key", *member, "n", "old").join(texts.select("key"), "key", "left_semi")
+              .groupBy("key", *member).agg(F.sum("n").alias("n"), F.sum("old").alias("old")))
+    first = [F.min(F.when(F.col(n) > 0, F.struct(*member))).alias(name) for n, name in (("n", "now"), ("old", "before"))]
+    moved = counts.groupBy("key").agg(*first).where(~F.col("now").eqNullSafe(F.col("before")))
+    return texts.join(moved, "key").select("texts.*", "now.*")
 
 
 def start_split_pairs(spark: SparkSession, landing: str, store: str, checkpoint: str, available_now: bool = True,
@@ -97,8 +124,7 @@ def start_split_pairs(spark: SparkSession, landing: str, store: str, checkpoint:
         pair_changes(new.drop("period"), stored, max_gap, max_chars).write.mode("overwrite").parquet(
             runs.folder(changes, *own))
         changed = runs.read(session, changes, _CHANGES, [own])
-        every = runs.read(session, changes, _CHANGES, [*earlier, own])
-        standing_pairs(every, changed).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        standing_pairs(runs.read(session, changes, _CHANGES, earlier), changed).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             runs.folder(standing, *own))
 
     return (read_turn_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(update)

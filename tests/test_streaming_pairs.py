@@ -46,6 +46,21 @@ def test_a_late_turn_parts_a_pair_and_its_repeat_returns(stream):
         ("a", 2, "on a laptop"), ("a", 3, "the newest one"), ("b", 6, "the newest one")]
 
 
+def test_a_late_turn_parts_a_pair_across_midnight(stream):
+    assert len(stream([_turn("a", 1, 86_300, "which kernel"), _turn("a", 3, 86_500, "the newest one")])) == 1
+    assert [(r[1], r[2], r[3]) for r in stream([_turn("a", 2, 86_399, "on a laptop")])] == [
+        (2, "which kernel", "on a laptop"), (3, "on a laptop", "the newest one")]
+
+
+def test_a_repeat_that_changes_nothing_is_not_stored_again(spark):
+    schema = "context string, response string, dialogue_id string, line_no long, time_gap_seconds long, n long"
+    earlier = spark.createDataFrame([("which kernel", "the newest", "b", 2, 9, 1), ("ab", "c", "b", 3, 9, 1)], schema)
+    changed = spark.createDataFrame([("which kernel", "the newest", "c", 2, 9, 1), ("a", "bc", "c", 3, 9, 1),
+                                     ("ab", "c", "b", 3, 9, -1)], schema)
+    assert sorted(map(tuple, pairs.standing_pairs(earlier, changed).collect())) == [
+        ("a", "bc", "c", 3, 9), ("ab", "c", None, None, None)]
+
+
 def test_any_arrival_order_gives_the_rows_of_one_pass(spark, stream):
     rng = random.Random(3)
     rows = []

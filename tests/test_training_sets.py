@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from parley.operators import tokens
 from parley.operators.sampling import sample_capped, shuffle_key
 from parley.plans import evaluation, files
 from parley.sources import training_csv
@@ -41,6 +42,15 @@ def test_sequences_hold_every_token_once_in_rank_order(spark, vocabulary, tmp_pa
     assert {r.split for r in got} == {"train", "val"}
 
 
+def test_a_text_longer_than_an_encoding_step_stays_whole(spark, vocabulary, tmp_path):
+    text = "abcdefg" * (tokens.ENCODED_BYTES // 5)
+    table = spark.createDataFrame([("train", i, t) for i, t in enumerate(["x", text, "y"])],
+                                  "split string, sample_rank long, full_text string")
+    training_csv.write_training_csv(table, str(tmp_path / "csv"), ["train"])
+    got = files.build_training_sequences(spark, str(tmp_path / "csv"), vocabulary, 0).orderBy("seq_no").collect()
+    assert [i for r in got for i in r.token_ids] == [i for t in ("x", text, "y") for i in [*(ord(c) - 30 for c in t), 0]]
+
+
 def _dialogue(number: int) -> bytes:
     said = ["my disk is full what should I do", "run sudo apt clean then df and grep the log, use ls and cat too",
             "thanks that fixed it, it works now", "great, check systemctl and journalctl with sudo once a week please"]

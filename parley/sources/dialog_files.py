@@ -23,6 +23,9 @@ from parley.functions.text import strip_ws
 from parley.session import checkpoint_root, ship_package
 
 CHUNK_BYTES = 64 * 1024 * 1024
+# Bytes that a task collects from short files before it hands them on, each file counting FILE_BYTES more.
+FRAME_BYTES = 4 * 1024 * 1024
+FILE_BYTES = 1024
 LISTING_SCHEMA = "path string, rel string, size long"
 CHUNK_COLUMNS = ["rel", "chunk_no", "first_line_no", "data", "failed"]
 # Seconds for which a folder's modification time may still stand for several changes.
@@ -191,32 +194,41 @@ def read_chunks(spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES,
                  .where(~F.col("failed") | (F.col("chunk_no") == 0)))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Frames are flushed once they hold about chunk_bytes of file bytes, bounding worker memory.
         fs, _ = filesystem(root)
-        out: list[tuple] = []
-        held = 0
-        for pdf in batches:
-            for row in _rows(pdf):
-                data = None
-                if not row.failed:
-                    try:
-                        data = read_range(fs, row)
-                    except OSError:
-                        # All ranges of a longer file were readable while lines were counted: try the task again.
-                        if row.n_chunks > 1:
-                            raise
-                out.append((row.rel, row.chunk_no, row.first_line_no, data, data is None))
-                held += len(data or b"")
-                if held >= chunk_bytes:
-                    yield pd.DataFrame(out, columns=CHUNK_COLUMNS)
-                    out, held = [], 0
-        if out:
-            yield pd.DataFrame(out, columns=CHUNK_COLUMNS)
+
+        def chunks() -> Iterator[tuple]:
+            for pdf in batches:
+                for row in _rows(pdf):
+                    data = None
+                    if not row.failed:
+                        try:
+                            data = read_range(fs, row)
+                        except OSError:
+                            # All ranges of a longer file were readable while lines were counted: try the task again.
+                            if row.n_chunks > 1:
+                                raise
+                    yield row.rel, row.chunk_no, row.first_line_no, data, data is None
+
+        yield from _frames(chunks())
 
     return _spread(described, tasks).mapInPandas(
         read, "rel string, chunk_no long, first_line_no long, data binary, failed boolean")
 
 
+def _frames(chunks: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+    """Chunks in frames that end once they hold FRAME_BYTES, so a worker never has much more than one range."""
+    out: list[tuple] = []
+    held = 0
+    for chunk in chunks:
+        out.append(chunk)
+        held += len(chunk[3] or b"") + FILE_BYTES
+        if held >= FRAME_BYTES:
+            yield pd.DataFrame(out, columns=CHUNK_COLUMNS)
+            out, held = [], 0
+    if out:
+        yield pd.DataFrame(out, columns=CHUNK_COLUMNS)
+
+
 def _rows(pdf: pd.DataFrame):
     return pdf.itertuples(index=False)
 

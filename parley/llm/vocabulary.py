@@ -9,8 +9,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Words that a worker remembers before it starts anew (about 200 MB).
-REMEMBERED = 1_000_000
+#: Words that a worker remembers before it starts anew (about 30 MB).
+REMEMBERED = 250_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

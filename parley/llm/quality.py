@@ -18,6 +18,8 @@ from parley.session import ship_package
 #: Word vectors are kept for hashed words and for hashed word shapes; DIMENSIONS numbers each.
 WORDS, SHAPES, DIMENSIONS = 8192, 2048, 32
 HIDDEN = 24
+#: Bytes of text scored at once. Word positions and vectors take about a hundred times as much.
+SCORED_BYTES = 1 << 18
 
 #: Classes of bytes in a word shape: capitals, small letters, digits and parts of other letters; the rest stay.
 _SHAPE = np.arange(256, dtype=np.uint32)
@@ -171,7 +173,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, mod: int = 3, remainder
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, SCORED_BYTES):
                 yield part.filter(pa.array(score(part.column(text)) >= 0.5))
 
     return docs.mapInArrow(keep, docs.schema)

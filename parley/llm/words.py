@@ -30,10 +30,10 @@ class Words(NamedTuple):
     texts: int
 
 
-def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of whole rows whose texts (column number ``text``) have about SLICE bytes."""
+def slices(batch: pa.RecordBatch, text: int, size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of whole rows whose texts (column number ``text``) have about ``size`` bytes."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE
+    part = np.cumsum(sizes, dtype=np.int64) // size
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
     for a, b in zip(edges, edges[1:]):
         if b > a:

@@ -24,14 +24,15 @@ def id_remainder(doc_id: Column, mod: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % mod
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
 
     Later steps then start from files that every executor can reach, so a lost executor costs no
-    earlier step, and an expensive column is computed once however often it is used.
+    earlier step, and an expensive column is computed once however often it is used. ``options`` are those
+    of Spark's Parquet writer.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,20 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parley.llm.attention import CLASSES, FORK, MEMBERS, PAD, SHARED, Places, Weights, log_probabilities, train, windows
+from parley.llm.attention import (
+    CLASSES,
+    DENSE,
+    FORK,
+    MEMBERS,
+    PAD,
+    SHARED,
+    TABLES,
+    Places,
+    Weights,
+    log_probabilities,
+    train,
+    windows,
+)
 from parley.llm.common import id_remainder, store
 from parley.llm.vocabulary import REMEMBERED, ship_tokenizer
 from parley.llm.words import LOWER, Words, hashes, slices
@@ -143,20 +156,27 @@ def classify(counts: np.ndarray, opens: np.ndarray) -> Places:
     return Places(number[of], leaf, smooth / smooth.sum(), (own_openers + n_opening) // MEMBERS)
 
 
-def id_counts(docs: DataFrame) -> np.ndarray:
-    """How often every id occurs in the training documents."""
+def counts(docs: DataFrame, size: int, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """How often each of ``size`` keys occurs in the training documents; ``keys`` finds them in ids and sizes of texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(END_ID + 1, np.int64)
-        for ids, _ in held(batches):
-            total += np.bincount(ids, minlength=END_ID + 1)
+        total = np.zeros(size, np.int64)
+        for ids, sizes in held(batches):
+            total += np.bincount(keys(ids, sizes), minlength=size)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["key", "n"])
 
-    found = (docs.where("NOT held_out").select("ids").mapInArrow(count, "id long, n long")
-             .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(END_ID + 1)
-    counts[found["id"].to_numpy(np.int64)] = found["n"]
-    return counts
+    found = (docs.where("NOT held_out").select("ids").mapInArrow(count, "key long, n long")
+             .groupBy("key").agg(F.sum("n").alias("n")).toPandas())
+    total = np.zeros(size)
+    total[found["key"].to_numpy(np.int64)] = found["n"]
+    return total
+
+
+def class_pairs(ids: np.ndarray, sizes: np.ndarray, places: Places) -> np.ndarray:
+    """Class of the id before each id (END_ID before a text), times CLASSES, and its own class."""
+    before = np.concatenate(([END_ID], ids[:-1]))
+    before[np.cumsum(sizes) - sizes] = END_ID
+    return places.of.take(before) * CLASSES + places.of.take(ids)
 
 
 def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,9 +203,11 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_everywhere(docs: DataFrame, places: Places) -> Weights:
     """Every task trains the same start on all documents of its own, and the weights are averaged.
 
-    Rows of single ids and branches count as often as a task has trained them.
+    Rows of single ids and branches count as often as a task has trained them. What an id tells about the
+    next one is counted over all documents first, so that training is left with the wider context.
     """
-    start = Weights.start(places)
+    pairs = counts(docs, (CLASSES + 1) * CLASSES, lambda ids, sizes: class_pairs(ids, sizes, places))
+    start = Weights.start(places, pairs.reshape(-1, CLASSES))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = 0
@@ -198,8 +220,9 @@ def train_everywhere(docs: DataFrame, places: Places) -> Weights:
 
         weights, touched = train(start, places, parts())
         if n:
-            times = [np.full(w.size, n, np.float32) for w in weights[:-3]]
-            times += [np.repeat(t, w[0].size) for t, w in zip(touched, weights[-3:])]
+            times = [np.full(w.size, n, np.float32) for w in weights[:DENSE]]
+            times += [np.repeat(t, w[0].size) for t, w in zip(touched, weights[DENSE:])]
+            times += [np.zeros(w.size, np.float32) for w in weights[DENSE + TABLES:]]
             times = np.concatenate(times)
             moved = (weights.flat() - start.flat()) * times
             part = TaskContext.get().partitionId() // FAN_IN
@@ -283,13 +306,13 @@ def score_documents(docs: DataFrame, ranks_file: str, mod: int = 10, remainder:
     ship_package(docs.sparkSession)
     ranks = ship_tokenizer(docs.sparkSession, ranks_file)
     own_rows = docs.select("doc_id", (id_remainder(F.col("doc_id"), mod) == remainder).alias("held_out"), "text")
-    blocks = store(encoded(own_rows, ranks), "blocks")
+    blocks = store(encoded(own_rows, ranks), "blocks", compression="zstd")
     opens = np.zeros(END_ID + 1, bool)
     with open(ranks_file, encoding="utf-8") as file:
         for token, rank in map(str.split, filter(str.strip, file)):
             opens[int(rank)] = base64.b64decode(token).startswith(b" ")
     opens[END_ID] = True
-    places = classify(id_counts(blocks), opens)
+    places = classify(counts(blocks, END_ID + 1, lambda ids, _: ids), opens)
     weights = train_everywhere(blocks, places)
 
     counted = words_by_block(blocks, places)

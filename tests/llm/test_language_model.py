@@ -1,16 +1,19 @@
 import re
 import zlib
 from collections import Counter
+from glob import glob
 from itertools import product
 from math import log10
 
 import numpy as np
 import pytest
+from pyarrow.parquet import ParquetFile
 
 from parley.llm import queries
-from parley.llm.attention import GROUPS, MEMBERS, SPAN, Rows, Weights, gradients, log_probabilities, train, windows
-from parley.llm.language_model import END_ID, classify, score_documents, word_probabilities
+from parley.llm.attention import CLASSES, GROUPS, MEMBERS, SPAN, Rows, Weights, gradients, log_probabilities, train, windows
+from parley.llm.language_model import END_ID, class_pairs, classify, score_documents, word_probabilities
 from parley.llm.vocabulary import tokenizer_file
+from parley.session import checkpoint_root
 
 
 IDS = 50_257
@@ -88,6 +91,16 @@ def test_probabilities_of_all_next_words_sum_to_one(before):
     assert np.exp(next_words).sum() + np.exp(found[-1]) == pytest.approx(1, abs=1e-3)
 
 
+def test_start_knows_which_id_follows_another():
+    rng = np.random.default_rng(3)
+    places = classify(np.where(np.arange(IDS) < 300, 1000.0, 0.0), rng.random(IDS) < 0.6)
+    ids, sizes = np.tile([5, 80, 5, 81, 5, 80, 5, 80, END_ID], 1000), np.full(1000, 9)
+    pairs = np.bincount(class_pairs(ids, sizes, places), minlength=(CLASSES + 1) * CLASSES).reshape(-1, CLASSES)
+    seen, targets, place = windows(ids, sizes, END_ID, IDS)
+    found = np.exp(log_probabilities(Weights.start(places, pairs), places, seen, targets)[0].ravel()[place][:9])
+    assert found == pytest.approx([1, 0.75, 2 / 3, 0.25, 1, 0.75, 2 / 3, 0.75, 1 / 3], abs=0.03)
+
+
 def test_gradients():
     rng = np.random.default_rng(1)
     places, w = made_model(rng)
@@ -132,6 +145,15 @@ def test_odd_rows(make_docs):
     assert score_documents(docs.limit(0), path).count() == 0
 
 
+def test_stored_ids_are_packed_tightly(spark, make_docs):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(glob(f"{root}/parley/blocks-*"))
+    score_documents(make_docs(["a b c"] * 3), tokenizer_file("byte_bpe_50k.tiktoken"))
+    (folder,) = set(glob(f"{root}/parley/blocks-*")) - before
+    stored = [ParquetFile(path).metadata for path in glob(f"{folder}/*.parquet")]
+    assert {m.row_group(0).column(2).compression for m in stored if m.num_row_groups} == {"ZSTD"}
+
+
 def test_learns_from_the_last_documents_of_a_large_partition(spark):
     docs = spark.range(0, 1200, 1, 1).selectExpr(
         "id AS doc_id", "repeat(if(id < 1000, 'one two ', 'red sun low tide '), if(id < 1000, 300, 150)) AS text")
